@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from playmart.functions.timefns import millis_to_ntz, millis_to_second
 from playmart.operators import star
 from playmart.operators.checks import enforce, null_violations
-from playmart.plans import analytics
+from playmart.plans import analytics, reports
 from playmart.plans.etl import populate_star
 from playmart.plans.warehouse import Warehouse
 from playmart.runtime import new_run_dir
@@ -124,3 +124,165 @@ def sample_song_ids(spark: SparkSession, base_dir: str) -> DataFrame:
 def sample_matched_plays(spark: SparkSession, base_dir: str) -> DataFrame:
     fact = star.songplays(staged_log(spark, base_dir), staged_catalog(spark, base_dir))
     return analytics.sample_matched_plays(fact)
+
+
+# -- reports over the listening log ------------------------------------------------------
+
+
+def _log(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "listen_log")
+
+
+def session_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per app session: owner, start, end, events, plays and seconds played."""
+    return reports.session_summary(_log(spark, base_dir))
+
+
+def sessionize_by_gap(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sessions rebuilt per user from 30-minute inactivity gaps."""
+    return reports.sessionize_by_gap(_log(spark, base_dir))
+
+
+def skipped_plays(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per song, how often the next event comes before the song could have ended."""
+    return reports.skipped_plays(_log(spark, base_dir))
+
+
+def thumbs_per_song(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Thumbs up/down credited to the song playing just before the rating."""
+    return reports.thumbs_per_song(_log(spark, base_dir))
+
+
+def repeat_listens_same_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.repeat_listens_same_day(_log(spark, base_dir))
+
+
+def late_records_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per log file, records that belong to an earlier or later day than the file's."""
+    return reports.late_records_report(_log(spark, base_dir))
+
+
+def dedupe_log_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.dedupe_log_records(_log(spark, base_dir))
+
+
+def daily_active_users(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.daily_active_users(_log(spark, base_dir))
+
+
+def monthly_active_users(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.monthly_active_users(_log(spark, base_dir))
+
+
+def plays_by_level_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.plays_by_level_day(_log(spark, base_dir))
+
+
+def weekend_vs_weekday_listeners(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.weekend_vs_weekday_listeners(_log(spark, base_dir))
+
+
+def listening_time_per_user_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.listening_time_per_user_day(_log(spark, base_dir))
+
+
+def user_activity_streaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.user_activity_streaks(_log(spark, base_dir))
+
+
+def top_songs_per_user(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.top_songs_per_user(_log(spark, base_dir))
+
+
+def plays_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.plays_by_state(_log(spark, base_dir))
+
+
+def user_agent_platforms(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.user_agent_platforms(_log(spark, base_dir))
+
+
+def hourly_plays_moving_average(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.hourly_plays_moving_average(_log(spark, base_dir))
+
+
+def error_rate_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.error_rate_by_day(_log(spark, base_dir))
+
+
+def user_level_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.user_level_history(_log(spark, base_dir))
+
+
+def level_change_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.level_change_events(_log(spark, base_dir))
+
+
+def churned_users(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.churned_users(_log(spark, base_dir))
+
+
+def upgrade_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.upgrade_funnel(_log(spark, base_dir))
+
+
+def ads_per_free_user(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.ads_per_free_user(_log(spark, base_dir))
+
+
+def retention_by_registration_week(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.retention_by_registration_week(_log(spark, base_dir))
+
+
+# -- catalog quality and reports over the star ---------------------------------------------
+
+
+def unmatched_plays_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.unmatched_plays_report(_log(spark, base_dir), read_table(spark, base_dir, "song_catalog"))
+
+
+def near_match_plays(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.near_match_plays(_log(spark, base_dir), read_table(spark, base_dir, "song_catalog"))
+
+
+def catalog_fanout_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.catalog_fanout_report(read_table(spark, base_dir, "song_catalog"))
+
+
+def artist_location_variants(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.artist_location_variants(star.artists(staged_catalog(spark, base_dir)))
+
+
+def songs_never_played(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.songs_never_played(star.songs(staged_catalog(spark, base_dir)), fact_rows(spark, base_dir))
+
+
+def top_songs_by_hour(spark: SparkSession, base_dir: str) -> DataFrame:
+    cat = staged_catalog(spark, base_dir)
+    return reports.top_songs_by_hour(
+        fact_rows(spark, base_dir), star.songs(cat), star.time(staged_log(spark, base_dir))
+    )
+
+
+def top_artists(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.top_artists(fact_rows(spark, base_dir), read_table(spark, base_dir, "song_catalog"))
+
+
+def plays_by_weekday_hour(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.plays_by_weekday_hour(fact_rows(spark, base_dir), star.time(staged_log(spark, base_dir)))
+
+
+def plays_by_release_decade(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.plays_by_release_decade(
+        fact_rows(spark, base_dir), star.songs(staged_catalog(spark, base_dir))
+    )
+
+
+def user_song_play_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.user_song_play_counts(fact_rows(spark, base_dir))
+
+
+def validate_star_integrity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Dangling references and repeated ids in a freshly built star."""
+    wh = built_star(spark, base_dir, "validate_star_integrity")
+    return reports.validate_star_integrity(*(wh.read(n) for n in ("songplays", "users", "songs", "artists", "time")))
