@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from playmart.functions.timefns import millis_to_ntz, millis_to_second
 from playmart.operators import star
 from playmart.operators.checks import enforce, null_violations
-from playmart.plans import analytics, reports
+from playmart.plans import analytics, drop_reports, layouts, reports, staging
 from playmart.plans.etl import populate_star
 from playmart.plans.warehouse import Warehouse
 from playmart.runtime import new_run_dir
+from playmart.sources import json_drops as J
 from playmart.sources.tables import read_table, staged_catalog, staged_log
 from playmart.tables import ARTISTS, SONGPLAYS, SONGS, TIME, USERS
 
@@ -286,3 +287,128 @@ def validate_star_integrity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Dangling references and repeated ids in a freshly built star."""
     wh = built_star(spark, base_dir, "validate_star_integrity")
     return reports.validate_star_integrity(*(wh.read(n) for n in ("songplays", "users", "songs", "artists", "time")))
+
+
+# -- raw drops: staging, quarantine and checks ------------------------------------------------
+
+
+def _drops(spark: SparkSession, base_dir: str):
+    lines = read_table(spark, base_dir, "log_drops")
+    bodies = read_table(spark, base_dir, "song_drops")
+    paths = J.log_paths_of(read_table(spark, base_dir, "log_paths"))
+    return lines, paths, bodies
+
+
+def load_log_by_paths(spark: SparkSession, base_dir: str, max_errors: int | None = None) -> DataFrame:
+    """Log drop lines staged by the JSON path file; rejected lines are left out."""
+    lines, paths, _ = _drops(spark, base_dir)
+    wh = _warehouse(spark, "load_log_by_paths")
+    log = staging.stage_log(lines, paths, max_errors)
+    staging.write_staging(wh, log, None)
+    return wh.read("staging_events")
+
+
+def load_songs_by_name(spark: SparkSession, base_dir: str, max_errors: int | None = None) -> DataFrame:
+    """Song drop bodies staged by key name; rejected bodies are left out."""
+    _, _, bodies = _drops(spark, base_dir)
+    wh = _warehouse(spark, "load_songs_by_name")
+    songs = staging.stage_songs(bodies, max_errors)
+    staging.write_staging(wh, None, songs)
+    return wh.read("staging_songs")
+
+
+def quarantine_bad_log_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rejected log lines with the first reason and failing column; the rest are staged."""
+    lines, paths, _ = _drops(spark, base_dir)
+    wh = _warehouse(spark, "quarantine_bad_log_lines")
+    log = staging.stage_log(lines, paths, None)
+    staging.write_staging(wh, log, None)
+    return spark.read.parquet(wh.path("quarantine_log")).select("file_path", "line_no", "reason", "column_name")
+
+
+def coerce_types_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    lines, paths, _ = _drops(spark, base_dir)
+    return drop_reports.coerce_types_report(lines, paths)
+
+
+def check_size_limits(spark: SparkSession, base_dir: str) -> DataFrame:
+    lines, paths, bodies = _drops(spark, base_dir)
+    return drop_reports.check_size_limits(lines, paths, bodies)
+
+
+def infer_json_schema(spark: SparkSession, base_dir: str) -> DataFrame:
+    return drop_reports.infer_json_schema(
+        read_table(spark, base_dir, "log_drops"), read_table(spark, base_dir, "log_paths")
+    )
+
+
+def preview_log_dataset(spark: SparkSession, base_dir: str) -> DataFrame:
+    return drop_reports.preview_log_dataset(read_table(spark, base_dir, "log_drops"))
+
+
+def list_source_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    return drop_reports.list_source_files(
+        read_table(spark, base_dir, "log_drops"), read_table(spark, base_dir, "song_drops")
+    )
+
+
+def load_staging(spark: SparkSession, base_dir: str, max_errors: int | None = None) -> DataFrame:
+    """Both drops staged (log first); per table accepted and rejected counts."""
+    lines, paths, bodies = _drops(spark, base_dir)
+    return staging.load_staging(_warehouse(spark, "load_staging"), lines, paths, bodies, max_errors)
+
+
+def run_etl(spark: SparkSession, base_dir: str, max_errors: int | None = None) -> DataFrame:
+    """Whole job: stage the drops and build the five star tables from them."""
+    lines, paths, bodies = _drops(spark, base_dir)
+    return staging.run_etl(_warehouse(spark, "run_etl"), lines, paths, bodies, max_errors)
+
+
+def check_required_columns(spark: SparkSession, base_dir: str) -> DataFrame:
+    """NOT NULL counts of the star built from the drops; the star is written only if clean."""
+    lines, paths, bodies = _drops(spark, base_dir)
+    return staging.required_columns_report(lines, paths, bodies, _warehouse(spark, "check_required_columns"))
+
+
+def append_new_drops(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Star from the history, then the newest drops appended with continuing fact keys."""
+    lines, paths, bodies = _drops(spark, base_dir)
+    return staging.append_new_drops(
+        _warehouse(spark, "append_new_drops"), staged_log(spark, base_dir),
+        staged_catalog(spark, base_dir), lines, paths, bodies,
+    )
+
+
+def merge_catalog_drops(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The song catalog with accepted song drops upserted by song id, as a new version."""
+    _, _, bodies = _drops(spark, base_dir)
+    wh = _warehouse(spark, "merge_catalog_drops")
+    songs = staging.stage_songs(bodies, None)
+    songs.rejected.write.parquet(wh.path("quarantine_songs"))
+    merged = staging.merge_catalog(staged_catalog(spark, base_dir), staging.songs_of(songs))
+    merged.write.parquet(wh.path("song_catalog"))
+    return wh.read("song_catalog")
+
+
+def rerun_etl_append(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The star build appended twice without a reset: every table doubles."""
+    return staging.rerun_append(
+        _warehouse(spark, "rerun_etl_append"), staged_log(spark, base_dir), staged_catalog(spark, base_dir)
+    )
+
+
+# -- stored layouts ------------------------------------------------------------------------------
+
+
+def write_bucketed_star(spark: SparkSession, base_dir: str, buckets: int = 64) -> DataFrame:
+    """songplays and songs bucketed alike on song_id; plays per song from their join."""
+    wh = _warehouse(spark, "write_bucketed_star")
+    populate_star(wh, staged_log(spark, base_dir), staged_catalog(spark, base_dir), layout="bucketed", buckets=buckets)
+    return layouts.plays_per_song(wh.read("songplays", bucketed=True), wh.read("songs", bucketed=True))
+
+
+def write_sorted_star(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each star table stored in sort-key order; rows and whether file order is sorted."""
+    wh = _warehouse(spark, "write_sorted_star")
+    populate_star(wh, staged_log(spark, base_dir), staged_catalog(spark, base_dir), layout="sorted")
+    return layouts.sorted_report(wh)
