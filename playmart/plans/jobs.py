@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.functions.timefns import millis_to_ntz, millis_to_second
-from playmart.operators import star
+from playmart.models import classify, recommend, segments
+from playmart.operators import graph, sketches, star
 from playmart.operators.checks import enforce, null_violations
 from playmart.plans import analytics, drop_reports, layouts, reports, staging
 from playmart.plans.etl import populate_star
 from playmart.plans.warehouse import Warehouse
-from playmart.runtime import new_run_dir
+from playmart.runtime import materialize, new_run_dir
 from playmart.sources import json_drops as J
 from playmart.sources.tables import read_table, staged_catalog, staged_log
 from playmart.tables import ARTISTS, SONGPLAYS, SONGS, TIME, USERS
@@ -412,3 +413,64 @@ def write_sorted_star(spark: SparkSession, base_dir: str) -> DataFrame:
     wh = _warehouse(spark, "write_sorted_star")
     populate_star(wh, staged_log(spark, base_dir), staged_catalog(spark, base_dir), layout="sorted")
     return layouts.sorted_report(wh)
+
+
+# -- sketches, samples and graphs -------------------------------------------------------------
+
+
+def approx_distinct_listeners_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sketches.approx_distinct_listeners_daily(_log(spark, base_dir))
+
+
+def approx_distinct_songs_per_user(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sketches.approx_distinct_songs_per_user(_log(spark, base_dir))
+
+
+def approx_play_length_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sketches.approx_play_length_quantiles(_log(spark, base_dir))
+
+
+def approx_heavy_hitter_songs(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sketches.heavy_hitter_songs(_log(spark, base_dir))
+
+
+def sample_plays_by_level(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sketches.sample_plays_by_level(_log(spark, base_dir))
+
+
+def song_cooccurrence_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    return graph.cooccurring_pairs(fact_rows(spark, base_dir))
+
+
+def artist_transition_pagerank(spark: SparkSession, base_dir: str) -> DataFrame:
+    fact = materialize(fact_rows(spark, base_dir), "graph-fact")
+    return graph.pagerank(graph.nodes_of(fact), graph.transitions(fact))
+
+
+def artist_components(spark: SparkSession, base_dir: str) -> DataFrame:
+    fact = materialize(fact_rows(spark, base_dir), "graph-fact")
+    return graph.components(graph.nodes_of(fact), graph.transitions(fact))
+
+
+# -- models ------------------------------------------------------------------------------------
+
+
+def churn_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Churn score per user from behaviour before cancelling; fit on users not held out."""
+    return classify.churn_model(_log(spark, base_dir))
+
+
+def upgrade_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Upgrade score per free user from behaviour before the upgrade."""
+    return classify.upgrade_model(_log(spark, base_dir))
+
+
+def song_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ten unplayed songs per listener from ALS, checked against a held-out latest song."""
+    counts = reports.user_song_play_counts(fact_rows(spark, base_dir))
+    return recommend.recommend(counts, star.songs(staged_catalog(spark, base_dir)))
+
+
+def user_taste_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Listener segments by time of day, variety, plan and song era."""
+    return segments.taste_clusters(_log(spark, base_dir), staged_catalog(spark, base_dir))
