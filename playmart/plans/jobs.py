@@ -19,6 +19,8 @@ from playmart.plans.warehouse import Warehouse
 from playmart.runtime import materialize, new_run_dir
 from playmart.sources import json_drops as J
 from playmart.sources.tables import read_table, staged_catalog, staged_log
+from playmart.streaming import log_stream
+from playmart.streaming.sinks import table_stream
 from playmart.tables import ARTISTS, SONGPLAYS, SONGS, TIME, USERS
 
 
@@ -474,3 +476,42 @@ def song_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
 def user_taste_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
     """Listener segments by time of day, variety, plan and song era."""
     return segments.taste_clusters(_log(spark, base_dir), staged_catalog(spark, base_dir))
+
+
+# -- streaming -----------------------------------------------------------------------------------
+
+
+def _stream_dirs(spark: SparkSession, job: str) -> tuple[str, str]:
+    root = new_run_dir(spark, job)
+    return f"{root}/out", f"{root}/checkpoint"
+
+
+def stream_plays_per_window(spark: SparkSession, base_dir: str) -> DataFrame:
+    out, ck = _stream_dirs(spark, "stream_plays_per_window")
+    return log_stream.plays_per_window(table_stream(spark, base_dir, "listen_log"), out, ck)
+
+
+def stream_active_users_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
+    out, ck = _stream_dirs(spark, "stream_active_users_hourly")
+    return log_stream.active_users_hourly(table_stream(spark, base_dir, "listen_log"), out, ck)
+
+
+def stream_dedup_plays(spark: SparkSession, base_dir: str) -> DataFrame:
+    out, ck = _stream_dirs(spark, "stream_dedup_plays")
+    return log_stream.dedup_plays(table_stream(spark, base_dir, "listen_log"), out, ck)
+
+
+def stream_top_songs(spark: SparkSession, base_dir: str) -> DataFrame:
+    out, ck = _stream_dirs(spark, "stream_top_songs")
+    return log_stream.top_songs(table_stream(spark, base_dir, "listen_log"), out, ck)
+
+
+def stream_session_windows(spark: SparkSession, base_dir: str) -> DataFrame:
+    out, ck = _stream_dirs(spark, "stream_session_windows")
+    return log_stream.session_windows(table_stream(spark, base_dir, "listen_log"), out, ck)
+
+
+def stream_ingest_log_drops(spark: SparkSession, base_dir: str) -> DataFrame:
+    out, ck = _stream_dirs(spark, "stream_ingest_log_drops")
+    paths = J.log_paths_of(read_table(spark, base_dir, "log_paths"))
+    return log_stream.stream_ingest(spark, table_stream(spark, base_dir, "log_drops"), paths, out, ck)
