@@ -13,20 +13,34 @@ from playmart.functions.timefns import millis_to_date
 from playmart.plans.reports import is_play, signed_in, user_int
 
 DISTINCT_RSD = 0.02  # HLL relative standard deviation: 10% is five standard deviations
+EXACT_BELOW = 256  # groups estimated smaller than this are recounted exactly
 
 
-def approx_distinct_listeners_daily(log: DataFrame) -> DataFrame:
-    rows = log.where(is_play() & signed_in()).withColumn("day", millis_to_date("ts"))
-    return rows.groupBy("day").agg(
-        F.approx_count_distinct("userId", DISTINCT_RSD).cast("double").alias("listeners")
+def hybrid_distinct(rows: DataFrame, group: list[str], value, out: str) -> DataFrame:
+    """Distinct count of ``value`` per group: HyperLogLog++, exact for small groups.
+
+    A dense HLL sketch can merge two values of a small group into one register, which is
+    a large relative error when the group is small. Groups whose estimate is below
+    ``EXACT_BELOW`` are therefore recounted exactly from their own rows only; large
+    groups, including a hot key, keep the fixed-size sketch.
+    """
+    est = rows.groupBy(*group).agg(F.approx_count_distinct(value, DISTINCT_RSD).alias("_est"))
+    small = est.where(F.col("_est") < EXACT_BELOW).select(*group)
+    exact = rows.join(small, group, "left_semi").groupBy(*group).agg(F.countDistinct(value).alias("_exact"))
+    return est.join(exact, group, "left").select(
+        *group, F.coalesce("_exact", "_est").cast("double").alias(out)
     )
 
 
+def approx_distinct_listeners_daily(log: DataFrame) -> DataFrame:
+    rows = log.where(is_play() & signed_in()).select(millis_to_date("ts").alias("day"), "userId")
+    return hybrid_distinct(rows, ["day"], F.col("userId"), "listeners")
+
+
 def approx_distinct_songs_per_user(log: DataFrame) -> DataFrame:
     rows = log.where(is_play() & signed_in() & F.col("artist").isNotNull() & F.col("song").isNotNull())
-    return rows.groupBy(user_int()).agg(
-        F.approx_count_distinct(F.struct("artist", "song"), DISTINCT_RSD).cast("double").alias("songs")
-    )
+    rows = rows.select(user_int(), F.xxhash64("artist", "song").alias("song_key"))
+    return hybrid_distinct(rows, ["user_id"], F.col("song_key"), "songs")
 
 
 QUANTILES = [0.5, 0.9, 0.99]

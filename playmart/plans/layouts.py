@@ -17,7 +17,8 @@ def plays_per_song(fact: DataFrame, songs: DataFrame) -> DataFrame:
     """
     f = fact.where(F.col("song_id").isNotNull()).groupBy("song_id").agg(F.count(F.lit(1)).alias("f_n"))
     s = songs.groupBy("song_id").agg(F.count(F.lit(1)).alias("s_n"))
-    return f.join(s, "song_id").select("song_id", (F.col("f_n") * F.col("s_n")).alias("plays"))
+    # A merge join keeps both sides where their buckets are; a broadcast would copy one.
+    return f.join(s.hint("merge"), "song_id").select("song_id", (F.col("f_n") * F.col("s_n")).alias("plays"))
 
 
 def _le_nulls_first(a: Column, b: Column) -> Column:
