@@ -2,13 +2,28 @@
 
 Written for clarity over one machine's worth of rows: global windows per user or session
 are fine here. The Spark jobs compute the same results without single-key windows.
-Helpers: ``ms_day(ts)`` is the UTC date, ``ms_ts(ts)`` the zone-less timestamp.
+Shorthands ``ms_day(x)`` (UTC date) and ``ms_ts(x)`` (zone-less timestamp) of epoch
+milliseconds are expanded in place, so every constant is one plain SELECT statement.
 """
 
-MACROS = """
-create or replace macro ms_ts(x) as make_timestamp(cast(x as bigint) * 1000);
-create or replace macro ms_day(x) as cast(make_timestamp(cast(x as bigint) * 1000) as date);
-"""
+_SHORTHANDS = {
+    "ms_ts": "make_timestamp(cast({} as bigint) * 1000)",
+    "ms_day": "cast(make_timestamp(cast({} as bigint) * 1000) as date)",
+}
+
+
+def _expand(sql: str) -> str:
+    """Replace each shorthand call by its expression, matching parentheses."""
+    for name, template in _SHORTHANDS.items():
+        token = name + "("
+        while token in sql:
+            start = sql.index(token)
+            depth, i = 1, start + len(token)
+            while depth:
+                depth += {"(": 1, ")": -1}.get(sql[i], 0)
+                i += 1
+            sql = sql[:start] + template.format(sql[start + len(token) : i - 1]) + sql[i:]
+    return sql
 
 SESSION_ORDER = ("ts nulls first, itemInSession nulls first, page nulls first, artist nulls first, "
                  "song nulls first, length nulls first, level nulls first, auth nulls first, "
@@ -205,3 +220,7 @@ select state, count(*) as plays,
        count(distinct userId) filter (where userId is not null and userId <> '') as listeners
 from (select unnest(states) as state, userId from r) group by state
 """
+
+
+for _name in [n for n in list(globals()) if n.endswith("_SQL")]:
+    globals()[_name] = _expand(globals()[_name])

@@ -27,9 +27,7 @@ CASES = [
 
 
 def _con(base):
-    con = duck(base)
-    con.execute(R.MACROS)
-    return con
+    return duck(base)
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
