@@ -111,6 +111,3 @@ def check_size_limits(log_lines: DataFrame, paths: list[tuple[str, str]], song_b
     )
 
 
-def quarantine_bad_log_lines(log_lines: DataFrame, paths: list[tuple[str, str]]) -> DataFrame:
-    parsed = J.parse_log_lines(log_lines, paths)
-    return J.quarantine_rows(parsed)

@@ -23,7 +23,7 @@ from playmart.operators import star
 from playmart.operators.checks import enforce, required_report
 from playmart.plans.etl import SPECS, STAR_ORDER, build_checked_star, publish_star, star_counts
 from playmart.plans.warehouse import Warehouse
-from playmart.runtime import materialize
+from playmart.runtime import materialize, spread
 from playmart.sources import json_drops as J
 from playmart.tables import STAGING_EVENTS, STAGING_SONGS
 
@@ -51,8 +51,13 @@ def _check_budget(n_bad: int, max_errors: int | None, what: str) -> None:
 def stage_log(
     lines: DataFrame, paths: list[tuple[str, str]], max_errors: int | None = 0, id_base: int = 0
 ) -> Staged:
-    """Parse log lines once, materialize, and enforce the error budget."""
-    parsed = J.parse_log_lines(lines, paths)
+    """Parse log lines once, materialize, and enforce the error budget.
+
+    Rows are split into accepted and rejected only after the parsed rows are stored: a
+    filter on the rejection reason placed directly on the parse would be pushed into it
+    and repeat the JSON work for every condition.
+    """
+    parsed = J.parse_log_lines(spread(lines), paths)
     fields = J.by_paths(STAGING_EVENTS, paths)
     flat = parsed.select(
         "file_path",
@@ -81,7 +86,7 @@ def stage_log(
 
 
 def stage_songs(bodies: DataFrame, max_errors: int | None = 0) -> Staged:
-    parsed = J.parse_song_bodies(bodies)
+    parsed = J.parse_song_bodies(spread(bodies))
     fields = J.by_name(STAGING_SONGS)
     flat = parsed.select(
         "file_path",

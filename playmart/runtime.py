@@ -51,3 +51,15 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     path = f"{checkpoint_root(spark)}/playmart-{label}-{uuid.uuid4().hex[:12]}"
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input that arrives in fewer partitions than the cluster has cores.
+
+    A large input already has many file splits and is returned unchanged; a small one
+    (such as a single file) is dealt round-robin so CPU-heavy parsing uses every core.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

@@ -71,21 +71,23 @@ def is_blank(text: Column) -> Column:
 
 
 def one_object(text: Column) -> Column:
-    """The record's Variant when ``text`` is exactly one JSON object, else NULL."""
+    """The record's Variant when ``text`` is exactly one JSON object, else NULL.
+
+    For single use; ``parse_records`` stages the same steps as separate columns so the
+    text is parsed only once per record.
+    """
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
     first = F.try_variant_get(wrapped, "$[0]", "variant")
     second = F.try_variant_get(wrapped, "$[1]", "variant")
-    is_obj = F.schema_of_variant(first).startswith("OBJECT")
-    return F.when(first.isNotNull() & second.isNull() & is_obj, first)
+    return F.when(first.isNotNull() & second.isNull() & text.rlike(r"^\s*\{"), first)
+
 
+def _convert(c: Col, v: Column, kind: Column, text: Column) -> Column:
+    """struct(value typed, status, present, empty) for one column of one record.
 
-def _convert(obj: Column, field: FieldPath) -> Column:
-    """struct(value typed, status, present, empty) for one column of one record."""
-    c = field.col
-    v = F.try_variant_get(obj, field.path, "variant")
+    ``v`` is the value's Variant, ``kind`` its Variant type name and ``text`` its text.
+    """
     present = v.isNotNull() & ~F.is_variant_null(v)
-    kind = F.schema_of_variant(v)
-    text = F.try_variant_get(v, "$", "string")
     is_str = kind == "STRING"
     is_int = kind.isin(*_INT_KINDS)
     empty = F.lit(False)
@@ -121,27 +123,55 @@ def parse_records(raw: DataFrame, text_col: str, fields: list[FieldPath]) -> Dat
     """Non-blank records with per-column conversions, reason and failing column.
 
     Adds ``_obj`` (the Variant, NULL when malformed), one struct column ``_f_<name>`` per
-    field, ``reason`` and ``column_name`` (both NULL for accepted records).
+    field, ``reason`` and ``column_name`` (both NULL for accepted records). Each step is
+    its own projection, so the text is parsed once and each value extracted once.
     """
-    rows = raw.where(~is_blank(F.col(text_col))).withColumn("_obj", one_object(F.col(text_col)))
-    rows = rows.withColumns({f"_f_{f.col.name}": _convert(F.col("_obj"), f) for f in fields})
+    text = F.col(text_col)
+    rows = raw.where(~is_blank(text)).withColumn(
+        "_w", F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    )
+    rows = rows.withColumns(
+        {
+            "_first": F.try_variant_get("_w", "$[0]", "variant"),
+            "_more": F.try_variant_get("_w", "$[1]", "variant").isNotNull(),
+            "_brace": text.rlike(r"^\s*\{"),
+        }
+    ).drop("_w")
+    rows = rows.withColumn(
+        "_obj", F.when(F.col("_first").isNotNull() & ~F.col("_more") & F.col("_brace"), F.col("_first"))
+    ).drop("_first", "_more", "_brace")
+    names = [f.col.name for f in fields]
+    rows = rows.withColumns({f"_v_{f.col.name}": F.try_variant_get("_obj", f.path, "variant") for f in fields})
+    rows = rows.withColumns(
+        {
+            **{f"_k_{n}": F.schema_of_variant(f"_v_{n}") for n in names},
+            **{f"_t_{n}": F.try_variant_get(f"_v_{n}", "$", "string") for n in names},
+        }
+    )
+    rows = rows.withColumns(
+        {
+            f"_f_{f.col.name}": _convert(
+                f.col, F.col(f"_v_{f.col.name}"), F.col(f"_k_{f.col.name}"), F.col(f"_t_{f.col.name}")
+            )
+            for f in fields
+        }
+    ).drop(*[f"_{p}_{n}" for p in "vkt" for n in names])
 
     def first_with(status: int) -> Column:
         return F.coalesce(
-            *[F.when(F.col(f"_f_{f.col.name}.status") == status, F.lit(f.col.name)) for f in fields],
+            *[F.when(F.col(f"_f_{n}.status") == status, F.lit(n)) for n in names],
             F.lit(None).cast("string"),
         )
 
-    bad_col = first_with(BAD)
-    long_col = first_with(LONG)
+    rows = rows.withColumns({"_bad": first_with(BAD), "_long": first_with(LONG)})
     malformed = F.col("_obj").isNull()
     reason = (
         F.when(malformed, F.lit(MALFORMED))
-        .when(bad_col.isNotNull(), F.lit(BAD_VALUE))
-        .when(long_col.isNotNull(), F.lit(TOO_LONG))
+        .when(F.col("_bad").isNotNull(), F.lit(BAD_VALUE))
+        .when(F.col("_long").isNotNull(), F.lit(TOO_LONG))
     )
-    column = F.when(malformed, F.lit(None).cast("string")).otherwise(F.coalesce(bad_col, long_col))
-    return rows.withColumns({"reason": reason, "column_name": column})
+    column = F.when(malformed, F.lit(None).cast("string")).otherwise(F.coalesce("_bad", "_long"))
+    return rows.withColumns({"reason": reason, "column_name": column}).drop("_bad", "_long")
 
 
 def typed_columns(fields: list[FieldPath]) -> list[Column]:
@@ -156,36 +186,6 @@ def parse_log_lines(lines: DataFrame, paths: list[tuple[str, str]]) -> DataFrame
     return parse_records(lines, "line", by_paths(STAGING_EVENTS, paths))
 
 
-def staged_log_rows(parsed: DataFrame, paths: list[tuple[str, str]], id_base: int | Column = 0) -> DataFrame:
-    """Accepted log lines as ``staging_events`` rows, with their file and line kept.
-
-    ``event_id`` is unique within the load and starts at ``id_base``; it is not dense.
-    """
-    fields = by_paths(STAGING_EVENTS, paths)
-    base = id_base if isinstance(id_base, Column) else F.lit(id_base)
-    ok = parsed.where(F.col("reason").isNull())
-    typed = {f.col.name: F.col(f"_f_{f.col.name}.value") for f in fields}
-    cols = [
-        (base + F.monotonically_increasing_id()).alias("event_id"),
-        *[
-            (typed[c.name] if c.name in typed else F.lit(None).cast(c.dtype)).alias(c.name)
-            for c in STAGING_EVENTS.loaded_columns
-        ],
-        F.col("file_path"),
-        F.col("line_no"),
-    ]
-    return ok.select(*cols)
-
-
-def quarantine_rows(parsed: DataFrame) -> DataFrame:
-    """Rejected records: file, line number, first reason, failing column and raw text."""
-    text = "line" if "line" in parsed.columns else "body"
-    line_no = F.col("line_no") if "line_no" in parsed.columns else F.lit(1).cast("bigint")
-    return parsed.where(F.col("reason").isNotNull()).select(
-        "file_path", line_no.alias("line_no"), "reason", "column_name", F.col(text).alias("line")
-    )
-
-
 # -- song bodies -------------------------------------------------------------------------
 
 
