@@ -64,13 +64,17 @@ def songplay_rows(events: DataFrame, catalog: DataFrame) -> DataFrame:
     return songplay_candidates(events, catalog).distinct()
 
 
-def songplays(events: DataFrame, catalog: DataFrame, start_id: int | F.Column = 0) -> DataFrame:
-    """The fact with a dense ``songplay_id`` in the order of all eight fact columns."""
-    rows = songplay_rows(events, catalog)
+def with_fact_keys(rows: DataFrame, start_id: int | F.Column = 0) -> DataFrame:
+    """Dense ``songplay_id`` in the order of all eight fact columns."""
     keyed = with_dense_key(rows, "songplay_id", FACT_COLUMNS, start=start_id)
     return keyed.select(*SONGPLAYS.names)
 
 
+def songplays(events: DataFrame, catalog: DataFrame, start_id: int | F.Column = 0) -> DataFrame:
+    """The fact with a dense ``songplay_id`` in the order of all eight fact columns."""
+    return with_fact_keys(songplay_rows(events, catalog), start_id)
+
+
 def users(events: DataFrame) -> DataFrame:
     return (
         plays(events)
@@ -117,6 +121,17 @@ def time(events: DataFrame) -> DataFrame:
     return seconds.withColumns(calendar_parts("start_time")).select(*TIME.names)
 
 
+def build_star_lazy(events: DataFrame, catalog: DataFrame) -> dict[str, DataFrame]:
+    """The five star tables as plans; the fact rows are not yet keyed."""
+    return {
+        "songplays": songplay_rows(events, catalog),
+        "users": users(events),
+        "songs": songs(catalog),
+        "artists": artists(catalog),
+        "time": time(events),
+    }
+
+
 def build_star(events: DataFrame, catalog: DataFrame, start_id: int | F.Column = 0) -> dict[str, DataFrame]:
     """The five star tables, keyed by table name, in the order they are loaded."""
     return {

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from playmart.operators import star
 from playmart.operators.checks import enforce, required_report
 from playmart.plans.warehouse import Warehouse
-from playmart.runtime import materialize
+from playmart.runtime import materialize, run_concurrently
 from playmart.tables import STAR_TABLES
 
 STAR_ORDER = [s.name for s in STAR_TABLES]
@@ -36,11 +36,13 @@ def build_checked_star(
     events: DataFrame, catalog: DataFrame, start_id: int | F.Column = 0
 ) -> dict[str, DataFrame]:
     """Build, materialize and NOT NULL-check the five tables; raise before any write."""
-    frames = star.build_star(events, catalog, start_id)
-    frames = {
-        name: (df if name == "songplays" else materialize(df, f"star-{name}"))
-        for name, df in frames.items()
+    frames = star.build_star_lazy(events, catalog)
+    tasks = {
+        name: (lambda n=name, df=df: materialize(df, f"star-{n}"))
+        for name, df in frames.items() if name != "songplays"
     }
+    tasks["songplays"] = lambda: star.with_fact_keys(frames["songplays"], start_id)
+    frames = run_concurrently(tasks)
     enforce(required_report({n: (frames[n], SPECS[n]) for n in STAR_ORDER}), "star write")
     return frames
 
@@ -49,13 +51,13 @@ def publish_star(
     wh: Warehouse, frames: dict[str, DataFrame], mode: str = "overwrite", layout: str = "plain",
     buckets: int | None = None,
 ) -> None:
-    for name in STAR_ORDER:
+    def write(name: str) -> None:
         spec = SPECS[name]
-        lay = layout
-        if layout == "bucketed" and spec.bucket_key is None:
-            lay = "sorted"
+        lay = "sorted" if layout == "bucketed" and spec.bucket_key is None else layout
         wh.write(frames[name], spec, mode=mode, layout=lay, buckets=buckets)
 
+    run_concurrently({name: (lambda n=name: write(n)) for name in STAR_ORDER})
+
 
 def populate_star(
     wh: Warehouse,

@@ -23,7 +23,7 @@ from playmart.operators import star
 from playmart.operators.checks import enforce, required_report
 from playmart.plans.etl import SPECS, STAR_ORDER, build_checked_star, publish_star, star_counts
 from playmart.plans.warehouse import Warehouse
-from playmart.runtime import materialize, spread
+from playmart.runtime import materialize, run_concurrently, spread
 from playmart.sources import json_drops as J
 from playmart.tables import STAGING_EVENTS, STAGING_SONGS
 
@@ -43,8 +43,12 @@ class Staged:
         return self.accepted.count(), self.rejected.count()
 
 
-def _check_budget(n_bad: int, max_errors: int | None, what: str) -> None:
-    if max_errors is not None and n_bad > max_errors:
+def _check_budget(rejected: list[DataFrame], max_errors: int | None, what: str) -> None:
+    """Count rejects (only when there is a limit) and stop the load if over it."""
+    if max_errors is None:
+        return
+    n_bad = sum(df.count() for df in rejected)
+    if n_bad > max_errors:
         raise TooManyRejects(f"{what}: {n_bad} rejected records, limit {max_errors}")
 
 
@@ -71,7 +75,7 @@ def stage_log(
     rejected = flat.where(F.col("reason").isNotNull()).select(
         "file_path", "line_no", "reason", "column_name", "line"
     )
-    _check_budget(rejected.count(), max_errors, "log load")
+    _check_budget([rejected], max_errors, "log load")
     typed = {f.col.name for f in fields}
     accepted = flat.where(F.col("reason").isNull()).select(
         (F.lit(id_base) + F.monotonically_increasing_id()).alias("event_id"),
@@ -99,7 +103,7 @@ def stage_songs(bodies: DataFrame, max_errors: int | None = 0) -> Staged:
     rejected = flat.where(F.col("reason").isNotNull()).select(
         "file_path", F.lit(1).cast("bigint").alias("line_no"), "reason", "column_name", "line"
     )
-    _check_budget(rejected.count(), max_errors, "song load")
+    _check_budget([rejected], max_errors, "song load")
     accepted = flat.where(F.col("reason").isNull()).select(
         F.col("file_path").alias("src_file"), *[c.name for c in STAGING_SONGS.loaded_columns]
     )
@@ -117,12 +121,14 @@ def songs_of(staged: Staged) -> DataFrame:
 
 def write_staging(wh: Warehouse, log: Staged | None, songs: Staged | None) -> None:
     """Log first, then songs; quarantines beside them with raw text and reason."""
+    tasks = {}
     if log is not None:
-        wh.write(events_of(log), STAGING_EVENTS)
-        log.rejected.write.mode("overwrite").parquet(wh.path("quarantine_log"))
+        tasks["log"] = lambda: wh.write(events_of(log), STAGING_EVENTS)
+        tasks["log_q"] = lambda: log.rejected.write.mode("overwrite").parquet(wh.path("quarantine_log"))
     if songs is not None:
-        wh.write(songs_of(songs), STAGING_SONGS)
-        songs.rejected.write.mode("overwrite").parquet(wh.path("quarantine_songs"))
+        tasks["songs"] = lambda: wh.write(songs_of(songs), STAGING_SONGS)
+        tasks["songs_q"] = lambda: songs.rejected.write.mode("overwrite").parquet(wh.path("quarantine_songs"))
+    run_concurrently(tasks)
 
 
 def load_staging(
@@ -130,8 +136,11 @@ def load_staging(
     max_errors: int | None = 0,
 ) -> DataFrame:
     """Stage both drops; nothing is written if either exceeds the error budget."""
-    log = stage_log(lines, paths, max_errors)
-    songs = stage_songs(bodies, max_errors)
+    staged = run_concurrently({
+        "log": lambda: stage_log(lines, paths, max_errors),
+        "songs": lambda: stage_songs(bodies, max_errors),
+    })
+    log, songs = staged["log"], staged["songs"]
     write_staging(wh, log, songs)
     return _staging_counts(wh, log, songs)
 
@@ -199,9 +208,12 @@ def run_etl(
     max_errors: int | None = 0,
 ) -> DataFrame:
     """Raw drops to a filled star; (table_name, rows) for the seven written tables."""
-    log, songs = without_star_breaking(stage_log(lines, paths, None), stage_songs(bodies, None))
-    n_bad = log.rejected.count() + songs.rejected.count()
-    _check_budget(n_bad, max_errors, "etl")
+    staged = run_concurrently({
+        "log": lambda: stage_log(lines, paths, None),
+        "songs": lambda: stage_songs(bodies, None),
+    })
+    log, songs = without_star_breaking(staged["log"], staged["songs"])
+    _check_budget([log.rejected, songs.rejected], max_errors, "etl")
     frames = build_checked_star(events_of(log), songs_of(songs))
     write_staging(wh, log, songs)
     publish_star(wh, frames)
@@ -213,8 +225,11 @@ def without_star_breaking(
 ) -> tuple[Staged, Staged]:
     """Move records that would break a star NOT NULL column from accepted to rejected."""
     bad_lines, bad_songs = star_breaking(log, songs, extra_catalog)
-    bad_lines = materialize(bad_lines, "bad-lines")
-    bad_songs = materialize(bad_songs, "bad-songs")
+    cut = run_concurrently({
+        "lines": lambda: materialize(bad_lines, "bad-lines"),
+        "songs": lambda: materialize(bad_songs, "bad-songs"),
+    })
+    bad_lines, bad_songs = cut["lines"], cut["songs"]
     log = Staged(
         log.accepted.join(bad_lines.select("file_path", "line_no"), ["file_path", "line_no"], "left_anti"),
         log.rejected.unionByName(bad_lines),

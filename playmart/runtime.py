@@ -8,9 +8,14 @@ under the cluster's ``spark.checkpoint.dir``. Both are shared storage on a real
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+T = TypeVar("T")
+
 
 def warehouse_root(spark: SparkSession) -> str:
     """Root folder for stored star and staging tables."""
@@ -63,3 +68,17 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
+
+
+def run_concurrently(tasks: dict[str, Callable[[], T]]) -> dict[str, T]:
+    """Run independent Spark actions from parallel driver threads.
+
+    Spark schedules jobs submitted from several threads side by side, so small
+    independent writes share the cluster instead of queueing one after another.
+    Exceptions propagate to the caller.
+    """
+    if len(tasks) <= 1:
+        return {k: f() for k, f in tasks.items()}
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        futures = {k: pool.submit(f) for k, f in tasks.items()}
+        return {k: fut.result() for k, fut in futures.items()}
