@@ -221,6 +221,141 @@ select state, count(*) as plays,
 from (select unnest(states) as state, userId from r) group by state
 """
 
+MONTHLY_ACTIVE_USERS_SQL = """
+with p as (
+  select userId, date_trunc('month', ms_day(ts))::date as month from listen_log
+  where page = 'NextSong' and userId is not null and userId <> ''
+), f as (select userId, min(month) as month from p group by userId)
+select a.month, a.active_users, coalesce(n.new_users, 0) as new_users
+from (select month, count(distinct userId) as active_users from p group by month) a
+left join (select month, count(*) as new_users from f group by month) n using (month)
+"""
+
+PLAYS_BY_LEVEL_DAY_SQL = """
+select ms_day(ts) as day, level, count(*) as plays,
+       count(distinct userId) filter (where userId is not null and userId <> '') as listeners
+from listen_log where page = 'NextSong' group by 1, 2
+"""
+
+WEEKEND_SHARE_SQL = """
+select cast(userId as integer) as user_id,
+       count(*) filter (where dayofweek(ms_day(ts)) in (0, 6)) as weekend_plays,
+       count(*) filter (where dayofweek(ms_day(ts)) not in (0, 6)) as weekday_plays,
+       count(*) filter (where dayofweek(ms_day(ts)) in (0, 6)) / count(*) as weekend_share
+from listen_log where page = 'NextSong' and userId is not null and userId <> '' group by 1
+"""
+
+LISTENING_TIME_SQL = """
+select cast(userId as integer) as user_id, ms_day(ts) as day, count(*) as plays,
+       cast(sum(cast(length as decimal(18,5))) as decimal(38,5)) as seconds,
+       count(distinct (artist, song)) filter (where artist is not null and song is not null) as distinct_songs
+from listen_log where page = 'NextSong' and userId is not null and userId <> '' group by 1, 2
+"""
+
+TOP_SONGS_PER_USER_SQL = """
+with c as (
+  select cast(userId as integer) as user_id, artist, song, count(*) as plays from listen_log
+  where page = 'NextSong' and userId is not null and userId <> '' and artist is not null and song is not null
+  group by 1, 2, 3
+), r as (
+  select *, row_number() over (partition by user_id order by plays desc, song, artist) as rank from c
+)
+select user_id, cast(rank as integer) as rank, artist, song, plays from r where rank <= 3
+"""
+
+PLATFORMS_SQL = """
+with r as (
+  select userId, case when userAgent is null then 'unknown'
+    when contains(userAgent, 'iPhone') then 'iPhone' when contains(userAgent, 'iPad') then 'iPad'
+    when contains(userAgent, 'Android') then 'Android' when contains(userAgent, 'Windows NT') then 'Windows'
+    when contains(userAgent, 'Macintosh') then 'Mac' when contains(userAgent, 'Linux') then 'Linux'
+    else 'other' end as platform
+  from listen_log where page = 'NextSong'
+)
+select platform, count(*) as plays,
+       count(distinct userId) filter (where userId is not null and userId <> '') as users
+from r group by platform
+"""
+
+ERROR_RATES_SQL = """
+select ms_day(ts) as day, count(*) as requests, count(*) filter (where status = 404) as errors,
+       count(*) filter (where status = 307) as redirects,
+       count(*) filter (where status = 404) / count(*) as error_rate,
+       count(distinct page) filter (where status = 404) as error_pages
+from listen_log group by 1
+"""
+
+ADS_PER_FREE_USER_SQL = """
+select cast(userId as integer) as user_id, count(*) filter (where page = 'Roll Advert') as adverts,
+       count(*) filter (where page = 'NextSong') as free_plays,
+       case when count(*) filter (where page = 'NextSong') > 0
+            then 100 * count(*) filter (where page = 'Roll Advert') / count(*) filter (where page = 'NextSong') end
+         as ads_per_100_plays
+from listen_log where userId is not null and userId <> '' and level = 'free' group by 1
+"""
+
+UPGRADE_FUNNEL_SQL = """
+with u as (
+  select userId, min(ts) filter (where page = 'Upgrade') as fv,
+         max(ts) filter (where page = 'Submit Upgrade') as ls
+  from listen_log where userId is not null and userId <> '' group by userId
+)
+select date_trunc('month', ms_day(fv))::date as month, count(*) as visitors,
+       count(*) filter (where ls >= fv) as converted, count(*) filter (where ls >= fv) / count(*) as rate
+from u where fv is not null group by 1
+"""
+
+REPEAT_LISTENS_SQL = """
+with d as (
+  select distinct artist, auth, firstName, gender, itemInSession, lastName, length, level, location,
+         method, page, registration, sessionId, song, status, ts, userAgent, userId
+  from listen_log
+  where page = 'NextSong' and userId is not null and userId <> '' and artist is not null and song is not null
+)
+select cast(userId as integer) as user_id, ms_day(ts) as day, artist, song, count(*) as plays
+from d group by 1, 2, 3, 4 having count(*) >= 2
+"""
+
+DELIVERED_RECORDS_SQL = """
+select artist, auth, firstName, gender, itemInSession, lastName, length, level, location, method, page,
+       registration, sessionId, song, status, ts, userAgent, userId, count(*) as copies,
+       min(src_file) as first_file
+from listen_log
+group by all
+"""
+
+CATALOG_FANOUT_SQL = """
+with k as (
+  select artist_name, title, cast(duration as decimal(18,5)) as duration, song_id from song_catalog
+  where artist_name is not null and title is not null and duration is not null
+)
+select artist_name, title, duration, list_sort(list(distinct song_id) filter (where song_id is not null)) as song_ids,
+       count(*) as files
+from k group by 1, 2, 3 having count(distinct song_id) >= 2
+"""
+
+USER_SONG_COUNTS_SQL = """
+with plays as (
+  select *, make_timestamp((ts - (ts % 1000 + 1000) % 1000) * 1000) as start_time
+  from listen_log where page = 'NextSong'
+), f as (
+  select distinct p.start_time, cast(nullif(p.userId, '') as integer) as user_id, p.level,
+         c.song_id, c.artist_id, cast(p.sessionId as integer) as session_id, p.location, p.userAgent
+  from plays p join song_catalog c on p.artist = c.artist_name and p.song = c.title
+   and cast(p.length as decimal(18,5)) = cast(c.duration as decimal(18,5))
+)
+select user_id, song_id, count(*) as plays, min(start_time) as first_played, max(start_time) as last_played
+from f where song_id is not null group by 1, 2
+"""
+
+LIST_SOURCE_FILES_SQL = """
+select file_path, 'log' as kind, count(*) as lines, cast(sum(octet_length(encode(line)) + 1) as bigint) as bytes,
+       cast(regexp_extract(file_path, '(\\d{4}-\\d{2}-\\d{2})', 1) as date) as file_day
+from log_drops group by file_path
+union all
+select file_path, 'song', 1, octet_length(encode(coalesce(body, ''))), null from song_drops
+"""
+
 
 for _name in [n for n in list(globals()) if n.endswith("_SQL")]:
     globals()[_name] = _expand(globals()[_name])

@@ -23,6 +23,20 @@ CASES = [
     (jobs.hourly_plays_moving_average, R.HOURLY_MOVING_AVERAGE_SQL),
     (jobs.retention_by_registration_week, R.RETENTION_SQL),
     (jobs.plays_by_state, R.PLAYS_BY_STATE_SQL),
+    (jobs.monthly_active_users, R.MONTHLY_ACTIVE_USERS_SQL),
+    (jobs.plays_by_level_day, R.PLAYS_BY_LEVEL_DAY_SQL),
+    (jobs.weekend_vs_weekday_listeners, R.WEEKEND_SHARE_SQL),
+    (jobs.listening_time_per_user_day, R.LISTENING_TIME_SQL),
+    (jobs.top_songs_per_user, R.TOP_SONGS_PER_USER_SQL),
+    (jobs.user_agent_platforms, R.PLATFORMS_SQL),
+    (jobs.error_rate_by_day, R.ERROR_RATES_SQL),
+    (jobs.ads_per_free_user, R.ADS_PER_FREE_USER_SQL),
+    (jobs.upgrade_funnel, R.UPGRADE_FUNNEL_SQL),
+    (jobs.repeat_listens_same_day, R.REPEAT_LISTENS_SQL),
+    (jobs.dedupe_log_records, R.DELIVERED_RECORDS_SQL),
+    (jobs.catalog_fanout_report, R.CATALOG_FANOUT_SQL),
+    (jobs.user_song_play_counts, R.USER_SONG_COUNTS_SQL),
+    (jobs.list_source_files, R.LIST_SOURCE_FILES_SQL),
 ]
 
 
