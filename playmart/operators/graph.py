@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playmart.runtime import materialize
+from playmart.runtime import materialize, release
 
 
 def transitions(fact: DataFrame) -> DataFrame:
@@ -53,6 +53,7 @@ def pagerank(
         "pr-ranks",
     )
     dangling = ranks.where(~F.col("has_out")).agg(F.coalesce(F.sum("r"), F.lit(0.0))).first()[0]
+    previous = ranks
     for _ in range(max_iter):
         contrib = ranks.join(norm, ranks["id"] == norm["src"]).groupBy("dst").agg(
             F.sum(F.col("r") * F.col("p")).alias("c")
@@ -67,6 +68,8 @@ def pagerank(
             F.sum(F.abs(F.col("r") - F.col("old"))).alias("delta"),
             F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("r"))), F.lit(0.0)).alias("dangling"),
         ).first()
+        release(previous)
+        previous = new
         ranks = new.drop("old")
         dangling = stats["dangling"]
         if stats["delta"] < tol:
@@ -84,6 +87,7 @@ def components(nodes: DataFrame, edges: DataFrame, max_iter: int = 1000) -> Data
     und = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     und = materialize(und.distinct(), "cc-edges")
     labels = materialize(nodes.select("id", F.col("id").alias("label")), "cc-labels")
+    previous = labels
     for _ in range(max_iter):
         offered = labels.join(und, labels["id"] == und["src"]).select(F.col("dst").alias("id"), "label")
         best = offered.groupBy("id").agg(F.min("label").alias("offer"))
@@ -94,6 +98,8 @@ def components(nodes: DataFrame, edges: DataFrame, max_iter: int = 1000) -> Data
         )
         new = materialize(new, "cc-labels")
         changed = new.where(F.col("label") != F.col("old")).count()
+        release(previous)
+        previous = new
         labels = new.drop("old")
         if changed == 0:
             break

@@ -111,3 +111,10 @@ def check_size_limits(log_lines: DataFrame, paths: list[tuple[str, str]], song_b
     )
 
 
+
+
+def quarantine_summary(rejected: DataFrame) -> DataFrame:
+    """Rejected records counted by the day in the file name, reason and failing column."""
+    return rejected.groupBy(file_day("file_path").alias("file_day"), "reason", "column_name").agg(
+        F.count(F.lit(1)).alias("records"), F.countDistinct("file_path").alias("files")
+    )

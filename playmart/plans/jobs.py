@@ -515,3 +515,25 @@ def stream_ingest_log_drops(spark: SparkSession, base_dir: str) -> DataFrame:
     out, ck = _stream_dirs(spark, "stream_ingest_log_drops")
     paths = J.log_paths_of(read_table(spark, base_dir, "log_paths"))
     return log_stream.stream_ingest(spark, table_stream(spark, base_dir, "log_drops"), paths, out, ck)
+
+
+# -- further views -------------------------------------------------------------------------------
+
+
+def current_user_level(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each signed-in user's latest plan level, a unique-key view of plan state."""
+    return reports.current_user_level(_log(spark, base_dir))
+
+
+def weekend_top_songs_by_id(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weekend top ten by song id, from the stored star, so songs sharing a title stay apart."""
+    wh = built_star(spark, base_dir, "weekend_top_songs_by_id")
+    return reports.top_song_ids(wh.read("songplays"), wh.read("songs"), wh.read("time"))
+
+
+def quarantine_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rejected log and song drop records by file day, reason and column."""
+    lines, paths, bodies = _drops(spark, base_dir)
+    log = staging.stage_log(lines, paths, None)
+    songs = staging.stage_songs(bodies, None)
+    return drop_reports.quarantine_summary(log.rejected.unionByName(songs.rejected))

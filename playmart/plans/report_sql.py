@@ -356,6 +356,13 @@ union all
 select file_path, 'song', 1, octet_length(encode(coalesce(body, ''))), null from song_drops
 """
 
+CURRENT_LEVEL_SQL = """
+select cast(userId as integer) as user_id, max(struct_pack(t := ts, l := level)).l as level,
+       ms_ts(max(struct_pack(t := ts, l := level)).t) as since_row_at
+from listen_log where userId is not null and userId <> '' and level is not null
+group by 1
+"""
+
 
 for _name in [n for n in list(globals()) if n.endswith("_SQL")]:
     globals()[_name] = _expand(globals()[_name])

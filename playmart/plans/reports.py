@@ -619,3 +619,32 @@ def validate_star_integrity(fact: DataFrame, users: DataFrame, songs: DataFrame,
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# -- further views ---------------------------------------------------------------------------
+
+
+def current_user_level(log: DataFrame) -> DataFrame:
+    """Each signed-in user's latest plan level (the level of their last row with one).
+
+    A max over (ts, level) structs is a partial-then-final aggregate, so a user with a
+    huge share of the log costs no more than any other. Equal times prefer 'paid'.
+    """
+    rows = log.where(signed_in() & F.col("level").isNotNull())
+    latest = rows.groupBy(user_int()).agg(F.max(F.struct("ts", "level")).alias("m"))
+    return latest.select("user_id", F.col("m.level").alias("level"), millis_to_ntz("m.ts").alias("since_row_at"))
+
+
+def top_song_ids(fact: DataFrame, songs: DataFrame, time: DataFrame, weekdays=("Saturday", "Sunday"), k: int = 10) -> DataFrame:
+    """Most played songs on ``weekdays`` by song id (titles shared by songs stay apart)."""
+    t = time.where(F.col("weekday").isin(*weekdays)).groupBy("start_time").agg(F.count(F.lit(1)).alias("t_n"))
+    per_song = (
+        fact.where(F.col("song_id").isNotNull())
+        .select("start_time", "song_id")
+        .join(t, "start_time")
+        .groupBy("song_id")
+        .agg(F.sum("t_n").cast("bigint").alias("plays"))
+    )
+    names = songs.groupBy("song_id").agg(F.min("title").alias("title"))
+    top = _ranked(per_song.join(names, "song_id"), [F.desc("plays"), F.asc("song_id")], k)
+    return top.select(F.col("rank").cast("int"), "song_id", "title", "plays")

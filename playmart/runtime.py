@@ -45,6 +45,9 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{warehouse_root(spark)}/playmart/{job}-{uuid.uuid4().hex[:12]}"
 
 
+_OWN_PATHS: dict[int, str] = {}
+
+
 def materialize(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` once to the shared checkpoint folder and read it back.
 
@@ -55,7 +58,22 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     spark = df.sparkSession
     path = f"{checkpoint_root(spark)}/playmart-{label}-{uuid.uuid4().hex[:12]}"
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    out = spark.read.parquet(path)
+    _OWN_PATHS[id(out)] = path
+    return out
+
+
+def release(df: DataFrame) -> None:
+    """Delete the folder ``materialize`` wrote for ``df`` in this run, once it is unused.
+
+    Only folders created by ``materialize`` in this process are ever removed.
+    """
+    path = _OWN_PATHS.pop(id(df), None)
+    if path is None:
+        return
+    spark = df.sparkSession
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    jpath.getFileSystem(spark._jsc.hadoopConfiguration()).delete(jpath, True)
 
 
 def spread(df: DataFrame) -> DataFrame:

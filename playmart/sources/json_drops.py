@@ -209,16 +209,15 @@ def read_log_files(spark: SparkSession, root: str) -> DataFrame:
     Each file is read whole and split into numbered lines; daily log files are small
     enough for one task each, and files are spread over tasks.
     """
-    files = spark.read.option("recursiveFileLookup", "true").option("wholetext", "true").text(root)
+    files = spark.read.option("recursiveFileLookup", "true").text(root, wholetext=True)
     files = files.select(F.col("_metadata.file_path").alias("file_path"), "value")
-    lines = files.select(
-        "file_path", F.posexplode(F.split(F.col("value"), "\n")).alias("pos", "line")
-    )
-    # A final newline leaves one empty trailing piece, which is not a line.
+    # A final newline ends the last line; it does not start another one.
+    body = F.regexp_replace(F.col("value"), "\n$", "")
+    lines = files.select("file_path", F.posexplode(F.split(body, "\n")).alias("pos", "line"))
     return lines.select("file_path", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
 
 
 def read_song_files(spark: SparkSession, root: str) -> DataFrame:
     """Raw song files under ``root`` at any depth as (file_path, body)."""
-    files = spark.read.option("recursiveFileLookup", "true").option("wholetext", "true").text(root)
+    files = spark.read.option("recursiveFileLookup", "true").text(root, wholetext=True)
     return files.select(F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("body"))

@@ -130,3 +130,20 @@ def test_drop_tables_load_and_quarantine_cover_every_line(spark, mid_dir):
     blank = lines.where(J.is_blank(F.col("line"))).count()
     assert acc + rej + blank == lines.count()
     assert staged.accepted.select("event_id").distinct().count() == acc
+
+
+def test_raw_files_at_any_depth(spark, tmp_path):
+    """Made-up raw log and song files, nested several folders deep."""
+    log_dir = tmp_path / "log_data" / "2018" / "11"
+    log_dir.mkdir(parents=True)
+    (log_dir / "2018-11-03-events.json").write_text(GOOD + "\n" + '{"page": "Home", "ts": 1}\n')
+    song_dir = tmp_path / "song_data" / "A" / "B" / "C"
+    song_dir.mkdir(parents=True)
+    (song_dir / "TRX.json").write_text('{"song_id": "S1", "title": "T", "artist_id": "A", "duration": 1.5}\n')
+    lines = J.read_log_files(spark, str(tmp_path / "log_data"))
+    rows = sorted((r["line_no"], r["line"]) for r in lines.collect())
+    assert rows[:2] == [(1, GOOD), (2, '{"page": "Home", "ts": 1}')]
+    staged = staging.stage_log(lines, PATHS, None)
+    assert staged.counts() == (2, 0)
+    songs = staging.stage_songs(J.read_song_files(spark, str(tmp_path / "song_data")), None)
+    assert songs.counts() == (1, 0)

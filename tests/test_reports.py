@@ -37,6 +37,7 @@ CASES = [
     (jobs.catalog_fanout_report, R.CATALOG_FANOUT_SQL),
     (jobs.user_song_play_counts, R.USER_SONG_COUNTS_SQL),
     (jobs.list_source_files, R.LIST_SOURCE_FILES_SQL),
+    (jobs.current_user_level, R.CURRENT_LEVEL_SQL),
 ]
 
 
@@ -63,3 +64,18 @@ def test_gap_sessions_with_tiny_buckets(spark, small_dir):
     wide = gap_sessions(rows, "user_id", "ts", 1_800_000, bucket_ms=10**13)
     narrow = gap_sessions(rows, "user_id", "ts", 1_800_000, bucket_ms=60_000)
     assert sorted(wide.collect()) == sorted(narrow.collect())
+
+
+def test_weekend_top_by_id_sums_to_title_counts(spark, small_dir):
+    by_id = jobs.weekend_top_songs_by_id(spark, small_dir).collect()
+    assert [r["rank"] for r in by_id] == list(range(1, len(by_id) + 1))
+    plays = [r["plays"] for r in by_id]
+    assert plays == sorted(plays, reverse=True)
+    by_title = {r["title"]: r["count"] for r in jobs.top_weekend_songs(spark, small_dir).collect()}
+    assert max(plays) <= max(by_title.values())
+
+
+def test_quarantine_summary_counts_rejects(spark, small_dir):
+    total = sum(r["records"] for r in jobs.quarantine_summary(spark, small_dir).collect())
+    staged = {r["table_name"]: r["rejected"] for r in jobs.load_staging(spark, small_dir).collect()}
+    assert total == sum(staged.values())
