@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playmart.runtime import spread
 from playmart.tables import STAGING_EVENTS, STAGING_SONGS
 
 LOG_COLUMNS = [c.name for c in STAGING_EVENTS.loaded_columns]
@@ -17,8 +18,13 @@ SONG_COLUMNS = [c.name for c in STAGING_SONGS.columns if c.name != "src_file"]
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """One source table stored as Parquet at ``<base_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
+    """One source table stored as Parquet at ``<base_dir>/<name>.parquet``.
+
+    A table stored as a single unsplittable file is spread over the cores after the scan
+    (column pruning and pushed filters still reach the scan); a table with many file
+    splits is read as it is.
+    """
+    return spread(spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet"))
 
 
 def blank_to_null(col: str) -> F.Column:
