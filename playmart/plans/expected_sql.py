@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the star jobs return.
+"""Expected-result SQL (DuckDB dialect) stating what the star jobs return.
 
 Each constant computes one job's result directly from the source tables, registered as
 views under their own names. Tests run them in DuckDB and compare with the Spark jobs.

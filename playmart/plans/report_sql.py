@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the log reports return.
+"""Expected-result SQL (DuckDB dialect) stating what the log reports return.
 
 Written for clarity over one machine's worth of rows: global windows per user or session
 are fine here. The Spark jobs compute the same results without single-key windows.

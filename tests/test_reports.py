@@ -1,4 +1,4 @@
-"""Log reports against reference SQL, on the small and the odd tables."""
+"""Log reports against expected-result SQL, on the small and the odd tables."""
 
 from __future__ import annotations
 
@@ -47,7 +47,7 @@ def _con(base):
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, data_root, folder, job, sql):
+def test_matches_expected_sql(spark, data_root, folder, job, sql):
     base = f"{data_root}/{folder}"
     assert_same_multiset(job(spark, base), _con(base), sql)
 

@@ -1,4 +1,4 @@
-"""Star build against reference SQL, on the small and the odd tables."""
+"""Star build against expected-result SQL, on the small and the odd tables."""
 
 from __future__ import annotations
 
@@ -25,7 +25,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, data_root, folder, job, sql):
+def test_matches_expected_sql(spark, data_root, folder, job, sql):
     base = f"{data_root}/{folder}"
     try:
         result = job(spark, base)
