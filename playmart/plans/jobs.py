@@ -14,7 +14,7 @@ from playmart.models import classify, recommend, segments
 from playmart.operators import graph, sketches, star
 from playmart.operators.checks import enforce, null_violations
 from playmart.plans import analytics, drop_reports, layouts, reports, staging
-from playmart.plans.etl import populate_star
+from playmart.plans.etl import STAR_ORDER, populate_star, star_counts
 from playmart.plans.warehouse import Warehouse
 from playmart.runtime import materialize, new_run_dir
 from playmart.sources import json_drops as J
@@ -537,3 +537,27 @@ def quarantine_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     log = staging.stage_log(lines, paths, None)
     songs = staging.stage_songs(bodies, None)
     return drop_reports.quarantine_summary(log.rejected.unionByName(songs.rejected))
+
+
+# -- warehouse maintenance ---------------------------------------------------------------------
+
+
+def reset_warehouse(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Build the star with staging, then drop and recreate all seven tables empty.
+
+    Returns each table's row count after the reset (all zero) with its schema intact.
+    """
+    wh = _warehouse(spark, "reset_warehouse")
+    lines, paths, bodies = _drops(spark, base_dir)
+    staging.run_etl(wh, lines, paths, bodies, None)
+    wh.reset()
+    return star_counts(wh, ["staging_events", "staging_songs"] + STAR_ORDER)
+
+
+def load_log_files(spark: SparkSession, root: str, paths_dir: str) -> DataFrame:
+    """Stage raw log files found at any depth under ``root`` by the path file in ``paths_dir``."""
+    paths = J.log_paths_of(read_table(spark, paths_dir, "log_paths"))
+    wh = _warehouse(spark, "load_log_files")
+    log = staging.stage_log(J.read_log_files(spark, root), paths, None)
+    staging.write_staging(wh, log, None)
+    return wh.read("staging_events")
