@@ -54,3 +54,48 @@ def test_merge_catalog(spark, small_dir):
     merged = jobs.merge_catalog_drops(spark, small_dir)
     assert merged.where(F.col("song_id").isNotNull()).groupBy("song_id").count().where("count > 1").count() >= 0
     assert merged.count() >= 1
+
+
+def test_append_new_drops_keeps_fact_keys_unique(spark, small_dir):
+    from playmart.plans import staging
+    from playmart.plans.warehouse import Warehouse
+    from playmart.runtime import new_run_dir
+    from playmart.sources import json_drops as J
+    from playmart.sources.tables import read_table, staged_catalog, staged_log
+
+    wh = Warehouse(spark, new_run_dir(spark, "append_test"))
+    lines = read_table(spark, small_dir, "log_drops")
+    bodies = read_table(spark, small_dir, "song_drops")
+    paths = J.log_paths_of(read_table(spark, small_dir, "log_paths"))
+    out = {r["table_name"]: (r["rows_before"], r["rows_added"]) for r in staging.append_new_drops(
+        wh, staged_log(spark, small_dir), staged_catalog(spark, small_dir), lines, paths, bodies).collect()}
+    fact = wh.read("songplays")
+    n = fact.count()
+    assert n == sum(out["songplays"])
+    stats = fact.agg(F.min("songplay_id"), F.max("songplay_id"), F.countDistinct("songplay_id")).first()
+    assert tuple(stats) == (0, n - 1, n)
+    assert wh.read("time").count() == sum(out["time"])
+
+
+def test_run_etl_quarantines_star_breaking_lines(spark, small_dir):
+    from playmart.plans import staging
+    from playmart.plans.warehouse import Warehouse
+    from playmart.runtime import new_run_dir
+    from playmart.sources import json_drops as J
+    from playmart.sources.tables import read_table
+
+    wh = Warehouse(spark, new_run_dir(spark, "etl_test"))
+    lines = read_table(spark, small_dir, "log_drops")
+    bodies = read_table(spark, small_dir, "song_drops")
+    paths = J.log_paths_of(read_table(spark, small_dir, "log_paths"))
+    counts = {r["table_name"]: r["rows"] for r in staging.run_etl(wh, lines, paths, bodies, None).collect()}
+    quarantine = spark.read.parquet(wh.path("quarantine_log"))
+    staged = staging.stage_log(lines, paths, None)
+    acc, rej = staged.counts()
+    breaking = quarantine.where(F.col("reason") == staging.REQUIRED_BREAK).count()
+    assert counts["staging_events"] == acc - breaking
+    assert quarantine.count() == rej + breaking
+    events = wh.read("staging_events")
+    assert events.where(F.col("ts").isNull() & (F.col("page") == "NextSong")).count() == 0
+    with pytest.raises(staging.TooManyRejects):
+        staging.run_etl(wh, lines, paths, bodies, 0)
