@@ -120,15 +120,17 @@ def songs_of(staged: Staged) -> DataFrame:
 
 
 def write_staging(wh: Warehouse, log: Staged | None, songs: Staged | None) -> None:
-    """Log first, then songs; quarantines beside them with raw text and reason."""
-    tasks = {}
+    """Log first, then songs; each quarantine is written beside its table."""
     if log is not None:
-        tasks["log"] = lambda: wh.write(events_of(log), STAGING_EVENTS)
-        tasks["log_q"] = lambda: log.rejected.write.mode("overwrite").parquet(wh.path("quarantine_log"))
+        run_concurrently({
+            "log": lambda: wh.write(events_of(log), STAGING_EVENTS),
+            "log_q": lambda: log.rejected.write.mode("overwrite").parquet(wh.path("quarantine_log")),
+        })
     if songs is not None:
-        tasks["songs"] = lambda: wh.write(songs_of(songs), STAGING_SONGS)
-        tasks["songs_q"] = lambda: songs.rejected.write.mode("overwrite").parquet(wh.path("quarantine_songs"))
-    run_concurrently(tasks)
+        run_concurrently({
+            "songs": lambda: wh.write(songs_of(songs), STAGING_SONGS),
+            "songs_q": lambda: songs.rejected.write.mode("overwrite").parquet(wh.path("quarantine_songs")),
+        })
 
 
 def load_staging(
@@ -284,6 +286,7 @@ def append_new_drops(
     before = populate_star(wh, history, catalog).withColumnRenamed("rows", "rows_before")
     before = materialize(before, "append-before")
     log, songs = without_star_breaking(stage_log(lines, paths, None), stage_songs(bodies, None), catalog)
+    write_staging(wh, log, songs)
     new_songs = songs_of(songs)
     append_star(wh, events_of(log), new_songs, catalog.unionByName(new_songs))
     after = star_counts(wh).withColumnRenamed("rows", "rows_after")
