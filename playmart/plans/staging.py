@@ -21,7 +21,15 @@ from pyspark.sql import functions as F
 
 from playmart.operators import star
 from playmart.operators.checks import enforce, required_report
-from playmart.plans.etl import SPECS, STAR_ORDER, build_checked_star, publish_star, star_counts
+from playmart.plans.etl import (
+    SPECS,
+    STAR_ORDER,
+    build_checked_star,
+    next_songplay_id,
+    populate_star,
+    publish_star,
+    star_counts,
+)
 from playmart.plans.warehouse import Warehouse
 from playmart.runtime import materialize, run_concurrently, spread
 from playmart.sources import json_drops as J
@@ -262,8 +270,6 @@ def required_columns_report(
 
 def append_star(wh: Warehouse, events: DataFrame, new_songs: DataFrame, match_catalog: DataFrame) -> None:
     """Append one load's star rows; keys continue after the stored maximum."""
-    from playmart.plans.etl import next_songplay_id
-
     start = next_songplay_id(wh)
     frames = {
         "songplays": star.songplays(events, match_catalog, start),
@@ -281,8 +287,6 @@ def append_new_drops(
     paths: list[tuple[str, str]], bodies: DataFrame,
 ) -> DataFrame:
     """Star from the history, then the newest drops appended; rows before and added."""
-    from playmart.plans.etl import populate_star
-
     before = populate_star(wh, history, catalog).withColumnRenamed("rows", "rows_before")
     before = materialize(before, "append-before")
     log, songs = without_star_breaking(stage_log(lines, paths, None), stage_songs(bodies, None), catalog)
@@ -297,8 +301,6 @@ def append_new_drops(
 
 def rerun_append(wh: Warehouse, events: DataFrame, catalog: DataFrame) -> DataFrame:
     """Two star builds appended to the same tables without a reset."""
-    from playmart.plans.etl import populate_star
-
     once = materialize(populate_star(wh, events, catalog, mode="append"), "rerun-once")
     twice = populate_star(wh, events, catalog, mode="append")
     return once.withColumnRenamed("rows", "rows_once").join(
