@@ -133,3 +133,52 @@ def test_ingest_survives_restart(spark, small_dir):
     batch = staging.stage_log(read_table(spark, small_dir, "log_drops"), paths, None)
     assert sum(r[1] for r in first) == batch.accepted.count()
     assert sum(r[2] for r in first) == batch.rejected.count()
+
+
+def _split_log(spark, small_dir, root):
+    """The log rewritten as one Parquet folder per day file, in two arrival waves."""
+    log = read_table(spark, small_dir, "listen_log")
+    files = sorted(r[0] for r in log.select("src_file").distinct().collect())
+    half = set(files[: len(files) // 2])
+    first = os.path.join(root, "first")
+    log.where(F.col("src_file").isin(*half)).repartition("src_file").write.parquet(first)
+    rest = log.where(~F.col("src_file").isin(*half))
+    return log, first, rest
+
+
+def test_stateful_streams_survive_restart_with_new_files(spark, small_dir):
+    from playmart.streaming import sinks
+
+    root = tempfile.mkdtemp(prefix="playmart-waves-")
+    log, first, rest = _split_log(spark, small_dir, root)
+    incoming = os.path.join(root, "incoming")
+    schema = log.schema
+    runs = {
+        "sessions": log_stream.session_windows,
+        "windows": log_stream.plays_per_window,
+        "dedup": log_stream.dedup_plays,
+        "top": log_stream.top_songs,
+        "hours": log_stream.active_users_hourly,
+    }
+    dirs = {k: _dirs() for k in runs}
+
+    def run_all():
+        out = {}
+        for k, fn in runs.items():
+            stream = spark.readStream.schema(schema).parquet(incoming)
+            out[k] = sorted(tuple(r) for r in fn(stream, *dirs[k]).collect())
+        return out
+
+    # First wave: the earlier half of the day files; then the job stops.
+    spark.read.parquet(first).write.mode("append").parquet(incoming)
+    run_all()
+    # Second wave arrives; the same checkpoints resume where they stopped.
+    rest.repartition("src_file").write.mode("append").parquet(incoming)
+    resumed = run_all()
+
+    fresh = {}
+    for k, fn in runs.items():
+        out, ck = _dirs()
+        fresh[k] = sorted(tuple(r) for r in fn(sinks.table_stream(spark, small_dir, "listen_log"), out, ck).collect())
+    for k in runs:
+        assert resumed[k] == fresh[k], (k, len(resumed[k]), len(fresh[k]), sorted(set(fresh[k]) - set(resumed[k]))[:3], sorted(set(resumed[k]) - set(fresh[k]))[:3])
