@@ -62,3 +62,16 @@ def test_keys_do_not_depend_on_partitioning(spark, small_dir):
     a = star.songplays(log.repartition(1), cat)
     b = star.songplays(log.repartition(7), cat.repartition(3))
     assert sorted(a.collect()) == sorted(b.collect())
+
+
+def test_samples_come_from_the_fact(spark, small_dir):
+    from collections import Counter
+
+    fact = jobs.assign_songplay_ids(spark, small_dir)
+    ids = Counter(r[0] for r in fact.select("song_id").collect())
+    sample = Counter(r[0] for r in jobs.sample_song_ids(spark, small_dir).collect())
+    assert sum(sample.values()) == min(10, fact.count()) and not sample - ids
+    rows = jobs.sample_matched_plays(spark, small_dir).collect()
+    full = {tuple(r) for r in fact.where(F.col("song_id").isNotNull()).collect()}
+    assert len(rows) == min(5, len(full)) and len({tuple(r) for r in rows}) == len(rows)
+    assert all(tuple(r) in full for r in rows)
