@@ -8,19 +8,23 @@ plans stay short and a lost executor only reruns the current step.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.functions.timefns import epoch
+from playmart.operators.sequences import with_next
 from playmart.runtime import materialize, release
 
 
 def transitions(fact: DataFrame) -> DataFrame:
     """Weighted directed edges a -> b between consecutive different artists of a session."""
-    rows = fact.where(F.col("artist_id").isNotNull()).select("user_id", "session_id", "start_time", "song_id", "artist_id")
-    w = Window.partitionBy("user_id", "session_id").orderBy(
-        F.col("start_time").asc_nulls_first(), F.col("song_id").asc_nulls_first(), "artist_id"
+    rows = fact.where(F.col("artist_id").isNotNull()).select(
+        "user_id", "session_id", "song_id", "artist_id",
+        F.timestamp_diff("MILLISECOND", epoch(), F.col("start_time")).alias("t"),
     )
-    pairs = rows.select(F.col("artist_id").alias("src"), F.lead("artist_id").over(w).alias("dst"))
+    order = [F.col("t").asc_nulls_first(), F.col("song_id").asc_nulls_first(), F.col("artist_id")]
+    nxt = with_next(rows, ["user_id", "session_id"], "t", order, ["artist_id"], prefix="next_")
+    pairs = nxt.select(F.col("artist_id").alias("src"), F.col("next_artist_id").alias("dst"))
     pairs = pairs.where(F.col("dst").isNotNull() & (F.col("src") != F.col("dst")))
     return pairs.groupBy("src", "dst").agg(F.count(F.lit(1)).cast("double").alias("w"))
 

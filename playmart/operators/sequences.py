@@ -134,3 +134,72 @@ def next_value_after(
         )
     )
     return found.select(*probe_cols, out)
+
+
+def with_next(
+    df: DataFrame,
+    keys: list[str],
+    ts: str,
+    order: list,
+    cols: list[str],
+    prefix: str = "next_",
+    bucket_ms: int = DEFAULT_BUCKET_MS,
+) -> DataFrame:
+    """Add the following row's ``cols`` (NULL after a key's last row) in ``order``.
+
+    ``order`` must start with ``ts`` ascending, so that every row of a later time bucket
+    follows every row of an earlier one. Rows are windowed per (keys, bucket); a bucket's
+    last row takes the first row of the key's next non-empty bucket.
+    """
+    b = "_pm_bucket"
+    rows = df.withColumn(b, _bucket(ts, bucket_ms))
+    w = Window.partitionBy(*keys, b).orderBy(*order)
+    rows = rows.withColumn("_pm_seq", F.row_number().over(w)).withColumn(
+        "_pm_last", F.lead("_pm_seq").over(w).isNull()
+    )
+    rows = rows.withColumns({f"{prefix}{c}": F.lead(c).over(w) for c in cols})
+    heads = rows.where(F.col("_pm_seq") == 1).select(
+        *keys, b, F.struct(*[F.col(c) for c in cols]).alias("_pm_head")
+    )
+    wb = Window.partitionBy(*keys).orderBy(b)
+    heads = heads.withColumn("_pm_next_head", F.lead("_pm_head").over(wb)).drop("_pm_head")
+    out = rows.join(heads, [*keys, b], "left")
+    return out.withColumns(
+        {
+            f"{prefix}{c}": F.when(F.col("_pm_last"), F.col("_pm_next_head")[c]).otherwise(F.col(f"{prefix}{c}"))
+            for c in cols
+        }
+    ).drop(b, "_pm_seq", "_pm_last", "_pm_next_head")
+
+
+def with_last_before(
+    df: DataFrame,
+    keys: list[str],
+    ts: str,
+    order: list,
+    value,
+    out: str,
+    bucket_ms: int = DEFAULT_BUCKET_MS,
+) -> DataFrame:
+    """Add the latest non-NULL ``value`` strictly before each row in ``order``, per keys.
+
+    ``order`` must start with ``ts`` ascending. Inside a (keys, bucket) window the value
+    comes from the preceding rows; otherwise from the last value of the key's earlier
+    buckets, found with a per-key window over one summary row per bucket.
+    """
+    b = "_pm_bucket"
+    rows = df.withColumn(b, _bucket(ts, bucket_ms)).withColumn("_pm_v", value)
+    w = Window.partitionBy(*keys, b).orderBy(*order)
+    rows = rows.withColumn("_pm_seq", F.row_number().over(w)).withColumn(
+        "_pm_in", F.last("_pm_v", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1))
+    )
+    tails = rows.where(F.col("_pm_v").isNotNull()).groupBy(*keys, b).agg(
+        F.max_by("_pm_v", "_pm_seq").alias("_pm_tail")
+    )
+    buckets = rows.select(*keys, b).distinct().join(tails, [*keys, b], "left")
+    wb = Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
+    buckets = buckets.withColumn("_pm_before", F.last("_pm_tail", ignorenulls=True).over(wb)).drop("_pm_tail")
+    joined = rows.join(buckets, [*keys, b], "left")
+    return joined.withColumn(out, F.coalesce("_pm_in", "_pm_before")).drop(
+        b, "_pm_v", "_pm_seq", "_pm_in", "_pm_before"
+    )

@@ -22,7 +22,13 @@ from playmart.functions.timefns import (
     week_monday,
 )
 from playmart.functions.timefns import file_day as file_day_of
-from playmart.operators.sequences import gap_sessions, next_value_after, number_runs
+from playmart.operators.sequences import (
+    gap_sessions,
+    next_value_after,
+    number_runs,
+    with_last_before,
+    with_next,
+)
 from playmart.plans.analytics import _ranked
 
 PLAY = "NextSong"
@@ -100,15 +106,22 @@ def sessionize_by_gap(log: DataFrame, gap_ms: int = 1_800_000) -> DataFrame:
 SESSION_ORDER = ["ts", "itemInSession", "page", "artist", "song", "length", "level", "auth", "status"]
 
 
-def _session_order() -> Window:
-    return Window.partitionBy("sessionId", "userId").orderBy(
-        *[F.col(c).asc_nulls_first() for c in SESSION_ORDER]
-    )
+
+
+def _session_rows(log: DataFrame) -> DataFrame:
+    """Distinct records, partitioned by session, user and time so a long session spreads."""
+    rows = log.select(*record_columns(log)).withColumn("_hour", F.floor(F.col("ts") / MS_PER_HOUR))
+    return rows.repartition("sessionId", "userId", "_hour").distinct().drop("_hour")
+
+
+def _session_order_cols() -> list:
+    return [F.col(c).asc_nulls_first() for c in SESSION_ORDER]
 
 
 def skipped_plays(log: DataFrame) -> DataFrame:
-    rows = distinct_records(log, ["sessionId", "userId"])
-    rows = rows.withColumn("_next_ts", F.lead("ts").over(_session_order()))
+    rows = with_next(
+        _session_rows(log), ["sessionId", "userId"], "ts", _session_order_cols(), ["ts"], prefix="_next_"
+    )
     followed = rows.where(is_play() & F.col("length").isNotNull() & F.col("_next_ts").isNotNull())
     ends = F.col("ts") + length5() * 1000
     return (
@@ -122,13 +135,13 @@ def skipped_plays(log: DataFrame) -> DataFrame:
 
 
 def thumbs_per_song(log: DataFrame) -> DataFrame:
-    rows = distinct_records(log, ["sessionId", "userId"])
     playing = F.when(
         is_play() & F.col("artist").isNotNull() & F.col("song").isNotNull(),
         F.struct("artist", "song"),
     )
-    before = _session_order().rowsBetween(Window.unboundedPreceding, -1)
-    rows = rows.withColumn("_credit", F.last(playing, ignorenulls=True).over(before))
+    rows = with_last_before(
+        _session_rows(log), ["sessionId", "userId"], "ts", _session_order_cols(), playing, "_credit"
+    )
     ratings = rows.where(F.col("page").isin("Thumbs Up", "Thumbs Down") & F.col("_credit").isNotNull())
     return (
         ratings.groupBy(F.col("_credit.artist").alias("artist"), F.col("_credit.song").alias("song"))

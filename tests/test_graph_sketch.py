@@ -137,3 +137,17 @@ def test_sketches_have_no_python_udf(spark, mid_dir):
     log = read_table(spark, mid_dir, "listen_log")
     plan = sketches.approx_distinct_listeners_daily(log)._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_transitions_brute_force(spark, small_dir):
+    fact = jobs.fact_rows(spark, small_dir).where(F.col("artist_id").isNotNull())
+    rows = sorted(
+        (r["user_id"], r["session_id"], r["start_time"], r["song_id"] or "", r["song_id"] is not None, r["artist_id"])
+        for r in fact.collect()
+    )
+    want = Counter()
+    for a, b in zip(rows, rows[1:]):
+        if a[:2] == b[:2] and a[5] != b[5]:
+            want[(a[5], b[5])] += 1
+    got = {(r["src"], r["dst"]): r["w"] for r in graph.transitions(fact).collect()}
+    assert got == dict(want)

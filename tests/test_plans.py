@@ -26,6 +26,8 @@ def test_per_user_reports_do_not_collect_a_user_into_one_partition(spark, small_
         reports.user_level_history(log),
         reports.level_change_events(log),
         reports.session_summary(log),
+        reports.skipped_plays(log),
+        reports.thumbs_per_song(log),
     ):
         plan = _plan(df)
         assert "SinglePartition" not in plan

@@ -79,3 +79,22 @@ def test_quarantine_summary_counts_rejects(spark, small_dir):
     total = sum(r["records"] for r in jobs.quarantine_summary(spark, small_dir).collect())
     staged = {r["table_name"]: r["rejected"] for r in jobs.load_staging(spark, small_dir).collect()}
     assert total == sum(staged.values())
+
+
+def test_as_of_operators_do_not_depend_on_bucket_width(spark, small_dir):
+    from pyspark.sql import functions as F
+
+    from playmart.operators.sequences import with_last_before, with_next
+    from playmart.plans.reports import SESSION_ORDER, _session_rows
+    from playmart.sources.tables import read_table
+
+    rows = _session_rows(read_table(spark, small_dir, "listen_log"))
+    order = [F.col(c).asc_nulls_first() for c in SESSION_ORDER]
+    keys = ["sessionId", "userId"]
+    play = F.when(F.col("page") == "NextSong", F.col("song"))
+    results = []
+    for width in (60_000, 10**13):
+        nxt = with_next(rows, keys, "ts", order, ["ts", "page"], bucket_ms=width)
+        both = with_last_before(nxt, keys, "ts", order, play, "prev_song", bucket_ms=width)
+        results.append(sorted(both.select("sessionId", "userId", "ts", "itemInSession", "page", "next_ts", "next_page", "prev_song").collect()))
+    assert results[0] == results[1]
