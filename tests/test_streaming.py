@@ -79,6 +79,9 @@ def test_session_merging_across_batches(spark):
         def setTimeoutTimestamp(self, t):
             pass
 
+        def getCurrentWatermarkMs(self):
+            return 0
+
     import pandas as pd
 
     fn = session_updates(1000)
