@@ -3,8 +3,7 @@
 Conventions: a *play* is a row with page ``NextSong``; a *signed-in* row has a userId that
 is neither NULL nor ``''``; days, hours and months are UTC, derived from epoch
 milliseconds by integer arithmetic. Where exact repeats must count once, rows are first
-hash-partitioned on the report's own grouping keys, so deduplication and grouping share a
-single shuffle.
+deduplicated with map-side combining before any grouping by session or user.
 """
 
 from __future__ import annotations
@@ -51,9 +50,14 @@ def record_columns(log: DataFrame) -> list[str]:
     return [c for c in log.columns if c != "src_file"]
 
 
-def distinct_records(log: DataFrame, partition_by: list[str]) -> DataFrame:
-    """Exact repeats counted once, partitioned on keys the caller groups or windows by next."""
-    return log.select(*record_columns(log)).repartition(*partition_by).distinct()
+def distinct_records(log: DataFrame) -> DataFrame:
+    """Exact repeats counted once.
+
+    A plain distinct is a partial-then-final aggregate: copies of one record collapse in
+    each map task before the shuffle, so even a record delivered a huge number of times
+    never lands in a single task as a whole.
+    """
+    return log.select(*record_columns(log)).distinct()
 
 
 def length5(col: str = "length") -> Column:
@@ -69,7 +73,7 @@ def _top_per_group(df: DataFrame, group: list[str], order: list[Column], k: int)
 
 
 def session_summary(log: DataFrame) -> DataFrame:
-    rows = distinct_records(log, ["sessionId", "userId"])
+    rows = distinct_records(log)
     return rows.groupBy("sessionId", "userId").agg(
         millis_to_ntz(F.min("ts")).alias("started_at"),
         millis_to_ntz(F.max("ts")).alias("ended_at"),
@@ -88,9 +92,7 @@ def session_summary(log: DataFrame) -> DataFrame:
 
 def sessionize_by_gap(log: DataFrame, gap_ms: int = 1_800_000) -> DataFrame:
     rows = log.where(signed_in())
-    rows = distinct_records(rows, ["userId", "ts"]).select(
-        user_int(), "ts", "page", "sessionId"
-    )
+    rows = distinct_records(rows).select(user_int(), "ts", "page", "sessionId")
     numbered = gap_sessions(rows, "user_id", "ts", gap_ms)
     return numbered.groupBy("user_id", "session_no").agg(
         millis_to_ntz(F.min("ts")).alias("started_at"),
@@ -109,9 +111,8 @@ SESSION_ORDER = ["ts", "itemInSession", "page", "artist", "song", "length", "lev
 
 
 def _session_rows(log: DataFrame) -> DataFrame:
-    """Distinct records, partitioned by session, user and time so a long session spreads."""
-    rows = log.select(*record_columns(log)).withColumn("_hour", F.floor(F.col("ts") / MS_PER_HOUR))
-    return rows.repartition("sessionId", "userId", "_hour").distinct().drop("_hour")
+    """Distinct records; the in-session lookups then spread each session over time buckets."""
+    return distinct_records(log)
 
 
 def _session_order_cols() -> list:
@@ -157,7 +158,7 @@ def repeat_listens_same_day(log: DataFrame) -> DataFrame:
     rows = log.where(is_play() & signed_in() & F.col("artist").isNotNull() & F.col("song").isNotNull())
     rows = rows.withColumns({"user_id": F.col("userId").cast("int"), "day": millis_to_date("ts")})
     keys = ["user_id", "day", "artist", "song"]
-    rows = rows.select(*record_columns(log), "user_id", "day").repartition(*keys).distinct()
+    rows = rows.select(*record_columns(log), "user_id", "day").distinct()
     return rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("plays")).where(F.col("plays") >= 2)
 
 

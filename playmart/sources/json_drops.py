@@ -22,9 +22,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from playmart.runtime import materialize
 from playmart.tables import STAGING_EVENTS, STAGING_SONGS, Col, TableSpec
 
 MALFORMED = "malformed"
@@ -206,15 +207,27 @@ def staged_song_rows(parsed: DataFrame) -> DataFrame:
 def read_log_files(spark: SparkSession, root: str) -> DataFrame:
     """Raw log files under ``root`` at any depth as (file_path, line_no, line).
 
-    Each file is read whole and split into numbered lines; daily log files are small
-    enough for one task each, and files are spread over tasks.
+    Files are read line by line in ordinary splits, so one huge file is spread over many
+    tasks. Line numbers come from each split's start offset: lines are counted per
+    (file, split), the counts are turned into per-file offsets over one row per split,
+    and each line adds its position inside its split.
     """
-    files = spark.read.option("recursiveFileLookup", "true").text(root, wholetext=True)
-    files = files.select(F.col("_metadata.file_path").alias("file_path"), "value")
-    # A final newline ends the last line; it does not start another one.
-    body = F.regexp_replace(F.col("value"), "\n$", "")
-    lines = files.select("file_path", F.posexplode(F.split(body, "\n")).alias("pos", "line"))
-    return lines.select("file_path", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
+    raw = spark.read.option("recursiveFileLookup", "true").text(root)
+    tagged = raw.select(
+        F.col("_metadata.file_path").alias("file_path"),
+        F.input_file_block_start().alias("block"),
+        F.monotonically_increasing_id().alias("mid"),
+        F.col("value").alias("line"),
+    )
+    tagged = materialize(tagged, "raw-lines")
+    blocks = tagged.groupBy("file_path", "block").agg(
+        F.count(F.lit(1)).alias("n"), F.min("mid").alias("first_mid")
+    )
+    before = Window.partitionBy("file_path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("offset", F.coalesce(F.sum("n").over(before), F.lit(0)))
+    lines = tagged.join(blocks.select("file_path", "block", "offset", "first_mid"), ["file_path", "block"])
+    line_no = F.col("offset") + (F.col("mid") - F.col("first_mid")) + 1
+    return lines.select("file_path", line_no.cast("bigint").alias("line_no"), "line")
 
 
 def read_song_files(spark: SparkSession, root: str) -> DataFrame:

@@ -147,3 +147,22 @@ def test_raw_files_at_any_depth(spark, tmp_path):
     assert staged.counts() == (2, 0)
     songs = staging.stage_songs(J.read_song_files(spark, str(tmp_path / "song_data")), None)
     assert songs.counts() == (1, 0)
+
+
+def test_line_numbers_across_splits(spark, tmp_path):
+    """A made-up log file read in several splits keeps exact line numbers."""
+    path = tmp_path / "log_data" / "2018" / "11"
+    path.mkdir(parents=True)
+    texts = [f'{{"page": "Home", "ts": {i}, "userId": "{i % 7}"}}' for i in range(20000)]
+    (path / "2018-11-04-events.json").write_text("\n".join(texts) + "\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        from pyspark.sql import functions as F
+
+        splits = spark.read.text(str(path)).select(F.input_file_block_start()).distinct().count()
+        assert splits > 1
+        lines = J.read_log_files(spark, str(tmp_path / "log_data"))
+        rows = {r["line_no"]: r["line"] for r in lines.collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert rows == {i + 1: t for i, t in enumerate(texts)}
