@@ -38,11 +38,13 @@ def preview_log_dataset(log_lines: DataFrame, n: int = 20) -> DataFrame:
 
 
 def _json_type(v: F.Column) -> F.Column:
+    """JSON type of a Variant value. Plain integers parse to integer kinds; numbers with a
+    fraction or an exponent parse to DECIMAL (even ``1.5E3``, scale 0) or DOUBLE."""
     kind = F.schema_of_variant(v)
     return (
         F.when(kind == "VOID", F.lit(None))
         .when(kind == "STRING", "string")
-        .when(kind.isin("TINYINT", "SMALLINT", "INT", "BIGINT") | kind.rlike(r"^DECIMAL\(\d+,0\)$"), "integer")
+        .when(kind.isin("TINYINT", "SMALLINT", "INT", "BIGINT"), "integer")
         .when(kind.startswith("DECIMAL") | kind.isin("DOUBLE", "FLOAT"), "number")
         .when(kind == "BOOLEAN", "boolean")
         .when(kind.startswith("OBJECT"), "object")
