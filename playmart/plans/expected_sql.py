@@ -91,3 +91,47 @@ select cast(row_number() over (order by count desc, title) as integer) as rank,
        cast(count as bigint) as count
 from counts order by count desc, title limit 10
 """
+
+_STAR = STAR_PLAYS_CTE + """
+, songs as (""" + SONGS_OF_CATALOG_SQL + """)
+, time as (""" + PLAY_SECONDS_SQL + """)
+"""
+
+SONGS_NEVER_PLAYED_SQL = _STAR + """
+select song_id, min(title) as title, min(artist_id) as artist_id, count(*) as versions
+from songs where song_id not in (select song_id from candidates where song_id is not null)
+group by song_id
+"""
+
+TOP_TITLES_BY_HOUR_SQL = _STAR + """
+, c as (
+  select t.hour, s.title, count(*) as plays
+  from candidates f join songs s on s.song_id = f.song_id join time t on t.start_time = f.start_time
+  group by 1, 2
+), r as (select *, row_number() over (partition by hour order by plays desc, title) as rank from c)
+select hour, cast(rank as integer) as rank, title, plays from r where rank <= 5
+"""
+
+TOP_ARTISTS_SQL = _STAR + """
+, c as (
+  select artist_id, count(*) as plays, count(distinct user_id) as listeners
+  from candidates where artist_id is not null group by 1
+), top as (
+  select *, row_number() over (order by plays desc, artist_id) as rank from c
+)
+select cast(rank as integer) as rank, top.artist_id,
+       (select min(artist_name) from song_catalog sc where sc.artist_id = top.artist_id) as name,
+       plays, listeners
+from top where rank <= 20
+"""
+
+WEEKDAY_HOUR_GRID_SQL = _STAR + """
+select t.weekday, t.hour, count(*) as plays, count(distinct f.user_id) as listeners
+from candidates f join time t on t.start_time = f.start_time group by 1, 2
+"""
+
+RELEASE_DECADES_SQL = _STAR + """
+select case when s.year is not null and s.year <> 0 then cast(floor(s.year / 10) * 10 as integer) end as decade,
+       count(*) as plays, count(distinct s.song_id) as songs, count(distinct f.user_id) as listeners
+from candidates f join songs s on s.song_id = f.song_id group by 1
+"""

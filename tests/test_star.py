@@ -20,6 +20,11 @@ CASES = [
     (jobs.epoch_millis_to_time, X.EPOCH_MILLIS_AS_TIME_SQL),
     (jobs.assign_songplay_ids, X.SONGPLAYS_WITH_DENSE_IDS_SQL),
     (jobs.top_weekend_songs, X.WEEKEND_TOP_TITLES_SQL),
+    (jobs.songs_never_played, X.SONGS_NEVER_PLAYED_SQL),
+    (jobs.top_songs_by_hour, X.TOP_TITLES_BY_HOUR_SQL),
+    (jobs.top_artists, X.TOP_ARTISTS_SQL),
+    (jobs.plays_by_weekday_hour, X.WEEKDAY_HOUR_GRID_SQL),
+    (jobs.plays_by_release_decade, X.RELEASE_DECADES_SQL),
 ]
 
 
