@@ -117,3 +117,42 @@ def test_star_answers_plain_sql(spark, small_dir):
     by_sql = [(r["title"], r["count"]) for r in spark.sql(sql).collect()]
     by_job = [(r["title"], r["count"]) for r in jobs.top_weekend_songs(spark, small_dir).orderBy("rank").collect()]
     assert by_sql == by_job
+
+
+def test_merge_catalog_brute_force(spark, small_dir):
+    from playmart.plans import staging
+    from playmart.sources.tables import read_table, staged_catalog
+
+    drops = staging.songs_of(staging.stage_songs(read_table(spark, small_dir, "song_drops"), None)).collect()
+    latest = {}
+    for d in drops:
+        if d["song_id"] is not None and (d["song_id"] not in latest or d["src_file"] > latest[d["song_id"]]["src_file"]):
+            latest[d["song_id"]] = d
+    cols = ["src_file", "song_id", "title", "artist_id", "artist_name", "artist_location",
+            "artist_latitude", "artist_longitude", "duration", "year"]
+    kept = [tuple(r[c] for c in cols) for r in staged_catalog(spark, small_dir).collect() if r["song_id"] not in latest]
+    want = sorted(kept + [tuple(d[c] for c in cols) for d in latest.values()], key=repr)
+    got = sorted((tuple(r) for r in jobs.merge_catalog_drops(spark, small_dir).select(*cols).collect()), key=repr)
+    assert got == want
+
+
+def test_integrity_counts_brute_force(spark, small_dir):
+    from collections import Counter
+
+    wh = jobs.built_star(spark, small_dir, "integrity_check")
+    fact, users, songs, artists, time = (wh.read(n).collect() for n in ("songplays", "users", "songs", "artists", "time"))
+    times = {r["start_time"] for r in time}
+    want = {
+        "fact_time_missing": sum(r["start_time"] not in times for r in fact),
+        "fact_user_missing": sum(r["user_id"] not in {u["user_id"] for u in users} for r in fact),
+        "fact_song_missing": sum(r["song_id"] is not None and r["song_id"] not in {s["song_id"] for s in songs} for r in fact),
+        "fact_artist_missing": sum(r["artist_id"] is not None and r["artist_id"] not in {a["artist_id"] for a in artists} for r in fact),
+        "fact_null_song_id": sum(r["song_id"] is None for r in fact),
+        "users_repeated_id": sum(n > 1 for n in Counter(u["user_id"] for u in users).values()),
+        "songs_repeated_id": sum(n > 1 for n in Counter(s["song_id"] for s in songs).values()),
+        "artists_repeated_id": sum(n > 1 for n in Counter(a["artist_id"] for a in artists).values()),
+    }
+    from playmart.plans import reports
+
+    got = {r[0]: r[1] for r in reports.validate_star_integrity(*(wh.read(n) for n in ("songplays", "users", "songs", "artists", "time"))).collect()}
+    assert got == want
