@@ -203,3 +203,56 @@ def with_last_before(
     return joined.withColumn(out, F.coalesce("_pm_in", "_pm_before")).drop(
         b, "_pm_v", "_pm_seq", "_pm_in", "_pm_before"
     )
+
+
+def run_aggregates(
+    df: DataFrame,
+    key: str,
+    ts: str,
+    starts_run,
+    aggs: list[tuple[str, F.Column, str]],
+    order: list[str] | None = None,
+    out: str = "run_no",
+    bucket_ms: int = DEFAULT_BUCKET_MS,
+) -> DataFrame:
+    """One row per run of consecutive rows per ``key``, with merged aggregates.
+
+    ``starts_run(prev, cur)`` is as in ``number_runs``. ``aggs`` holds (name, per-run
+    aggregate, merge) with merge one of ``sum``, ``min``, ``max`` or ``set`` (an array of
+    distinct values). Runs are first found and aggregated inside each (key, bucket);
+    consecutive bucket runs are then stitched with a per-key window over runs, which are
+    far fewer than rows. Rows are windowed once and never joined back.
+    """
+    order = order or [ts]
+    carried = [c for c in df.columns if c != key]
+    b = "_pm_bucket"
+    rows = df.withColumn(b, _bucket(ts, bucket_ms))
+    w = Window.partitionBy(key, b).orderBy(*order)
+    rows = rows.withColumn("_pm_seq", F.row_number().over(w))
+    ws_seq = Window.partitionBy(key, b).orderBy("_pm_seq")
+    prev = {c: F.lag(c).over(ws_seq) for c in carried}
+    cur = {c: F.col(c) for c in carried}
+    starts = (F.col("_pm_seq") == 1) | starts_run(prev, cur)
+    rows = rows.withColumn("_pm_local", F.sum(starts.cast("int")).over(ws_seq.rowsBetween(Window.unboundedPreceding, 0)))
+    values = F.struct(*[F.col(c).alias(c) for c in carried])
+    partial = {
+        "sum": lambda c: F.sum(c), "min": lambda c: F.min(c), "max": lambda c: F.max(c),
+        "set": lambda c: F.collect_set(c),
+    }
+    runs = rows.groupBy(key, b, "_pm_local").agg(
+        F.min(F.struct(F.col("_pm_seq"), values.alias("v"))).alias("_pm_head"),
+        F.max(F.struct(F.col("_pm_seq"), values.alias("v"))).alias("_pm_tail"),
+        *[partial[m](col).alias(name) for name, col, m in aggs],
+    )
+    wr = Window.partitionBy(key).orderBy(b, "_pm_local")
+    prev_tail = F.lag("_pm_tail").over(wr)
+    prev_vals = {c: prev_tail["v"][c] for c in carried}
+    head_vals = {c: F.col("_pm_head")["v"][c] for c in carried}
+    new_run = (F.col("_pm_local") > 1) | prev_tail.isNull() | starts_run(prev_vals, head_vals)
+    runs = runs.withColumn("_pm_new", new_run.cast("int"))
+    runs = runs.withColumn(out, F.sum("_pm_new").over(wr.rowsBetween(Window.unboundedPreceding, 0)).cast("int"))
+    merge = {
+        "sum": lambda c: F.sum(c), "min": lambda c: F.min(c), "max": lambda c: F.max(c),
+        "set": lambda c: F.array_distinct(F.flatten(F.collect_list(c))),
+    }
+    return runs.groupBy(key, out).agg(*[merge[m](name).alias(name) for name, _, m in aggs])

@@ -22,9 +22,8 @@ from playmart.functions.timefns import (
 )
 from playmart.functions.timefns import file_day as file_day_of
 from playmart.operators.sequences import (
-    gap_sessions,
     next_value_after,
-    number_runs,
+    run_aggregates,
     with_last_before,
     with_next,
 )
@@ -93,13 +92,28 @@ def session_summary(log: DataFrame) -> DataFrame:
 def sessionize_by_gap(log: DataFrame, gap_ms: int = 1_800_000) -> DataFrame:
     rows = log.where(signed_in())
     rows = distinct_records(rows).select(user_int(), "ts", "page", "sessionId")
-    numbered = gap_sessions(rows, "user_id", "ts", gap_ms)
-    return numbered.groupBy("user_id", "session_no").agg(
-        millis_to_ntz(F.min("ts")).alias("started_at"),
-        millis_to_ntz(F.max("ts")).alias("ended_at"),
-        F.count(F.lit(1)).alias("events"),
-        F.count_if(is_play()).alias("plays"),
-        F.countDistinct("sessionId").alias("app_sessions"),
+
+    def starts(prev, cur):
+        return prev["ts"].isNull() | ((cur["ts"] - prev["ts"]) > gap_ms)
+
+    runs = run_aggregates(
+        rows, "user_id", "ts", starts,
+        [
+            ("first_ms", F.col("ts"), "min"),
+            ("last_ms", F.col("ts"), "max"),
+            ("events", F.lit(1), "sum"),
+            ("plays", is_play().cast("bigint"), "sum"),
+            ("apps", F.col("sessionId"), "set"),
+        ],
+        out="session_no",
+    )
+    return runs.select(
+        "user_id", "session_no",
+        millis_to_ntz("first_ms").alias("started_at"),
+        millis_to_ntz("last_ms").alias("ended_at"),
+        F.col("events").cast("bigint").alias("events"),
+        F.col("plays").cast("bigint").alias("plays"),
+        F.size("apps").cast("bigint").alias("app_sessions"),
     )
 
 
@@ -318,9 +332,10 @@ def user_level_history(log: DataFrame) -> DataFrame:
     def starts(prev, cur):
         return prev["level"].isNull() | (prev["level"] != cur["level"])
 
-    runs = number_runs(rows, "user_id", "ts", starts, order=["ts", "level"], out="period")
-    periods = runs.groupBy("user_id", "period").agg(
-        F.min("level").alias("level"), F.min("ts").alias("from_ms"), F.count(F.lit(1)).alias("rows")
+    periods = run_aggregates(
+        rows, "user_id", "ts", starts,
+        [("level", F.col("level"), "min"), ("from_ms", F.col("ts"), "min"), ("rows", F.lit(1), "sum")],
+        order=["ts", "level"], out="period",
     )
     nxt = F.lead("from_ms").over(Window.partitionBy("user_id").orderBy("period"))
     return periods.select(
@@ -328,7 +343,7 @@ def user_level_history(log: DataFrame) -> DataFrame:
         "level",
         millis_to_ntz("from_ms").alias("valid_from"),
         millis_to_ntz(nxt).alias("valid_to"),
-        "rows",
+        F.col("rows").cast("bigint").alias("rows"),
     )
 
 

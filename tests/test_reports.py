@@ -98,3 +98,22 @@ def test_as_of_operators_do_not_depend_on_bucket_width(spark, small_dir):
         both = with_last_before(nxt, keys, "ts", order, play, "prev_song", bucket_ms=width)
         results.append(sorted(both.select("sessionId", "userId", "ts", "itemInSession", "page", "next_ts", "next_page", "prev_song").collect()))
     assert results[0] == results[1]
+
+
+def test_run_aggregates_do_not_depend_on_bucket_width(spark, small_dir):
+    from pyspark.sql import functions as F
+
+    from playmart.operators.sequences import run_aggregates
+    from playmart.sources.tables import read_table
+
+    log = read_table(spark, small_dir, "listen_log").where((F.col("userId") != "") & F.col("level").isNotNull())
+    rows = log.select(F.col("userId").cast("int").alias("user_id"), "ts", "level")
+
+    def starts(prev, cur):
+        return prev["level"].isNull() | (prev["level"] != cur["level"]) | (cur["ts"] - prev["ts"] > 600_000)
+
+    aggs = [("n", F.lit(1), "sum"), ("lo", F.col("ts"), "min"), ("hi", F.col("ts"), "max"), ("lv", F.col("level"), "set")]
+    a = run_aggregates(rows, "user_id", "ts", starts, aggs, order=["ts", "level"], bucket_ms=60_000)
+    b = run_aggregates(rows, "user_id", "ts", starts, aggs, order=["ts", "level"], bucket_ms=10**13)
+    norm = lambda df: sorted((r["user_id"], r["run_no"], r["n"], r["lo"], r["hi"], sorted(r["lv"])) for r in df.collect())
+    assert norm(a) == norm(b)
