@@ -358,11 +358,33 @@ def visible_staging(wh: Warehouse, name: str) -> DataFrame:
     return rows.join(done.withColumnRenamed("file_path", key), [key, "load_id"], "left_semi")
 
 
+def publish_visible_staging(wh: Warehouse) -> None:
+    """Publish ``staging_events`` and ``staging_songs`` from finished loads only.
+
+    Rows a stopped load left behind never reach the published tables; the load log keeps
+    them until it is compacted.
+    """
+    events = visible_staging(wh, "staging_events_loads").select(*STAGING_EVENTS.names)
+    songs = visible_staging(wh, "staging_songs_loads").select(*STAGING_SONGS.names)
+    events = materialize(events, "published-events")
+    songs = materialize(songs, "published-songs")
+    wh.write(events, STAGING_EVENTS)
+    wh.write(songs, STAGING_SONGS)
+
+
 def stage_files(
     wh: Warehouse, lines: DataFrame, paths: list[tuple[str, str]], bodies: DataFrame, load_id: str,
 ) -> tuple[Staged, Staged]:
-    """Stage the given lines and bodies under ``load_id`` (no error budget)."""
-    log = stage_log(lines, paths, None)
+    """Stage the given lines and bodies under ``load_id`` (no error budget).
+
+    Event ids continue after the largest id already in the load log, so ids stay unique
+    across loads (one writer at a time).
+    """
+    base = 0
+    if wh.exists("staging_events_loads"):
+        top = wh.read("staging_events_loads").agg(F.max("event_id")).first()[0]
+        base = 0 if top is None else int(top) + 1
+    log = stage_log(lines, paths, None, id_base=base)
     songs = stage_songs(bodies, None)
     log.accepted.withColumn("load_id", F.lit(load_id)).write.mode("append").parquet(wh.path("staging_events_loads"))
     songs.accepted.withColumn("load_id", F.lit(load_id)).write.mode("append").parquet(wh.path("staging_songs_loads"))
@@ -396,6 +418,7 @@ def resume_load(
     todo_bodies = bodies.join(files.where(F.col("kind") == "song").select("file_path"), "file_path", "left_semi")
     log, songs = stage_files(wh, todo_lines, paths, todo_bodies, load_id)
     record_files(wh, files, load_id, "done")
+    publish_visible_staging(wh)
     acc = (
         log.accepted.groupBy("file_path").agg(F.count(F.lit(1)).alias("accepted"))
         .unionByName(songs.accepted.groupBy(F.col("src_file").alias("file_path")).agg(F.count(F.lit(1)).alias("accepted")))
