@@ -136,6 +136,11 @@ def test_ingest_survives_restart(spark, small_dir):
     batch = staging.stage_log(read_table(spark, small_dir, "log_drops"), paths, None)
     assert sum(r[1] for r in first) == batch.accepted.count()
     assert sum(r[2] for r in first) == batch.rejected.count()
+    streamed = spark.read.parquet(os.path.join(out, "staging_events")).drop("batch")
+    assert streamed.select("event_id").distinct().count() == streamed.count()
+    cols = [c for c in batch.accepted.columns if c != "event_id"]
+    assert streamed.select(*cols).exceptAll(batch.accepted.select(*cols)).count() == 0
+    assert batch.accepted.select(*cols).exceptAll(streamed.select(*cols)).count() == 0
 
 
 def _split_log(spark, small_dir, root):
