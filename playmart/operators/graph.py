@@ -34,11 +34,12 @@ def nodes_of(fact: DataFrame) -> DataFrame:
 
 
 def pagerank(
-    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_iter: int = 1000
+    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-10
 ) -> DataFrame:
     """Weighted PageRank with dangling mass spread evenly; ranks sum to 1.
 
-    Iterates until the total absolute change is below ``tol``. Per step the only values
+    Iterates until the total absolute change is below ``tol``; every step shrinks the change
+    by at least ``damping``, so that point is always reached. Per step the only values
     brought to the driver are two scalars (the change and the dangling mass).
     """
     nodes = materialize(nodes, "pr-nodes")
@@ -58,7 +59,7 @@ def pagerank(
     )
     dangling = ranks.where(~F.col("has_out")).agg(F.coalesce(F.sum("r"), F.lit(0.0))).first()[0]
     previous = ranks
-    for _ in range(max_iter):
+    while True:
         contrib = ranks.join(norm, ranks["id"] == norm["src"]).groupBy("dst").agg(
             F.sum(F.col("r") * F.col("p")).alias("c")
         )
@@ -81,32 +82,56 @@ def pagerank(
     return ranks.select(F.col("id").alias("artist_id"), F.col("r").alias("rank"))
 
 
-def components(nodes: DataFrame, edges: DataFrame, max_iter: int = 1000) -> DataFrame:
-    """Connected components (undirected) labelled by their smallest id, with sizes.
+def smallest_reachable(edges: DataFrame) -> DataFrame:
+    """Columns ``id, label``: for every node of ``edges (src, dst)``, the smallest node it reaches.
 
-    Min-label propagation: each step every node takes the smallest label among itself
-    and its neighbours; it stops when no label changes. Steps grow with the graph's
-    diameter, not its size.
+    Edges count in both directions. A node that is itself the smallest of its component has
+    no row. Alternates two contractions until nothing changes: every node hands its larger
+    neighbours to the smallest node it knows, then its smaller ones. The number of steps
+    grows with the logarithm of the component size, and each step only aggregates and joins
+    on node keys, so hubs are combined before the shuffle and split by adaptive joins.
     """
-    und = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    und = materialize(und.distinct(), "cc-edges")
-    labels = materialize(nodes.select("id", F.col("id").alias("label")), "cc-labels")
-    previous = labels
-    for _ in range(max_iter):
-        offered = labels.join(und, labels["id"] == und["src"]).select(F.col("dst").alias("id"), "label")
-        best = offered.groupBy("id").agg(F.min("label").alias("offer"))
-        new = labels.join(best, "id", "left").select(
-            "id",
-            F.least("label", F.coalesce("offer", F.col("label"))).alias("label"),
-            F.col("label").alias("old"),
+    pairs = edges.where(F.col("src") != F.col("dst")).select(
+        F.greatest("src", "dst").alias("hi"), F.least("src", "dst").alias("lo")
+    )
+    current = materialize(pairs.distinct(), "cc-edges")
+    seen = _edge_mark(current)
+    while seen["n"]:
+        both = current.select(F.col("hi").alias("u"), F.col("lo").alias("v")).unionByName(
+            current.select(F.col("lo").alias("u"), F.col("hi").alias("v"))
         )
-        new = materialize(new, "cc-labels")
-        changed = new.where(F.col("label") != F.col("old")).count()
-        release(previous)
-        previous = new
-        labels = new.drop("old")
-        if changed == 0:
+        nearest = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+        larger = both.where(F.col("v") > F.col("u")).join(nearest, "u").select(
+            F.col("v").alias("hi"), F.col("m").alias("lo")
+        ).distinct()
+        lowest = larger.groupBy("hi").agg(F.min("lo").alias("m"))
+        smaller = larger.join(lowest, "hi").where(F.col("lo") != F.col("m")).select(
+            F.col("lo").alias("hi"), F.col("m").alias("lo")
+        )
+        contracted = smaller.unionByName(lowest.select("hi", F.col("m").alias("lo"))).distinct()
+        following = materialize(contracted, "cc-edges")
+        release(current)
+        current = following
+        mark = _edge_mark(current)
+        if mark == seen:
             break
+        seen = mark
+    return current.select(F.col("hi").alias("id"), F.col("lo").alias("label"))
+
+
+def _edge_mark(edges: DataFrame) -> dict:
+    """Count and order-free checksum of an edge list; equal marks mean equal lists."""
+    h = F.xxhash64("hi", "lo")
+    return edges.agg(
+        F.count(F.lit(1)).alias("n"), F.bit_xor(h).alias("x"), F.sum(h.cast("decimal(38,0)")).alias("s")
+    ).first().asDict()
+
+
+def components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Connected components (undirected) labelled by their smallest id, with sizes."""
+    labels = nodes.join(smallest_reachable(edges), "id", "left").select(
+        "id", F.coalesce("label", "id").alias("label")
+    )
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label").select(
         F.col("id").alias("artist_id"), F.col("label").alias("component"), "size"

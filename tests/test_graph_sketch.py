@@ -42,6 +42,18 @@ def test_pagerank_matches_power_iteration(spark, small_dir):
         assert abs(got[v] - r[idx[v]]) < 1e-9
 
 
+def test_long_chain_and_hub_reach_their_smallest_node(spark):
+    chain = [(i, i + 1) for i in range(100, 3100)]
+    hub = [(5000, i) for i in range(5001, 5400)] + [(7, 5399), (9, 9)]
+    got = dict(graph.smallest_reachable(spark.createDataFrame(chain + hub, "src long, dst long")).collect())
+    expected = {i: 100 for i in range(101, 3101)} | {i: 7 for i in range(5000, 5400)}
+    assert got == expected
+
+
+def test_no_edges_give_no_labels(spark):
+    assert graph.smallest_reachable(spark.createDataFrame([], "src long, dst long")).count() == 0
+
+
 def test_components_match_union_find(spark, small_dir):
     nodes, edges = _fact_pairs(spark, small_dir)
     parent = {v: v for v in nodes}
