@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SHRINKAGE = 0.1
+#: Statistics of few words say little: a text's distance from the average counts by n / (n + FEW) at n words.
+FEW = 20
 
 _UPPER, _LOWER, _DIGIT, _END, _PAUSE, _SYMBOL, _OTHER = range(7)
 _KIND = np.full(256, -1)
@@ -70,7 +72,8 @@ class QualityModel:
         """The probability of the good class for each row of ``FEATURES``."""
         if not len(self.means):
             return np.full(len(x), 1 / (1 + np.exp(-self.offset)))
-        z = (x - self.centre) / self.scale
+        n = np.expm1(x[:, :1])
+        z = (x - self.centre) / self.scale * n / (n + FEW)
         bad, good = [np.square((z - m) @ f.T).sum(axis=1) for m, f in zip(self.means, self.factors)]
         return 1 / (1 + np.exp(-np.clip((bad - good) / 2 + self.offset, -500, 500)))
 
