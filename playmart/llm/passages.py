@@ -4,7 +4,7 @@ Every window of 50 words has a minimiser: the word group in it with the smallest
 Neighbouring windows mostly share one, so a run of them, a super-k-mer, is described by one
 short row. Minimisers seen in a single document can't belong to a shared window; for the
 others the run's words travel once, as one packed string, to the minimiser's bucket. There
-equal windows meet by sorting, and each is compared word by word.
+equal runs, and the windows of different ones, meet by sorting.
 """
 
 from __future__ import annotations
@@ -121,21 +121,25 @@ def repeated_runs(texts: DataFrame, window: int = WINDOW, group: int = GROUP) ->
     seen = runs.groupBy("minimiser").agg(F.min("key").alias("least"), F.max("key").alias("most"))
     shared = runs.join(seen.where(F.col("least") < F.col("most")).select("minimiser"), "minimiser")
     by_text = shared.groupBy("id_a", "id_b").agg(F.collect_list(F.struct("first", "last", "minimiser")).alias("runs"))
-    travelling = keyed.join(by_text, ["id_a", "id_b"]).select("id_a", "id_b", "key", "text", "runs").mapInArrow(
+    # All texts are dealt here as they are again for the final cut, so one shuffle serves both.
+    travelling = texts.join(by_text, ["id_a", "id_b"]).select("id_a", "id_b", "key", "text", "runs").mapInArrow(
         lambda b: _pack(b, window), f"{ids}, packed binary"
     )
     # Equal runs need no look inside: all but those of the smallest key repeat as a whole.
-    alike = Window.partitionBy("minimiser", "packed")
-    bucket = travelling.repartition("minimiser").withColumn("least", F.min("key").over(alike))
-    bucket = materialize(bucket.withColumn("packed", F.when(F.col("key") == F.col("least"), F.col("packed"))), "passage-buckets")
+    alike = F.min("key").over(Window.partitionBy("minimiser", "packed"))
+    everything = Window.partitionBy("minimiser")
+    mixed = F.min("packed").over(everything) != F.max("packed").over(everything)
+    bucket = travelling.repartition("minimiser").withColumn("least", alike).withColumn("mixed", mixed)
     whole = bucket.where(F.col("key") > F.col("least")).select("id_a", "id_b", "first", "last")
-    # The remaining runs are opened; a window is the text of its words.
+    # Where different runs share a minimiser, one of each is opened; a window is known by the digest of its words.
     words = F.split(F.col("packed").cast("string"), " ")
     windows = let(words, lambda w: F.transform(
-        F.sequence(F.lit(0), F.size(w) - window), lambda i: F.array_join(F.slice(w, i + 1, window), " ")
+        F.sequence(F.lit(0), F.size(w) - window), lambda i: F.unhex(F.sha2(F.array_join(F.slice(w, i + 1, window), " "), 256))
     ))
-    opened = bucket.where(F.col("packed").isNotNull()).select("minimiser", "id_a", "id_b", "key", "first", F.posexplode(windows).alias("at", "window"))
-    same = Window.partitionBy("minimiser", F.sha2("window", 256))
+    opened = bucket.where(F.col("mixed") & (F.col("key") == F.col("least"))).select(
+        "minimiser", "id_a", "id_b", "key", "first", F.posexplode(windows).alias("at", "window")
+    )
+    same = Window.partitionBy("minimiser", "window")
     later = opened.withColumn("least", F.min("key").over(same)).where(F.col("key") > F.col("least"))
     single = later.select("id_a", "id_b", (F.col("first") + F.col("at")).alias("first"))
     return whole.unionByName(single.withColumn("last", F.col("first")))
