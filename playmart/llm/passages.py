@@ -134,7 +134,7 @@ def repeated_runs(texts: DataFrame, window: int = WINDOW, group: int = GROUP) ->
     # Where different runs share a minimiser, one of each is opened; a window is known by the digest of its words.
     words = F.split(F.col("packed").cast("string"), " ")
     windows = let(words, lambda w: F.transform(
-        F.sequence(F.lit(0), F.size(w) - window), lambda i: F.unhex(F.sha2(F.array_join(F.slice(w, i + 1, window), " "), 256))
+        F.sequence(F.lit(0), F.col("last") - F.col("first")), lambda i: F.unhex(F.sha2(F.array_join(F.slice(w, i + 1, window), " "), 256))
     ))
     opened = bucket.where(F.col("mixed") & (F.col("key") == F.col("least"))).select(
         "minimiser", "id_a", "id_b", "key", "first", F.posexplode(windows).alias("at", "window")
