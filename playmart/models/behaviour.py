@@ -24,8 +24,8 @@ def _slug(page: str) -> str:
     return "n_" + page.lower().replace(" ", "_")
 
 
-def user_features(rows: DataFrame, end_ms: int | None = None) -> DataFrame:
-    """One row per user_id with numeric features; ``end_ms`` anchors recency."""
+def user_features(rows: DataFrame) -> DataFrame:
+    """One row per user_id with numeric features, all from the given rows."""
     aggs = [F.count_if(F.col("page") == p).cast("double").alias(_slug(p)) for p in FEATURE_PAGES]
     aggs += [
         F.count(F.lit(1)).cast("double").alias("n_events"),
@@ -51,8 +51,6 @@ def user_features(rows: DataFrame, end_ms: int | None = None) -> DataFrame:
         "ad_rate": F.col("n_roll_advert") / plays,
         "avg_length": F.coalesce(F.col("avg_length"), F.lit(0.0)),
     }
-    if end_ms is not None:
-        derived["idle_days"] = ((F.lit(end_ms) - F.col("last_ts")) / MS_PER_DAY).cast("double")
     return f.withColumns(derived).drop("first_ts", "last_ts", "reg")
 
 

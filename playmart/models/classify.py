@@ -38,14 +38,13 @@ def churn_model(log: DataFrame) -> DataFrame:
         F.max((F.col("page") == "Cancellation Confirmation").cast("int")).alias("churned"),
         F.min(F.when(F.col("page").isin(*CANCEL_PAGES), F.col("ts"))).alias("cut"),
     )
-    end_ms = rows.agg(F.max("ts")).first()[0]
     before = (
         rows.withColumn("user_id", F.col("userId").cast("int"))
         .join(users.select("user_id", "cut"), "user_id")
         .where((F.col("cut").isNull() | (F.col("ts") < F.col("cut"))) & ~F.col("page").isin(*CANCEL_PAGES))
         .where(F.col("auth") != "Cancelled")
     )
-    feats = user_features(before, end_ms)
+    feats = user_features(before)
     data = users.select("user_id", "churned").join(feats, "user_id", "left").withColumn(
         "held_out", F.col("user_id") % 5 == 0
     )
@@ -59,13 +58,12 @@ def upgrade_model(log: DataFrame) -> DataFrame:
         F.max((F.col("page") == "Submit Upgrade").cast("int")).alias("upgraded"),
         F.min(F.when(F.col("page") == "Submit Upgrade", F.col("ts"))).alias("cut"),
     ).where(F.col("was_free") == 1)
-    end_ms = rows.agg(F.max("ts")).first()[0]
     before = (
         rows.withColumn("user_id", F.col("userId").cast("int"))
         .join(users.select("user_id", "cut"), "user_id")
         .where((F.col("cut").isNull() | (F.col("ts") < F.col("cut"))) & (F.col("page") != "Submit Upgrade"))
     )
-    feats = user_features(before, end_ms)
+    feats = user_features(before)
     data = users.select("user_id", "upgraded").join(feats, "user_id", "left").withColumn(
         "held_out", F.col("user_id") % 5 == 0
     )

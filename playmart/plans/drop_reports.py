@@ -33,19 +33,26 @@ def preview_log_dataset(log_lines: DataFrame, n: int = 20) -> DataFrame:
     return first.select(
         "file_path",
         "line_no",
-        *[F.try_variant_get("_obj", f"$['{k}']", "string").alias(k) for k in ("page", "userId", "song", "ts")],
+        *[_as_written(f"$['{k}']").alias(k) for k in ("page", "userId", "song", "ts")],
     )
 
 
-def _json_type(v: F.Column) -> F.Column:
+def _as_written(path: str) -> F.Column:
+    value = F.try_variant_get("_obj", path, "variant")
+    return J.number_as_written(F.col("line"), path, F.try_variant_get("_obj", path, "string"), F.schema_of_variant(value))
+
+
+def _json_type(v: F.Column, key: F.Column, line: F.Column) -> F.Column:
     """JSON type of a Variant value. Plain integers parse to integer kinds; numbers with a
-    fraction or an exponent parse to DECIMAL (even ``1.5E3``, scale 0) or DOUBLE."""
+    fraction or an exponent parse to DECIMAL (even ``1.5E3``, scale 0) or DOUBLE. Integers
+    beyond 64 bits do so too, and are told apart by their source text."""
     kind = F.schema_of_variant(v)
+    digits_only = F.regexp_like(line, F.concat(F.lit(r'"\Q'), key, F.lit(r'\E"\s*:\s*-?[0-9]{19,}\s*[,}]')))
     return (
         F.when(kind == "VOID", F.lit(None))
         .when(kind == "STRING", "string")
         .when(kind.isin("TINYINT", "SMALLINT", "INT", "BIGINT"), "integer")
-        .when(kind.startswith("DECIMAL") | kind.isin("DOUBLE", "FLOAT"), "number")
+        .when(kind.startswith("DECIMAL") | kind.isin("DOUBLE", "FLOAT"), F.when(digits_only, "integer").otherwise("number"))
         .when(kind == "BOOLEAN", "boolean")
         .when(kind.startswith("OBJECT"), "object")
         .when(kind.startswith("ARRAY"), "array")
@@ -53,10 +60,10 @@ def _json_type(v: F.Column) -> F.Column:
 
 
 def infer_json_schema(log_lines: DataFrame, log_paths: DataFrame) -> DataFrame:
-    objs = log_lines.where(~J.is_blank(F.col("line"))).select(J.one_object(F.col("line")).alias("o"))
+    objs = log_lines.where(~J.is_blank(F.col("line"))).select("line", J.one_object(F.col("line")).alias("o"))
     objs = objs.where(F.col("o").isNotNull())
-    kv = objs.select(F.explode(F.try_variant_get("o", "$", "map<string,variant>")).alias("key", "v"))
-    kv = kv.withColumn("t", _json_type(F.col("v")))
+    kv = objs.select("line", F.explode(F.try_variant_get("o", "$", "map<string,variant>")).alias("key", "v"))
+    kv = kv.withColumn("t", _json_type(F.col("v"), F.col("key"), F.col("line")))
     out = kv.groupBy("key").agg(
         F.count(F.lit(1)).alias("present"),
         F.count_if(F.col("t").isNull()).alias("nulls"),

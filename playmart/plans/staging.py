@@ -222,7 +222,7 @@ def run_etl(
         "log": lambda: stage_log(lines, paths, None),
         "songs": lambda: stage_songs(bodies, None),
     })
-    log, songs = without_star_breaking(staged["log"], staged["songs"])
+    log, songs = without_star_breaking(staged["log"], staged["songs"], lines, bodies)
     _check_budget([log.rejected, songs.rejected], max_errors, "etl")
     frames = build_checked_star(events_of(log), songs_of(songs))
     write_staging(wh, log, songs)
@@ -231,10 +231,18 @@ def run_etl(
 
 
 def without_star_breaking(
-    log: Staged, songs: Staged, extra_catalog: DataFrame | None = None
+    log: Staged, songs: Staged, lines: DataFrame, bodies: DataFrame, extra_catalog: DataFrame | None = None
 ) -> tuple[Staged, Staged]:
-    """Move records that would break a star NOT NULL column from accepted to rejected."""
+    """Move records that would break a star NOT NULL column from accepted to rejected.
+
+    Like all rejected records they keep their raw text, taken from ``lines`` and ``bodies``.
+    """
     bad_lines, bad_songs = star_breaking(log, songs, extra_catalog)
+    columns = bad_lines.columns
+    raw_lines = lines.select("file_path", "line_no", "line").dropDuplicates(["file_path", "line_no"])
+    raw_bodies = bodies.select("file_path", F.col("body").alias("line")).dropDuplicates(["file_path"])
+    bad_lines = bad_lines.drop("line").join(raw_lines, ["file_path", "line_no"], "left").select(*columns)
+    bad_songs = bad_songs.drop("line").join(raw_bodies, "file_path", "left").select(*columns)
     cut = run_concurrently({
         "lines": lambda: materialize(bad_lines, "bad-lines"),
         "songs": lambda: materialize(bad_songs, "bad-songs"),
@@ -289,7 +297,7 @@ def append_new_drops(
     """Star from the history, then the newest drops appended; rows before and added."""
     before = populate_star(wh, history, catalog).withColumnRenamed("rows", "rows_before")
     before = materialize(before, "append-before")
-    log, songs = without_star_breaking(stage_log(lines, paths, None), stage_songs(bodies, None), catalog)
+    log, songs = without_star_breaking(stage_log(lines, paths, None), stage_songs(bodies, None), lines, bodies, catalog)
     write_staging(wh, log, songs)
     new_songs = songs_of(songs)
     append_star(wh, events_of(log), new_songs, catalog.unionByName(new_songs))

@@ -1,9 +1,9 @@
 """Typed staging rows from raw JSON text: log lines by JSON path, song files by key name.
 
 Each non-blank line (or song body) is parsed once into a Variant, JVM-side. A record must
-be exactly one JSON object: the text is wrapped as ``[text]`` and must parse to a
-one-element array holding an object, which rejects truncated text, trailing garbage and
-two objects on one line. Each column then takes the value at its JSON path and is
+be exactly one JSON object: the text is wrapped as ``[text, h]``, with its own hash as h,
+and must parse to an array of an object and that hash. This rejects truncated text, two
+objects on one line and anything behind the object, closing brackets included. Each column then takes the value at its JSON path and is
 converted by its declared type:
 
 * text: JSON strings keep their text, numbers and booleans their JSON text; objects and
@@ -20,6 +20,7 @@ Missing keys and JSON null give NULL. The first failing reason of a record wins
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -34,8 +35,8 @@ TOO_LONG = "too_long"
 
 OK, BAD, LONG = 0, 1, 2
 _INT_KINDS = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
-_INT_TEXT = r"^[+-]?[0-9]+$"
-_NUMBER_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_INT_TEXT = r"\A[+-]?[0-9]+\z"
+_NUMBER_TEXT = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 _BLANK = r"^\s*$"
 
 
@@ -77,10 +78,29 @@ def one_object(text: Column) -> Column:
     For single use; ``parse_records`` stages the same steps as separate columns so the
     text is parsed only once per record.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    first = F.try_variant_get(wrapped, "$[0]", "variant")
-    second = F.try_variant_get(wrapped, "$[1]", "variant")
-    return F.when(first.isNotNull() & second.isNull() & text.rlike(r"^\s*\{"), first)
+    wrapped = _wrapped(text)
+    return F.when(_whole(wrapped, text), F.try_variant_get(wrapped, "$[0]", "variant"))
+
+
+def _wrapped(text: Column) -> Column:
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")))
+
+
+def _whole(wrapped: Column, text: Column) -> Column:
+    """Whether the parser read the whole text as one object: only then its hash comes second."""
+    return text.rlike(r"\A\s*\{") & F.coalesce(F.try_variant_get(wrapped, "$[1]", "bigint") == F.xxhash64(text), F.lit(False))
+
+
+def number_as_written(record: Column, path: str, text: Column, kind: Column) -> Column:
+    """The source text of a number with a fraction or an exponent; other values keep ``text``.
+
+    Parsing may have rounded such a number. It is looked up by its key, and taken if its
+    value is the parsed one, so an equal key elsewhere in the record does no harm.
+    """
+    key = re.escape(re.findall(r"[^.\[\]'\"$]+", path)[-1])
+    found = F.regexp_extract(record, rf'"{key}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
+    fractional = kind.startswith("DECIMAL") | kind.isin("DOUBLE", "FLOAT")
+    return F.when(fractional & (found.try_cast("double") == text.try_cast("double")), found).otherwise(text)
 
 
 def _convert(c: Col, v: Column, kind: Column, text: Column) -> Column:
@@ -128,19 +148,16 @@ def parse_records(raw: DataFrame, text_col: str, fields: list[FieldPath]) -> Dat
     its own projection, so the text is parsed once and each value extracted once.
     """
     text = F.col(text_col)
-    rows = raw.where(~is_blank(text)).withColumn(
-        "_w", F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    )
+    rows = raw.where(~is_blank(text)).withColumn("_w", _wrapped(text))
     rows = rows.withColumns(
         {
             "_first": F.try_variant_get("_w", "$[0]", "variant"),
-            "_more": F.try_variant_get("_w", "$[1]", "variant").isNotNull(),
-            "_brace": text.rlike(r"^\s*\{"),
+            "_whole": _whole(F.col("_w"), text),
         }
     ).drop("_w")
     rows = rows.withColumn(
-        "_obj", F.when(F.col("_first").isNotNull() & ~F.col("_more") & F.col("_brace"), F.col("_first"))
-    ).drop("_first", "_more", "_brace")
+        "_obj", F.when(F.col("_whole"), F.col("_first"))
+    ).drop("_first", "_whole")
     names = [f.col.name for f in fields]
     rows = rows.withColumns({f"_v_{f.col.name}": F.try_variant_get("_obj", f.path, "variant") for f in fields})
     rows = rows.withColumns(
@@ -149,6 +166,12 @@ def parse_records(raw: DataFrame, text_col: str, fields: list[FieldPath]) -> Dat
             **{f"_t_{n}": F.try_variant_get(f"_v_{n}", "$", "string") for n in names},
         }
     )
+    rows = rows.withColumns(
+        {
+            f"_t_{f.col.name}": number_as_written(text, f.path, F.col(f"_t_{f.col.name}"), F.col(f"_k_{f.col.name}"))
+            for f in fields
+        }
+    )
     rows = rows.withColumns(
         {
             f"_f_{f.col.name}": _convert(
@@ -194,13 +217,6 @@ def parse_song_bodies(bodies: DataFrame) -> DataFrame:
     return parse_records(bodies, "body", by_name(STAGING_SONGS))
 
 
-def staged_song_rows(parsed: DataFrame) -> DataFrame:
-    """Accepted song bodies as ``staging_songs`` rows; ``src_file`` is the body's file."""
-    fields = by_name(STAGING_SONGS)
-    ok = parsed.where(F.col("reason").isNull())
-    return ok.select(F.col("file_path").alias("src_file"), *typed_columns(fields))
-
-
 # -- raw files ------------------------------------------------------------------------------
 
 

@@ -166,3 +166,36 @@ def test_line_numbers_across_splits(spark, tmp_path):
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert rows == {i + 1: t for i, t in enumerate(texts)}
+
+
+MADE_UP_PATHS = [("page", "$['page']"), ("userId", "$['userId']"), ("length", "$['length']")]
+
+
+def test_only_whole_objects_are_records(spark):
+    """Deliberately corrupted lines, made up for this test."""
+    lines = ['{"page":"Home"}', ' {"page":"Home"} ', '{"page":"Home"}]', '{"page":"Home"}] garbage', '{"page":"Home"}],[1', '{"page":"Home"},1', '{"page":"Home"}{}', '[{"page":"Home"}]']
+    raw = spark.createDataFrame([("f", i, x) for i, x in enumerate(lines)], "file_path string, line_no long, line string")
+    good = J.parse_log_lines(raw, MADE_UP_PATHS).where("reason is null").select("line_no").collect()
+    assert sorted(r[0] for r in good) == [0, 1]
+    songs = spark.createDataFrame([(str(i), x) for i, x in enumerate(lines)], "file_path string, body string")
+    assert J.parse_song_bodies(songs).where("reason is null").count() == 2
+
+
+def test_numbers_keep_their_written_value(spark):
+    """Numbers at the edge of rounding, made up for this test."""
+    lines = ['{"length": 1.00000499999999999999E0}', '{"length": 1.00000499999999999999}', '{"length": "1.000005"}', '{"userId": "39\\n"}']
+    raw = spark.createDataFrame([("f", i, x) for i, x in enumerate(lines)], "file_path string, line_no long, line string")
+    rows = {r["line_no"]: r for r in J.parse_log_lines(raw, MADE_UP_PATHS).select("line_no", "reason", "_f_length.value").collect()}
+    assert [str(rows[i]["value"]) for i in range(3)] == ["1.00000", "1.00000", "1.00001"]
+    assert rows[3]["reason"] == J.BAD_VALUE
+
+
+def test_previews_and_types_follow_the_source_text(spark):
+    """Number spellings made up for this test."""
+    from playmart.plans import drop_reports
+
+    raw = spark.createDataFrame([("f", 1, '{"ts": 1.50, "userId": 1E2, "song": 12345678901234567890}')], "file_path string, line_no long, line string")
+    assert tuple(drop_reports.preview_log_dataset(raw).collect()[0])[2:] == (None, "1E2", "12345678901234567890", "1.50")
+    paths = spark.createDataFrame([("ts", "$['ts']")], "column_name string, json_path string")
+    types = {r["key"]: r["types"] for r in drop_reports.infer_json_schema(raw, paths).collect()}
+    assert types == {"ts": ["number"], "userId": ["number"], "song": ["integer"]}

@@ -143,24 +143,13 @@ def test_ingest_survives_restart(spark, small_dir):
     assert batch.accepted.select(*cols).exceptAll(streamed.select(*cols)).count() == 0
 
 
-def _split_log(spark, small_dir, root):
-    """The log rewritten as one Parquet folder per day file, in two arrival waves."""
-    log = read_table(spark, small_dir, "listen_log")
-    files = sorted(r[0] for r in log.select("src_file").distinct().collect())
-    half = set(files[: len(files) // 2])
-    first = os.path.join(root, "first")
-    log.where(F.col("src_file").isin(*half)).repartition("src_file").write.parquet(first)
-    rest = log.where(~F.col("src_file").isin(*half))
-    return log, first, rest
-
-
-def test_stateful_streams_survive_restart_with_new_files(spark, small_dir):
+def test_stateful_streams_take_late_files_and_survive_restarts(spark, small_dir):
+    """Day files arrive newest first, in four waves with a restart before each."""
     from playmart.streaming import sinks
 
-    root = tempfile.mkdtemp(prefix="playmart-waves-")
-    log, first, rest = _split_log(spark, small_dir, root)
-    incoming = os.path.join(root, "incoming")
-    schema = log.schema
+    incoming = os.path.join(tempfile.mkdtemp(prefix="playmart-waves-"), "incoming")
+    log = read_table(spark, small_dir, "listen_log")
+    files = sorted((r[0] for r in log.select("src_file").distinct().collect()), reverse=True)
     runs = {
         "sessions": log_stream.session_windows,
         "windows": log_stream.plays_per_window,
@@ -169,20 +158,11 @@ def test_stateful_streams_survive_restart_with_new_files(spark, small_dir):
         "hours": log_stream.active_users_hourly,
     }
     dirs = {k: _dirs() for k in runs}
-
-    def run_all():
-        out = {}
+    resumed = {}
+    for wave in range(4):
+        log.where(F.col("src_file").isin(*files[wave * len(files) // 4 : (wave + 1) * len(files) // 4])).write.mode("append").parquet(incoming)
         for k, fn in runs.items():
-            stream = spark.readStream.schema(schema).parquet(incoming)
-            out[k] = sorted(tuple(r) for r in fn(stream, *dirs[k]).collect())
-        return out
-
-    # First wave: the earlier half of the day files; then the job stops.
-    spark.read.parquet(first).write.mode("append").parquet(incoming)
-    run_all()
-    # Second wave arrives; the same checkpoints resume where they stopped.
-    rest.repartition("src_file").write.mode("append").parquet(incoming)
-    resumed = run_all()
+            resumed[k] = sorted(tuple(r) for r in fn(spark.readStream.schema(log.schema).parquet(incoming), *dirs[k]).collect())
 
     fresh = {}
     for k, fn in runs.items():
