@@ -202,6 +202,16 @@ def plays_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.plays_by_state(_log(spark, base_dir))
 
 
+def artist_plays_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fact plays and listeners per artist and state code, for regional charts."""
+    return reports.artist_plays_by_state(fact_rows(spark, base_dir), read_table(spark, base_dir, "song_catalog"))
+
+
+def session_length_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Histograms of session length, in plays and in minutes, per plan level."""
+    return reports.session_length_distribution(_log(spark, base_dir))
+
+
 def user_agent_platforms(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.user_agent_platforms(_log(spark, base_dir))
 

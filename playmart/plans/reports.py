@@ -283,6 +283,38 @@ def plays_by_state(log: DataFrame) -> DataFrame:
     )
 
 
+def artist_plays_by_state(fact: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Fact plays and listeners per artist and state; a play counts once for each of its states."""
+    rows = fact.where(F.col("artist_id").isNotNull()).select(
+        "artist_id", "user_id", F.explode(state_codes("location")).alias("state")
+    )
+    counts = rows.groupBy("artist_id", "state").agg(
+        F.count(F.lit(1)).alias("plays"), F.countDistinct("user_id").alias("listeners")
+    )
+    names = catalog.groupBy("artist_id").agg(F.min("artist_name").alias("name"))
+    return counts.join(names, "artist_id", "left").select("artist_id", "state", "name", "plays", "listeners")
+
+
+def session_length_distribution(log: DataFrame, width: int = 10) -> DataFrame:
+    """Sessions per plan level and bin of ``width`` plays or minutes, with their share of the level.
+
+    A session's level is that of its earliest row that has one.
+    """
+    sessions = distinct_records(log.where(signed_in())).groupBy("sessionId", "userId").agg(
+        F.count_if(is_play()).cast("double").alias("plays"),
+        ((F.max("ts") - F.min("ts")) / 60_000).alias("minutes"),
+        F.min(F.when(F.col("level").isNotNull(), F.struct("ts", "level")))["level"].alias("level"),
+    )
+    values = sessions.select(
+        "level", F.explode(F.create_map(F.lit("plays"), F.col("plays"), F.lit("minutes"), F.col("minutes"))).alias("measure", "value")
+    )
+    bins = values.groupBy("measure", "level", (F.floor(F.col("value") / width) * width).cast("long").alias("bin_start")).agg(
+        F.count(F.lit(1)).alias("sessions")
+    )
+    everything = F.sum("sessions").over(Window.partitionBy("measure", "level"))
+    return bins.select("*", (F.col("sessions") / everything).alias("share"))
+
+
 def user_agent_platforms(log: DataFrame) -> DataFrame:
     rows = log.where(is_play()).select(platform("userAgent").alias("platform"), "userId")
     return rows.groupBy("platform").agg(

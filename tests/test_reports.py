@@ -117,3 +117,32 @@ def test_run_aggregates_do_not_depend_on_bucket_width(spark, small_dir):
     b = run_aggregates(rows, "user_id", "ts", starts, aggs, order=["ts", "level"], bucket_ms=10**13)
     norm = lambda df: sorted((r["user_id"], r["run_no"], r["n"], r["lo"], r["hi"], sorted(r["lv"])) for r in df.collect())
     assert norm(a) == norm(b)
+
+
+def test_artist_states_and_session_lengths_match_a_plain_count(spark, small_dir):
+    from collections import Counter, defaultdict
+
+    from playmart.plans import jobs
+    from playmart.sources.tables import read_table
+
+    plays, users = Counter(), defaultdict(set)
+    for r in jobs.fact_rows(spark, small_dir).where("artist_id is not null").collect():
+        text = r["location"]
+        for state in set(text.rsplit(", ", 1)[1].split("-")) if text and ", " in text else {"unknown"}:
+            plays[r["artist_id"], state] += 1
+            users[r["artist_id"], state].add(r["user_id"])
+    got = jobs.artist_plays_by_state(spark, small_dir).collect()
+    assert {(r["artist_id"], r["state"]): (r["plays"], r["listeners"]) for r in got} == {k: (n, len(users[k] - {None})) for k, n in plays.items()}
+
+    sessions = defaultdict(list)
+    for r in read_table(spark, small_dir, "listen_log").drop("src_file").distinct().where("userId != ''").collect():
+        sessions[r["sessionId"], r["userId"]].append(r)
+    expected = Counter()
+    for rows in sessions.values():
+        level = min(((r["ts"], r["level"]) for r in rows if r["level"] is not None), default=(0, None))[1]
+        times = [r["ts"] for r in rows]
+        expected["plays", level, sum(r["page"] == "NextSong" for r in rows) // 10 * 10] += 1
+        expected["minutes", level, int((max(times) - min(times)) / 60_000 // 10 * 10)] += 1
+    got = jobs.session_length_distribution(spark, small_dir).collect()
+    assert {(r["measure"], r["level"], r["bin_start"]): r["sessions"] for r in got} == expected
+    assert abs(sum(r["share"] for r in got) - len({(r["measure"], r["level"]) for r in got})) < 1e-9
