@@ -74,9 +74,15 @@ def heavy_hitter_songs(log: DataFrame, share: float = 0.01) -> DataFrame:
 
 
 def sample_plays_by_level(log: DataFrame, fractions: dict[str, float] | None = None, seed: int = 42) -> DataFrame:
-    """Independent Bernoulli sample of plays per level (stratified)."""
+    """Bernoulli sample of plays per level (stratified).
+
+    A play is drawn by a seeded hash of its identity, so the same seed gives the same sample
+    on any cluster; copies of a play are drawn together.
+    """
     fractions = fractions or {"free": 0.01, "paid": 0.05}
     rows = log.where(is_play() & F.col("level").isin(*fractions)).select(
         "userId", "sessionId", "itemInSession", "ts", "level"
     )
-    return rows.sampleBy("level", fractions, seed)
+    draw = F.pmod(F.xxhash64(F.lit(seed), "userId", "sessionId", "itemInSession", "ts"), F.lit(1 << 40)) / float(1 << 40)
+    rate = F.coalesce(*[F.when(F.col("level") == level, F.lit(share)) for level, share in fractions.items()])
+    return rows.where(draw < rate)
