@@ -98,7 +98,8 @@ def next_value_after(
     An as-of lookup without pairing rows: probes and values are interleaved in one
     ordered stream per (key, bucket); probes that find nothing in their bucket take the
     first value of the key's next bucket that has one, via a per-key window over buckets.
-    Among values sharing the earliest later ``ts``, the smallest is taken.
+    Among values sharing the earliest later ``ts``, the smallest is taken. Both windows run
+    backwards in time, so they add up as they go; keys without probes are left out first.
     """
     b = "_pm_bucket"
     probe_cols = probes.columns
@@ -107,12 +108,13 @@ def next_value_after(
         values.where(F.col(value).isNotNull())
         .select(key, ts, F.col(value).alias("_pm_val"))
         .withColumn("_pm_probe", F.lit(False))
+        .join(probes.select(key).distinct(), key, "left_semi")
     )
     for c in probe_cols:
         if c not in (key, ts):
             v = v.withColumn(c, F.lit(None).cast(probes.schema[c].dataType))
     u = p.unionByName(v).withColumn(b, _bucket(ts, bucket_ms))
-    w_ts = Window.partitionBy(key, b).orderBy(F.col(ts)).rangeBetween(1, Window.unboundedFollowing)
+    w_ts = Window.partitionBy(key, b).orderBy(F.col(ts).desc()).rangeBetween(Window.unboundedPreceding, -1)
     u = u.withColumn(
         "_pm_in_bucket",
         F.min(F.when(~F.col("_pm_probe"), F.struct(F.col(ts), F.col("_pm_val")))).over(w_ts),
@@ -123,8 +125,8 @@ def next_value_after(
         .agg(F.min(F.struct(F.col(ts), F.col("_pm_val"))).alias("_pm_head"))
     )
     buckets = u.select(key, b).distinct().join(heads, [key, b], "left")
-    wb = Window.partitionBy(key).orderBy(b).rowsBetween(1, Window.unboundedFollowing)
-    buckets = buckets.withColumn("_pm_next_bucket", F.first(F.col("_pm_head"), ignorenulls=True).over(wb))
+    wb = Window.partitionBy(key).orderBy(F.col(b).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    buckets = buckets.withColumn("_pm_next_bucket", F.last(F.col("_pm_head"), ignorenulls=True).over(wb))
     found = (
         u.where(F.col("_pm_probe"))
         .join(buckets.select(key, b, "_pm_next_bucket"), [key, b])

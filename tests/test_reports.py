@@ -146,3 +146,14 @@ def test_artist_states_and_session_lengths_match_a_plain_count(spark, small_dir)
     got = jobs.session_length_distribution(spark, small_dir).collect()
     assert {(r["measure"], r["level"], r["bin_start"]): r["sessions"] for r in got} == expected
     assert abs(sum(r["share"] for r in got) - len({(r["measure"], r["level"]) for r in got})) < 1e-9
+
+
+def test_next_value_of_one_busy_user(spark):
+    """Twenty thousand rows of one user in one hour, a third of them sharing their time."""
+    from pyspark.sql import functions as F
+
+    from playmart.operators.sequences import next_value_after
+
+    rows = spark.range(20_000).select(F.lit("u").alias("user"), (F.col("id") - F.col("id") % 3).alias("ts"), F.col("id").alias("v"))
+    got = next_value_after(rows.select("user", "ts"), rows, "user", "ts", "v", "later").distinct().collect()
+    assert {r["ts"]: r["later"] for r in got} == {t: t + 3 if t + 3 < 20_000 else None for t in range(0, 20_000, 3)}
