@@ -143,6 +143,17 @@ def test_ingest_survives_restart(spark, small_dir):
     assert batch.accepted.select(*cols).exceptAll(streamed.select(*cols)).count() == 0
 
 
+def test_event_ids_go_on_across_batches(spark, small_dir):
+    paths = [(r["column_name"], r["json_path"]) for r in read_table(spark, small_dir, "log_paths").orderBy("position").collect()]
+    incoming = os.path.join(tempfile.mkdtemp(prefix="playmart-drops-"), "incoming")
+    drops, (out, ck) = read_table(spark, small_dir, "log_drops"), _dirs()
+    for part in range(3):
+        drops.where(F.col("line_no") % 3 == part).write.mode("append").parquet(incoming)
+        log_stream.stream_ingest(spark, spark.readStream.schema(drops.schema).parquet(incoming), paths, out, ck)
+    ids = sorted(r[0] for r in spark.read.parquet(os.path.join(out, "staging_events")).select("event_id").collect())
+    assert ids and ids == list(range(len(ids)))
+
+
 def test_stateful_streams_take_late_files_and_survive_restarts(spark, small_dir):
     """Day files arrive newest first, in four waves with a restart before each."""
     from playmart.streaming import sinks
