@@ -84,6 +84,32 @@ def gap_sessions(df: DataFrame, key: str, ts: str, gap_ms: int, out: str = "sess
     return number_runs(df, key, ts, starts, out=out, bucket_ms=bucket_ms)
 
 
+def gap_pieces(
+    df: DataFrame, keys: list[str], ts: str, gap_ms: int, parts: list[str], aggs: list[F.Column]
+) -> DataFrame:
+    """Sums per key, ``parts`` and time slot of one gap's length, with ``first_ms`` and ``last_ms``.
+
+    Two rows of one slot are never more than ``gap_ms`` apart, so a slot is never split
+    between gap sessions and no window over single rows is needed.
+    """
+    slot = F.floor(F.col(ts) / F.lit(max(gap_ms, 1))).alias("slot")
+    return df.groupBy(*keys, slot, *parts).agg(F.min(ts).alias("first_ms"), F.max(ts).alias("last_ms"), *aggs)
+
+
+def number_gap_sessions(pieces: DataFrame, keys: list[str], gap_ms: int, out: str) -> DataFrame:
+    """Number the gap session (1, 2, ...) of each row of ``gap_pieces`` per key.
+
+    The window is over slots, whose number per key is bounded by the time covered.
+    """
+    in_time = Window.partitionBy(*keys).orderBy("slot", "first_ms", "last_ms")
+    before = in_time.rowsBetween(Window.unboundedPreceding, -1)
+    quiet = F.col("first_ms") - F.max("last_ms").over(before)
+    starts = F.coalesce(quiet > gap_ms, F.lit(True)).cast("int")
+    return pieces.withColumn("_starts", starts).withColumn(
+        out, F.sum("_starts").over(in_time.rowsBetween(Window.unboundedPreceding, 0)).cast("int")
+    ).drop("_starts")
+
+
 def next_value_after(
     probes: DataFrame,
     values: DataFrame,

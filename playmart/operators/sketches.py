@@ -1,7 +1,7 @@
-"""Approximate and sampled aggregates with bounded memory per task.
+"""Approximate and sampled aggregates with bounded memory per group.
 
-HyperLogLog++ distinct counts and Greenwald-Khanna quantiles keep a fixed-size buffer per
-group, merged map-side, so a hot key costs no more memory than any other.
+Distinct-count sketches, quantile summaries and frequent-item lists have a fixed largest
+size and merge map-side, so a hot key costs no more memory than any other.
 """
 
 from __future__ import annotations
@@ -12,35 +12,25 @@ from pyspark.sql import functions as F
 from playmart.functions.timefns import millis_to_date
 from playmart.plans.reports import is_play, signed_in, user_int
 
-DISTINCT_RSD = 0.02  # HLL relative standard deviation: 10% is five standard deviations
-EXACT_BELOW = 256  # groups estimated smaller than this are recounted exactly
+SKETCH_BITS = 14  # 2^14 registers: standard error 0.8%; small groups are counted almost exactly
+TRACKED_ITEMS = 16_384  # candidates that the frequent-item summary keeps at most
 
 
-def hybrid_distinct(rows: DataFrame, group: list[str], value, out: str) -> DataFrame:
-    """Distinct count of ``value`` per group: HyperLogLog++, exact for small groups.
-
-    A dense HLL sketch can merge two values of a small group into one register, which is
-    a large relative error when the group is small. Groups whose estimate is below
-    ``EXACT_BELOW`` are therefore recounted exactly from their own rows only; large
-    groups, including a hot key, keep the fixed-size sketch.
-    """
-    est = rows.groupBy(*group).agg(F.approx_count_distinct(value, DISTINCT_RSD).alias("_est"))
-    small = est.where(F.col("_est") < EXACT_BELOW).select(*group)
-    exact = rows.join(small, group, "left_semi").groupBy(*group).agg(F.countDistinct(value).alias("_exact"))
-    return est.join(exact, group, "left").select(
-        *group, F.coalesce("_exact", "_est").cast("double").alias(out)
-    )
+def sketched_distinct(rows: DataFrame, group: list[str], value: str, out: str) -> DataFrame:
+    """Estimated distinct ``value`` per group from one mergeable HyperLogLog sketch."""
+    sketch = F.hll_sketch_agg(value, SKETCH_BITS)
+    return rows.groupBy(*group).agg(F.hll_sketch_estimate(sketch).cast("double").alias(out))
 
 
 def approx_distinct_listeners_daily(log: DataFrame) -> DataFrame:
     rows = log.where(is_play() & signed_in()).select(millis_to_date("ts").alias("day"), "userId")
-    return hybrid_distinct(rows, ["day"], F.col("userId"), "listeners")
+    return sketched_distinct(rows, ["day"], "userId", "listeners")
 
 
 def approx_distinct_songs_per_user(log: DataFrame) -> DataFrame:
     rows = log.where(is_play() & signed_in() & F.col("artist").isNotNull() & F.col("song").isNotNull())
     rows = rows.select(user_int(), F.xxhash64("artist", "song").alias("song_key"))
-    return hybrid_distinct(rows, ["user_id"], F.col("song_key"), "songs")
+    return sketched_distinct(rows, ["user_id"], "song_key", "songs")
 
 
 QUANTILES = [0.5, 0.9, 0.99]
@@ -61,16 +51,23 @@ def approx_play_length_quantiles(log: DataFrame, accuracy: int = 10_000) -> Data
 
 
 def heavy_hitter_songs(log: DataFrame, share: float = 0.01) -> DataFrame:
-    """Songs with at least ``share`` of all plays.
+    """Songs with at least ``share`` of all plays, with their exact play counts.
 
-    Counting is an ordinary partial-then-final aggregation (exact, with map-side
-    combine); only songs at or above the threshold are returned, so the estimate error
-    is zero.
+    A frequent-item summary of bounded size names the candidates: at most ``2 / share`` songs
+    can have half the share, and its error is far below that. Only these few are then counted.
     """
     rows = log.where(is_play() & F.col("artist").isNotNull() & F.col("song").isNotNull())
-    counts = rows.groupBy("artist", "song").agg(F.count(F.lit(1)).alias("plays_estimate"))
-    total = rows.count()
-    return counts.where(F.col("plays_estimate") >= F.lit(share * total))
+    rows = rows.select("artist", "song", F.xxhash64("artist", "song").alias("song_key"))
+    candidates = int(2 / share)
+    summary = rows.agg(
+        F.count(F.lit(1)).alias("total"),
+        F.expr(f"approx_top_k(song_key, {candidates}, {max(TRACKED_ITEMS, 8 * candidates)})").alias("top"),
+    )
+    frequent = summary.select("total", F.explode("top.item").alias("song_key"))
+    counts = rows.join(F.broadcast(frequent), "song_key").groupBy("artist", "song").agg(
+        F.count(F.lit(1)).alias("plays_estimate"), F.first("total").alias("total")
+    )
+    return counts.where(F.col("plays_estimate") >= F.lit(share) * F.col("total")).drop("total")
 
 
 def sample_plays_by_level(log: DataFrame, fractions: dict[str, float] | None = None, seed: int = 42) -> DataFrame:

@@ -8,13 +8,13 @@ once per table, not twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators import star
 from playmart.operators.checks import enforce, required_report
 from playmart.plans.warehouse import Warehouse
-from playmart.runtime import materialize, run_concurrently
+from playmart.runtime import materialize, release, run_concurrently
 from playmart.tables import STAR_TABLES
 
 STAR_ORDER = [s.name for s in STAR_TABLES]
@@ -51,12 +51,16 @@ def publish_star(
     wh: Warehouse, frames: dict[str, DataFrame], mode: str = "overwrite", layout: str = "plain",
     buckets: int | None = None,
 ) -> None:
+    """Store the star tables; their checked copies in the checkpoint folder are then deleted."""
+
     def write(name: str) -> None:
         spec = SPECS[name]
         lay = "sorted" if layout == "bucketed" and spec.bucket_key is None else layout
         wh.write(frames[name], spec, mode=mode, layout=lay, buckets=buckets)
 
     run_concurrently({name: (lambda n=name: write(n)) for name in STAR_ORDER})
+    for frame in frames.values():
+        release(frame)
 
 
 def populate_star(
@@ -90,7 +94,3 @@ def star_counts(wh: Warehouse, names: list[str] | None = None) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
-
-
-def spark_of(df: DataFrame) -> SparkSession:
-    return df.sparkSession

@@ -13,12 +13,12 @@ from playmart.functions.timefns import millis_to_ntz, millis_to_second
 from playmart.models import classify, recommend, segments
 from playmart.operators import graph, sketches, star
 from playmart.operators.checks import enforce, null_violations
-from playmart.plans import analytics, drop_reports, layouts, reports, staging
+from playmart.plans import analytics, charts, drop_reports, erasure, layouts, reports, staging
 from playmart.plans.etl import STAR_ORDER, populate_star, star_counts
 from playmart.plans.warehouse import Warehouse
-from playmart.runtime import materialize, new_run_dir
+from playmart.runtime import materialize, new_run_dir, release
 from playmart.sources import json_drops as J
-from playmart.sources.tables import read_table, staged_catalog, staged_log
+from playmart.sources.tables import catalog_as_staging, log_as_staging, read_table, staged_catalog, staged_log
 from playmart.streaming import log_stream
 from playmart.streaming.sinks import table_stream
 from playmart.tables import ARTISTS, SONGPLAYS, SONGS, TIME, USERS
@@ -30,8 +30,10 @@ def _warehouse(spark: SparkSession, job: str) -> Warehouse:
 
 def _stored(spark: SparkSession, job: str, df: DataFrame, spec) -> DataFrame:
     wh = _warehouse(spark, job)
-    enforce(null_violations(df, spec), f"{spec.name} write")
-    wh.write(df, spec)
+    rows = materialize(df, job)
+    enforce(null_violations(rows, spec), f"{spec.name} write")
+    wh.write(rows, spec)
+    release(rows)
     return wh.read(spec.name)
 
 
@@ -147,6 +149,11 @@ def sessionize_by_gap(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.sessionize_by_gap(_log(spark, base_dir))
 
 
+def overlapping_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many app sessions each user had open at once, and for how long: shared accounts."""
+    return reports.overlapping_sessions(_log(spark, base_dir))
+
+
 def skipped_plays(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per song, how often the next event comes before the song could have ended."""
     return reports.skipped_plays(_log(spark, base_dir))
@@ -292,6 +299,24 @@ def plays_by_release_decade(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def weekly_song_chart(spark: SparkSession, base_dir: str, size: int = 100) -> DataFrame:
+    """The most played songs of each week with last week's rank, best rank and weeks on the chart."""
+    return charts.weekly_song_chart(fact_rows(spark, base_dir), staged_catalog(spark, base_dir), size)
+
+
+def plays_per_recording(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Plays per recording, with re-releases under other song ids counted together."""
+    return charts.plays_per_recording(fact_rows(spark, base_dir), staged_catalog(spark, base_dir))
+
+
+def dashboard_extract(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One wide row per song play for dashboards, stored as a table."""
+    wh = built_star(spark, base_dir, "dashboard_extract")
+    wide = charts.dashboard_extract(*(wh.read(n) for n in ("songplays", "users", "songs", "artists")))
+    wh.replace(wide, "dashboard_extract")
+    return wh.read("dashboard_extract")
+
+
 def user_song_play_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.user_song_play_counts(fact_rows(spark, base_dir))
 
@@ -392,6 +417,12 @@ def append_new_drops(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def reconcile_drop_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where each raw log line of a delivery went, per file; fails if a line is lost."""
+    lines, paths, bodies = _drops(spark, base_dir)
+    return staging.reconcile_load(staged_catalog(spark, base_dir), lines, paths, bodies)
+
+
 def merge_catalog_drops(spark: SparkSession, base_dir: str) -> DataFrame:
     """The song catalog with accepted song drops upserted by song id, as a new version."""
     _, _, bodies = _drops(spark, base_dir)
@@ -521,6 +552,13 @@ def stream_session_windows(spark: SparkSession, base_dir: str) -> DataFrame:
     return log_stream.session_windows(table_stream(spark, base_dir, "listen_log"), out, ck)
 
 
+def stream_songplays(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The song-play fact kept current from log and catalog files in any order of arrival."""
+    out, ck = _stream_dirs(spark, "stream_songplays")
+    log = log_as_staging(table_stream(spark, base_dir, "listen_log"))
+    return log_stream.songplays(log, catalog_as_staging(table_stream(spark, base_dir, "song_catalog")), out, ck)
+
+
 def stream_ingest_log_drops(spark: SparkSession, base_dir: str) -> DataFrame:
     out, ck = _stream_dirs(spark, "stream_ingest_log_drops")
     paths = J.log_paths_of(read_table(spark, base_dir, "log_paths"))
@@ -564,6 +602,31 @@ def reset_warehouse(spark: SparkSession, base_dir: str) -> DataFrame:
     return star_counts(wh, ["staging_events", "staging_songs"] + STAR_ORDER)
 
 
+def reset_then_load(spark: SparkSession, base_dir: str, buckets: int = 64) -> DataFrame:
+    """A filled warehouse dropped, created empty and loaded anew; what each step left."""
+    wh = _warehouse(spark, "reset_then_load")
+    lines, paths, bodies = _drops(spark, base_dir)
+    log, songs = staging.without_star_breaking(
+        staging.stage_log(lines, paths, None), staging.stage_songs(bodies, None)
+    )
+    staging.write_staging(wh, log, songs)
+    populate_star(wh, wh.read("staging_events"), wh.read("staging_songs"), layout="bucketed", buckets=buckets)
+    return staging.reload_from_scratch(wh, lines, paths, bodies, None)
+
+
+def erase_cancelled_users(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Removes users who cancelled from the stored log, fact and user dimension; counts per table."""
+    wh = _warehouse(spark, "erase_cancelled_users")
+    log = read_table(spark, base_dir, "listen_log")
+    wh.replace(log, "listen_log")
+    wh.write(star.songplays(staged_log(spark, base_dir), staged_catalog(spark, base_dir)), SONGPLAYS)
+    wh.write(star.users(staged_log(spark, base_dir)), USERS)
+    holdings = [
+        erasure.Holding("songplays", "user_id"), erasure.Holding("users", "user_id"), erasure.Holding("listen_log", "userId"),
+    ]
+    return erasure.erase_users(wh, erasure.cancelled_users(log), holdings)
+
+
 def load_log_files(spark: SparkSession, root: str, paths_dir: str) -> DataFrame:
     """Stage raw log files found at any depth under ``root`` by the path file in ``paths_dir``."""
     paths = J.log_paths_of(read_table(spark, paths_dir, "log_paths"))

@@ -22,7 +22,9 @@ from playmart.functions.timefns import (
 )
 from playmart.functions.timefns import file_day as file_day_of
 from playmart.operators.sequences import (
+    gap_pieces,
     next_value_after,
+    number_gap_sessions,
     run_aggregates,
     with_last_before,
     with_next,
@@ -90,31 +92,65 @@ def session_summary(log: DataFrame) -> DataFrame:
 
 
 def sessionize_by_gap(log: DataFrame, gap_ms: int = 1_800_000) -> DataFrame:
-    rows = log.where(signed_in())
-    rows = distinct_records(rows).select(user_int(), "ts", "page", "sessionId")
-
-    def starts(prev, cur):
-        return prev["ts"].isNull() | ((cur["ts"] - prev["ts"]) > gap_ms)
+    """Sessions per user by inactivity gaps, numbered in time order.
 
-    runs = run_aggregates(
-        rows, "user_id", "ts", starts,
-        [
-            ("first_ms", F.col("ts"), "min"),
-            ("last_ms", F.col("ts"), "max"),
-            ("events", F.lit(1), "sum"),
-            ("plays", is_play().cast("bigint"), "sum"),
-            ("apps", F.col("sessionId"), "set"),
-        ],
-        out="session_no",
-    )
-    return runs.select(
+    Records are first added up per slot of one gap's length and app session; a session's app
+    sessions are counted from those sums, never listed.
+    """
+    rows = distinct_records(log.where(signed_in())).select(user_int(), "ts", "page", "sessionId")
+    pieces = gap_pieces(
+        rows, ["user_id"], "ts", gap_ms, ["sessionId"],
+        [F.count(F.lit(1)).alias("events"), F.count_if(is_play()).alias("plays")],
+    )
+    sums = [F.min("first_ms").alias("first_ms"), F.max("last_ms").alias("last_ms"),
+            F.sum("events").alias("events"), F.sum("plays").alias("plays")]
+    numbered = number_gap_sessions(pieces, ["user_id"], gap_ms, "session_no")
+    per_app = numbered.groupBy("user_id", "session_no", "sessionId").agg(*sums)
+    return per_app.groupBy("user_id", "session_no").agg(*sums, F.count("sessionId").alias("app_sessions")).select(
         "user_id", "session_no",
         millis_to_ntz("first_ms").alias("started_at"),
         millis_to_ntz("last_ms").alias("ended_at"),
-        F.col("events").cast("bigint").alias("events"),
-        F.col("plays").cast("bigint").alias("plays"),
-        F.size("apps").cast("bigint").alias("app_sessions"),
+        "events", "plays", "app_sessions",
+    )
+
+
+def overlapping_sessions(log: DataFrame) -> DataFrame:
+    """Per user, the most app sessions open at once and for how long two or more were open.
+
+    Sessions open and close at points in time. The running number of open sessions is taken
+    inside days, on top of what earlier days left open, so a busy user's points are spread.
+    """
+    sessions = log.where(signed_in()).groupBy(user_int(), "sessionId").agg(
+        F.min("ts").alias("opened"), F.max("ts").alias("closed")
+    )
+    users = sessions.groupBy("user_id").agg(F.count("sessionId").alias("sessions"))
+    ends = F.explode(F.array(
+        F.struct(F.col("opened").alias("at"), F.lit(1).alias("change")),
+        F.struct(F.col("closed").alias("at"), F.lit(-1).alias("change")),
+    )).alias("end")
+    points = (
+        sessions.where(F.col("opened") < F.col("closed")).select("user_id", ends)
+        .groupBy("user_id", F.col("end.at").alias("at")).agg(F.sum("end.change").alias("change"))
+        .withColumn("day", F.floor(F.col("at") / F.lit(MS_PER_DAY)))
+    )
+    days = Window.partitionBy("user_id").orderBy("day")
+    borders = (
+        points.groupBy("user_id", "day").agg(F.sum("change").alias("change"), F.min("at").alias("first"))
+        .select(
+            "user_id", "day", F.lead("first").over(days).alias("next_first"),
+            (F.sum("change").over(days) - F.col("change")).alias("before"),
+        )
+    )
+    inside = Window.partitionBy("user_id", "day").orderBy("at")
+    spans = points.join(borders, ["user_id", "day"]).select(
+        "user_id",
+        (F.col("before") + F.sum("change").over(inside)).alias("open"),
+        (F.coalesce(F.lead("at").over(inside), "next_first") - F.col("at")).alias("span"),
+    )
+    overlaps = spans.groupBy("user_id").agg(
+        F.max("open").cast("int").alias("max_open"), F.sum(F.when(F.col("open") > 1, F.col("span"))).alias("overlap_ms")
     )
+    return users.join(overlaps, "user_id", "left").fillna(0, ["max_open", "overlap_ms"])
 
 
 # In-session event order: time, then position; the remaining fields only break exact ties

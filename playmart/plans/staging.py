@@ -15,10 +15,12 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playmart.functions.timefns import millis_to_second
 from playmart.operators import star
 from playmart.operators.checks import enforce, required_report
 from playmart.plans.etl import (
@@ -31,9 +33,9 @@ from playmart.plans.etl import (
     star_counts,
 )
 from playmart.plans.warehouse import Warehouse
-from playmart.runtime import materialize, run_concurrently, spread
+from playmart.runtime import materialize, run_concurrently
 from playmart.sources import json_drops as J
-from playmart.tables import STAGING_EVENTS, STAGING_SONGS
+from playmart.tables import ALL_TABLES, STAGING_EVENTS, STAGING_SONGS
 
 
 class TooManyRejects(RuntimeError):
@@ -42,11 +44,19 @@ class TooManyRejects(RuntimeError):
 
 @dataclass
 class Staged:
-    """One staged table: accepted rows (with file lineage) and rejected records."""
+    """One staged table: accepted rows (with file lineage) and rejected records.
 
-    accepted: DataFrame
+    ``rows`` are the accepted rows with the raw text (``line``) of those that a star table's
+    required column may still reject.
+    """
+
+    rows: DataFrame
     rejected: DataFrame
 
+    @property
+    def accepted(self) -> DataFrame:
+        return self.rows.drop("line")
+
     def counts(self) -> tuple[int, int]:
         return self.accepted.count(), self.rejected.count()
 
@@ -60,6 +70,20 @@ def _check_budget(rejected: list[DataFrame], max_errors: int | None, what: str)
         raise TooManyRejects(f"{what}: {n_bad} rejected records, limit {max_errors}")
 
 
+def _incomplete_play(rows: DataFrame) -> Column:
+    """Plays without a time or a user id, which the star may have to reject."""
+    if "page" not in rows.columns:
+        return F.lit(False)
+    no_ts, no_user = (F.col(c).isNull() if c in rows.columns else F.lit(True) for c in ("ts", "userId"))
+    return F.coalesce(F.col("page") == star.PLAY_PAGE, F.lit(False)) & (no_ts | no_user)
+
+
+def _missing_song_column() -> Column:
+    """First column that the songs table requires and a record with a song id lacks."""
+    lacking = [F.when(F.col(c).isNull(), F.lit(c)) for c in ("title", "artist_id", "duration")]
+    return F.when(F.col("song_id").isNotNull(), F.coalesce(*lacking))
+
+
 def stage_log(
     lines: DataFrame, paths: list[tuple[str, str]], max_errors: int | None = 0, id_base: int = 0
 ) -> Staged:
@@ -69,17 +93,18 @@ def stage_log(
     filter on the rejection reason placed directly on the parse would be pushed into it
     and repeat the JSON work for every condition.
     """
-    parsed = J.parse_log_lines(spread(lines), paths)
+    parsed = J.parse_log_lines(lines, paths)
     fields = J.by_paths(STAGING_EVENTS, paths)
     flat = parsed.select(
         "file_path",
         "line_no",
-        F.when(F.col("reason").isNotNull(), F.col("line")).alias("line"),
+        "line",
         "reason",
         "column_name",
         *J.typed_columns(fields),
     )
-    flat = materialize(flat, "staged-log")
+    text_kept = F.col("reason").isNotNull() | _incomplete_play(flat)
+    flat = materialize(flat.withColumn("line", F.when(text_kept, F.col("line"))), "staged-log")
     rejected = flat.where(F.col("reason").isNotNull()).select(
         "file_path", "line_no", "reason", "column_name", "line"
     )
@@ -93,27 +118,29 @@ def stage_log(
         ],
         "file_path",
         "line_no",
+        "line",
     )
     return Staged(accepted, rejected)
 
 
 def stage_songs(bodies: DataFrame, max_errors: int | None = 0) -> Staged:
-    parsed = J.parse_song_bodies(spread(bodies))
+    parsed = J.parse_song_bodies(bodies)
     fields = J.by_name(STAGING_SONGS)
     flat = parsed.select(
         "file_path",
-        F.when(F.col("reason").isNotNull(), F.col("body")).alias("line"),
+        F.col("body").alias("line"),
         "reason",
         "column_name",
         *J.typed_columns(fields),
     )
-    flat = materialize(flat, "staged-songs")
+    text_kept = F.col("reason").isNotNull() | _missing_song_column().isNotNull()
+    flat = materialize(flat.withColumn("line", F.when(text_kept, F.col("line"))), "staged-songs")
     rejected = flat.where(F.col("reason").isNotNull()).select(
         "file_path", F.lit(1).cast("bigint").alias("line_no"), "reason", "column_name", "line"
     )
     _check_budget([rejected], max_errors, "song load")
     accepted = flat.where(F.col("reason").isNull()).select(
-        F.col("file_path").alias("src_file"), *[c.name for c in STAGING_SONGS.loaded_columns]
+        F.col("file_path").alias("src_file"), *[c.name for c in STAGING_SONGS.loaded_columns], "line"
     )
     return Staged(accepted, rejected)
 
@@ -172,45 +199,42 @@ def _staging_counts(wh: Warehouse, log: Staged, songs: Staged) -> DataFrame:
 REQUIRED_BREAK = "breaks_required"
 
 
-def star_breaking(
-    log: Staged, songs: Staged, extra_catalog: DataFrame | None = None
-) -> tuple[DataFrame, DataFrame]:
-    """Accepted records that would break a star table's NOT NULL column.
+def without_star_breaking(log: Staged, songs: Staged, extra_catalog: DataFrame | None = None) -> tuple[Staged, Staged]:
+    """Move records that would break a star NOT NULL column from accepted to rejected.
 
     Songs with an id but no title, artist id or duration; plays without ``ts``; plays that
-    match an accepted song but have no user id. Returns (log lines, song bodies) in the
-    quarantine layout.
+    match an accepted song but have no user id. Each copy of a repeated record moves by
+    itself and keeps its raw text. Only the incomplete plays are joined with the catalog.
     """
-    bad_song = F.col("song_id").isNotNull() & (
-        F.col("title").isNull() | F.col("artist_id").isNull() | F.col("duration").isNull()
+    missing = _missing_song_column()
+    bad_songs = songs.rows.where(missing.isNotNull()).select(
+        F.col("src_file").alias("file_path"), F.lit(1).cast("bigint").alias("line_no"), missing.alias("column_name"), "line"
     )
-    song_col = (
-        F.when(F.col("title").isNull(), "title")
-        .when(F.col("artist_id").isNull(), "artist_id")
-        .otherwise("duration")
+    songs = Staged(songs.rows.where(missing.isNull()), songs.rejected.unionByName(_breaking(bad_songs)))
+    incomplete = log.rows.where(_incomplete_play(log.rows))
+    anonymous = incomplete.where(F.col("ts").isNotNull())
+    known = match_catalog(songs, extra_catalog)
+    matches = [
+        anonymous["artist"] == known["artist_name"],
+        anonymous["song"] == known["title"],
+        anonymous["length"] == known["duration"],
+    ]
+    bad_lines = incomplete.where(F.col("ts").isNull()).withColumn("column_name", F.lit("ts")).unionByName(
+        anonymous.join(known, matches, "left_semi").withColumn("column_name", F.lit("userId"))
     )
-    bad_songs = songs.accepted.where(bad_song).select(
-        F.col("src_file").alias("file_path"), F.lit(1).cast("bigint").alias("line_no"),
-        F.lit(REQUIRED_BREAK).alias("reason"), song_col.alias("column_name"),
-        F.lit(None).cast("string").alias("line"),
-    )
-    good_songs = songs.accepted.where(~bad_song)
-    if extra_catalog is not None:
-        good_songs = good_songs.select(*STAGING_SONGS.names).unionByName(extra_catalog.select(*STAGING_SONGS.names))
-    plays = star.plays(log.accepted)
-    no_ts = plays.where(F.col("ts").isNull()).select("file_path", "line_no", F.lit("ts").alias("column_name"))
-    anon = plays.where(F.col("userId").isNull() & F.col("ts").isNotNull())
-    anon_matched = (
-        star.match_plays(anon, good_songs)
-        .select(F.col("e.file_path").alias("file_path"), F.col("e.line_no").alias("line_no"))
-        .distinct()
-        .withColumn("column_name", F.lit("userId"))
-    )
-    bad_lines = no_ts.unionByName(anon_matched).select(
-        "file_path", "line_no", F.lit(REQUIRED_BREAK).alias("reason"), "column_name",
-        F.lit(None).cast("string").alias("line"),
-    )
-    return bad_lines, bad_songs
+    kept = log.rows.where(~_incomplete_play(log.rows)).unionByName(anonymous.join(known, matches, "left_anti"))
+    return Staged(kept, log.rejected.unionByName(_breaking(bad_lines))), songs
+
+
+def _breaking(rows: DataFrame) -> DataFrame:
+    """Rows in the quarantine layout."""
+    return rows.select("file_path", "line_no", F.lit(REQUIRED_BREAK).alias("reason"), "column_name", "line")
+
+
+def match_catalog(songs: Staged, extra_catalog: DataFrame | None) -> DataFrame:
+    """The songs that plays can match: the accepted ones and those already known."""
+    catalog = songs_of(songs)
+    return catalog if extra_catalog is None else catalog.unionByName(extra_catalog.select(*STAGING_SONGS.names))
 
 
 def run_etl(
@@ -222,7 +246,7 @@ def run_etl(
         "log": lambda: stage_log(lines, paths, None),
         "songs": lambda: stage_songs(bodies, None),
     })
-    log, songs = without_star_breaking(staged["log"], staged["songs"], lines, bodies)
+    log, songs = without_star_breaking(staged["log"], staged["songs"])
     _check_budget([log.rejected, songs.rejected], max_errors, "etl")
     frames = build_checked_star(events_of(log), songs_of(songs))
     write_staging(wh, log, songs)
@@ -230,33 +254,31 @@ def run_etl(
     return star_counts(wh, ["staging_events", "staging_songs"] + STAR_ORDER)
 
 
-def without_star_breaking(
-    log: Staged, songs: Staged, lines: DataFrame, bodies: DataFrame, extra_catalog: DataFrame | None = None
-) -> tuple[Staged, Staged]:
-    """Move records that would break a star NOT NULL column from accepted to rejected.
+def reload_from_scratch(
+    wh: Warehouse, lines: DataFrame, paths: list[tuple[str, str]], bodies: DataFrame, max_errors: int | None = 0
+) -> DataFrame:
+    """Drop all tables, create them empty, load the drops and create once more.
 
-    Like all rejected records they keep their raw text, taken from ``lines`` and ``bodies``.
+    One row per table tells what was there after each step: nothing after the drop, an empty
+    typed table, the loaded rows, and the same rows after the second creation.
     """
-    bad_lines, bad_songs = star_breaking(log, songs, extra_catalog)
-    columns = bad_lines.columns
-    raw_lines = lines.select("file_path", "line_no", "line").dropDuplicates(["file_path", "line_no"])
-    raw_bodies = bodies.select("file_path", F.col("body").alias("line")).dropDuplicates(["file_path"])
-    bad_lines = bad_lines.drop("line").join(raw_lines, ["file_path", "line_no"], "left").select(*columns)
-    bad_songs = bad_songs.drop("line").join(raw_bodies, "file_path", "left").select(*columns)
-    cut = run_concurrently({
-        "lines": lambda: materialize(bad_lines, "bad-lines"),
-        "songs": lambda: materialize(bad_songs, "bad-songs"),
-    })
-    bad_lines, bad_songs = cut["lines"], cut["songs"]
-    log = Staged(
-        log.accepted.join(bad_lines.select("file_path", "line_no"), ["file_path", "line_no"], "left_anti"),
-        log.rejected.unionByName(bad_lines),
-    )
-    songs = Staged(
-        songs.accepted.join(bad_songs.select(F.col("file_path").alias("src_file")), "src_file", "left_anti"),
-        songs.rejected.unionByName(bad_songs),
+    for spec in ALL_TABLES:
+        wh.drop(spec.name)
+    seen = {spec.name: [wh.exists(spec.name)] for spec in ALL_TABLES}
+    for spec in ALL_TABLES:
+        wh.create(spec)
+        table = wh.read(spec.name)
+        columns = [f"{f.name} {f.dataType.simpleString()}" for f in table.schema if f.name != "src_file"]
+        seen[spec.name] += [columns, table.count()]
+    loaded = {r["table_name"]: r["rows"] for r in run_etl(wh, lines, paths, bodies, max_errors).collect()}
+    for spec in ALL_TABLES:
+        wh.create(spec)
+        seen[spec.name] += [loaded[spec.name], wh.count(spec.name)]
+    return wh.spark.createDataFrame(
+        [(name, *values) for name, values in seen.items()],
+        "table_name string, exists_after_drop boolean, columns array<string>, "
+        "rows_created bigint, rows_loaded bigint, rows_kept bigint",
     )
-    return log, songs
 
 
 def required_columns_report(
@@ -297,7 +319,7 @@ def append_new_drops(
     """Star from the history, then the newest drops appended; rows before and added."""
     before = populate_star(wh, history, catalog).withColumnRenamed("rows", "rows_before")
     before = materialize(before, "append-before")
-    log, songs = without_star_breaking(stage_log(lines, paths, None), stage_songs(bodies, None), lines, bodies, catalog)
+    log, songs = without_star_breaking(stage_log(lines, paths, None), stage_songs(bodies, None), catalog)
     write_staging(wh, log, songs)
     new_songs = songs_of(songs)
     append_star(wh, events_of(log), new_songs, catalog.unionByName(new_songs))
@@ -307,6 +329,59 @@ def append_new_drops(
     )
 
 
+class LostRecords(RuntimeError):
+    """A delivery's records do not all end in exactly one place."""
+
+
+def reconcile_load(
+    catalog: DataFrame, lines: DataFrame, paths: list[tuple[str, str]], bodies: DataFrame
+) -> DataFrame:
+    """Per delivered log file, where each of its lines went; raises where counts do not add up.
+
+    Lines are blank, rejected, of other pages, unmatched plays or matched plays; ``facts``
+    are the distinct fact rows that the file's plays give.
+    """
+    log, songs = without_star_breaking(stage_log(lines, paths, None), stage_songs(bodies, None), catalog)
+    known = match_catalog(songs, catalog)
+    keys = known.select("artist_name", "title", "duration").distinct().withColumn("known", F.lit(True))
+    play = F.coalesce(F.col("page") == star.PLAY_PAGE, F.lit(False))
+    triple = ["file_path", "artist", "song", "length"]
+    plays = log.rows.where(play).groupBy(*triple).agg(F.count(F.lit(1)).alias("n"))
+    found = plays.join(
+        keys,
+        (plays["artist"] == keys["artist_name"]) & (plays["song"] == keys["title"]) & (plays["length"] == keys["duration"]),
+        "left",
+    )
+    facts = (
+        star.match_plays(log.rows, known)
+        .select(
+            "e.file_path", millis_to_second(F.col("e.ts")).alias("start_time"), "e.userId", "e.level", "s.song_id",
+            "s.artist_id", "e.sessionId", "e.location", "e.userAgent",
+        )
+        .distinct()
+    )
+    one = F.lit(1)
+    counted = {
+        "lines": lines.groupBy("file_path").agg(F.count(one).alias("n")),
+        "blank": lines.where(J.is_blank(F.col("line"))).groupBy("file_path").agg(F.count(one).alias("n")),
+        "rejected": log.rejected.groupBy("file_path").agg(F.count(one).alias("n")),
+        "other_pages": log.rows.where(~play).groupBy("file_path").agg(F.count(one).alias("n")),
+        "unmatched": found.where(F.col("known").isNull()).groupBy("file_path").agg(F.sum("n").alias("n")),
+        "matched": found.where(F.col("known")).groupBy("file_path").agg(F.sum("n").alias("n")),
+        "facts": facts.groupBy("file_path").agg(F.count(one).alias("n")),
+    }
+    parts = [df.select("file_path", F.lit(name).alias("part"), "n") for name, df in counted.items()]
+    report = reduce(DataFrame.unionByName, parts).groupBy("file_path").agg(
+        *[F.coalesce(F.sum(F.when(F.col("part") == name, F.col("n"))), F.lit(0)).alias(name) for name in counted]
+    )
+    report = materialize(report, "reconciled")
+    ends = reduce(Column.__add__, [F.col(c) for c in ("blank", "rejected", "other_pages", "unmatched", "matched")])
+    lost = report.where(F.col("lines") != ends).count()
+    if lost:
+        raise LostRecords(f"{lost} files have lines that are not accounted for exactly once")
+    return report
+
+
 def rerun_append(wh: Warehouse, events: DataFrame, catalog: DataFrame) -> DataFrame:
     """Two star builds appended to the same tables without a reset."""
     once = materialize(populate_star(wh, events, catalog, mode="append"), "rerun-once")

@@ -26,6 +26,7 @@ class Warehouse:
         self.root = root.rstrip("/")
         digest = hashlib.sha1(self.root.encode()).hexdigest()[:12]
         self.database = f"playmart_{digest}"
+        self._made: set[str] = set()
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -39,6 +40,11 @@ class Warehouse:
     def table_name(self, name: str) -> str:
         return f"{self.database}.`{name}`"
 
+    def _folder(self, path: str):
+        """The Hadoop file system of ``path`` and ``path`` in its terms."""
+        folder = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        return folder.getFileSystem(self.spark._jsc.hadoopConfiguration()), folder
+
     # -- writes -------------------------------------------------------------------------
     def write(
         self,
@@ -50,6 +56,7 @@ class Warehouse:
         name: str | None = None,
     ) -> None:
         name = name or spec.name
+        self._note_new(name)
         df = df.select(*[F.col(c).cast(spec.col(c).dtype).alias(c) for c in spec.names])
         if layout == "bucketed":
             key = spec.bucket_key
@@ -70,28 +77,60 @@ class Warehouse:
             df = df.repartitionByRange(key).sortWithinPartitions(key)
         df.write.mode(mode).parquet(self.path(name))
 
+    def replace(self, df: DataFrame, name: str) -> None:
+        """Store ``df``, which must not read the table itself, as all rows of a table."""
+        self._note_new(name)
+        df.write.mode("overwrite").parquet(self.path(name))
+
+    # -- creating and dropping ------------------------------------------------------------
+    def _note_new(self, name: str) -> None:
+        if not self._has_folder(name):
+            self._made.add(name)
+
     def create(self, spec: TableSpec, name: str | None = None) -> None:
-        """Create an empty typed table unless it already exists."""
+        """Create an empty typed table; one that exists keeps its rows."""
         name = name or spec.name
         if not self.exists(name):
-            self.spark.createDataFrame([], spec.schema).write.mode("ignore").parquet(self.path(name))
+            self.write(self.spark.createDataFrame([], spec.schema), spec, name=name)
 
     def drop(self, name: str) -> None:
-        """Forget a table: its folder is replaced by an empty one of the same schema."""
-        spec = next(s for s in ALL_TABLES if s.name == name)
-        self.spark.createDataFrame([], spec.schema).write.mode("overwrite").parquet(self.path(name))
+        """Remove a table with its files and its catalog entry; a missing one is no error.
+
+        Only files that this object wrote into a new folder are deleted. A table left by
+        another run is refused before anything changes, so its owner decides.
+        """
+        if self._has_folder(name) and name not in self._made:
+            raise PermissionError(f"{self.path(name)} was written by another run; remove it there")
+        if self._has_database():
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.table_name(name)}")
+        if name in self._made:
+            fs, folder = self._folder(self.path(name))
+            fs.delete(folder, True)
+            self._made.discard(name)
 
     def reset(self, specs: tuple[TableSpec, ...] = ALL_TABLES) -> None:
-        """Drop every table, then recreate it empty."""
+        """Drop every table, then create it empty."""
         for spec in specs:
             self.drop(spec.name)
+            self.create(spec)
 
     # -- reads --------------------------------------------------------------------------
+    def _has_folder(self, name: str) -> bool:
+        fs, folder = self._folder(self.path(name))
+        return bool(fs.exists(folder))
+
+    def _has_database(self) -> bool:
+        return self.spark.catalog.databaseExists(self.database)
+
     def exists(self, name: str) -> bool:
-        jvm = self.spark._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(self.path(name))
-        fs = hpath.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        return bool(fs.exists(hpath))
+        """Whether the table has files or a catalog entry."""
+        listed = self._has_database() and self.spark.catalog.tableExists(self.table_name(name))
+        return listed or self._has_folder(name)
+
+    def complete(self, name: str) -> bool:
+        """Whether the last write of the table ran to its end."""
+        fs, marker = self._folder(f"{self.path(name)}/_SUCCESS")
+        return bool(fs.exists(marker))
 
     def read(self, name: str, bucketed: bool = False) -> DataFrame:
         if bucketed:

@@ -45,9 +45,6 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{warehouse_root(spark)}/playmart/{job}-{uuid.uuid4().hex[:12]}"
 
 
-_OWN_PATHS: dict[int, str] = {}
-
-
 def materialize(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` once to the shared checkpoint folder and read it back.
 
@@ -59,16 +56,17 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     path = f"{checkpoint_root(spark)}/playmart-{label}-{uuid.uuid4().hex[:12]}"
     df.write.parquet(path)
     out = spark.read.parquet(path)
-    _OWN_PATHS[id(out)] = path
+    out._stored_at = path
     return out
 
 
 def release(df: DataFrame) -> None:
     """Delete the folder ``materialize`` wrote for ``df`` in this run, once it is unused.
 
-    Only folders created by ``materialize`` in this process are ever removed.
+    Only folders created by ``materialize`` in this process are ever removed; any other
+    DataFrame is left alone.
     """
-    path = _OWN_PATHS.pop(id(df), None)
+    path = df.__dict__.pop("_stored_at", None)
     if path is None:
         return
     spark = df.sparkSession
@@ -76,18 +74,6 @@ def release(df: DataFrame) -> None:
     jpath.getFileSystem(spark._jsc.hadoopConfiguration()).delete(jpath, True)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread an input that arrives in fewer partitions than the cluster has cores.
-
-    A large input already has many file splits and is returned unchanged; a small one
-    (such as a single file) is dealt round-robin so CPU-heavy parsing uses every core.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def run_concurrently(tasks: dict[str, Callable[[], T]]) -> dict[str, T]:
     """Run independent Spark actions from parallel driver threads.
 

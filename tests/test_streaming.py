@@ -57,41 +57,41 @@ def test_sessions_equal_batch_gap_sessions(spark, small_dir):
 
 
 def test_session_merging_across_batches(spark):
-    """Two batches whose plays bridge an earlier gap merge into one session."""
-    from playmart.streaming.log_stream import session_updates
-
-    class State:
-        def __init__(self):
-            self.value = None
-            self.hasTimedOut = False
-
-        @property
-        def exists(self):
-            return self.value is not None
-
-        @property
-        def get(self):
-            return self.value
-
-        def update(self, v):
-            self.value = v
-
-        def setTimeoutTimestamp(self, t):
-            pass
-
-        def getCurrentWatermarkMs(self):
-            return 0
-
-    import pandas as pd
-
-    fn = session_updates(1000)
-    st = State()
-    first = list(fn(("u",), iter([pd.DataFrame({"ts": [0, 5000]})]), st))
-    assert sorted(first[0]["start_ms"]) == [0, 5000]
-    second = list(fn(("u",), iter([pd.DataFrame({"ts": [1000, 2000, 3000, 4000]})]), st))
-    out = second[0]
-    assert out[~out.deleted][["start_ms", "last_ms", "plays"]].values.tolist() == [[0, 5000, 6]]
-    assert out[out.deleted]["start_ms"].tolist() == [5000]
+    """Two batches whose plays (made up for the test) bridge an earlier gap merge into one session."""
+    incoming = os.path.join(tempfile.mkdtemp(prefix="playmart-bridge-"), "incoming")
+    schema, (out, ck) = "userId string, page string, ts bigint", _dirs()
+    seen = []
+    for times in ([0, 5000], [1000, 2000, 3000, 4000]):
+        spark.createDataFrame([("7", "NextSong", t) for t in times], schema).write.mode("append").parquet(incoming)
+        stream = spark.readStream.schema(schema).parquet(incoming)
+        got = log_stream.session_windows(stream, out, ck, gap_ms=1000).collect()
+        seen.append(sorted((r["session_start"].timestamp() % 60, r["session_end"].timestamp() % 60, r["plays"]) for r in got))
+    assert seen == [[(0, 1, 1), (5, 6, 1)], [(0, 6, 6)]]
+
+
+def test_streamed_fact_takes_songs_after_their_plays(spark, small_dir):
+    """Log and catalog arrive in waves, each with a restart, the catalog once first and once last."""
+    from playmart.sources.tables import catalog_as_staging, log_as_staging
+
+    log, catalog = (read_table(spark, small_dir, t) for t in ("listen_log", "song_catalog"))
+    want = sorted((tuple(r) for r in jobs.fact_rows(spark, small_dir).collect()), key=repr)
+    part = F.pmod(F.xxhash64("src_file"), F.lit(3))
+    for order in (("catalog", "log"), ("log", "catalog")):
+        root, (out, ck) = tempfile.mkdtemp(prefix="playmart-fact-"), _dirs()
+        folders = {"log": os.path.join(root, "log"), "catalog": os.path.join(root, "catalog")}
+        log.limit(0).write.parquet(folders["log"])
+        catalog.limit(0).write.parquet(folders["catalog"])
+        for name in order:
+            for wave in range(3):
+                rows = log if name == "log" else catalog
+                rows.where(part == wave).write.mode("append").parquet(folders[name])
+                streams = (
+                    log_as_staging(spark.readStream.schema(log.schema).parquet(folders["log"])),
+                    catalog_as_staging(spark.readStream.schema(catalog.schema).parquet(folders["catalog"])),
+                )
+                got = log_stream.songplays(*streams, out, ck)
+        assert sorted((tuple(r) for r in got.collect()), key=repr) == want
+        assert log_stream.plays_without_user(spark, out).count() == 0
 
 
 def test_windows_and_hours_equal_batch(spark, small_dir):
