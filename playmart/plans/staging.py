@@ -4,10 +4,9 @@
   a quarantine, enforcing an error budget before anything is written.
 * ``run_etl``: staging plus the star build, rejecting records that would break a star
   table's required column.
-* ``resume_load``: a restartable load driven by a load manifest. Every load writes its
-  rows under its own ``load_id``; staged rows count only when the manifest records their
-  file as done by that load, so rows left by an interrupted load are excluded without
-  deleting anything, and a reload never stages a record twice.
+* ``resume_load``: a restartable load driven by a load manifest. Every load writes its own
+  part of the staging tables; a row counts only when the manifest records its file as done by
+  that load, and parts of stopped loads are emptied, so no record is staged twice.
 """
 
 from __future__ import annotations
@@ -413,6 +412,8 @@ def merge_catalog(catalog: DataFrame, drops: DataFrame) -> DataFrame:
 # -- resumable loads ---------------------------------------------------------------------------
 
 MANIFEST = "load_manifest"
+# Tables that loads fill part by part, with the column that names a row's file.
+FILE_COLUMNS = {"staging_events": "file_path", "staging_songs": "src_file", "quarantine_loads": "file_path"}
 
 
 def record_files(wh: Warehouse, files: DataFrame, load_id: str, state: str, when: dt.datetime | None = None) -> None:
@@ -434,45 +435,45 @@ def manifest_state(wh: Warehouse) -> DataFrame:
 
 
 def visible_staging(wh: Warehouse, name: str) -> DataFrame:
-    """Staged rows whose file is recorded done by the load that wrote them."""
-    done = manifest_state(wh).where(F.col("state") == "done").select("file_path", "load_id")
-    key = "file_path" if name == "staging_events_loads" else "src_file"
-    rows = wh.read(name)
-    return rows.join(done.withColumnRenamed("file_path", key), [key, "load_id"], "left_semi")
+    """The rows of a table loaded in parts whose file is recorded done by the load that wrote them.
+
+    Rows that a stopped load left are never among them.
+    """
+    done = manifest_state(wh).where(F.col("state") == "done")
+    key = FILE_COLUMNS[name]
+    done = done.select(F.col("file_path").alias(key), "load_id")
+    return wh.read(name).join(done, [key, "load_id"], "left_semi")
 
 
-def publish_visible_staging(wh: Warehouse) -> None:
-    """Publish ``staging_events`` and ``staging_songs`` from finished loads only.
+def remove_stopped_loads(wh: Warehouse) -> None:
+    """Empty the parts of loads that stopped before any of their files was done.
 
-    Rows a stopped load left behind never reach the published tables; the load log keeps
-    them until it is compacted.
+    One small write per stopped load and table; finished loads are not touched.
     """
-    events = visible_staging(wh, "staging_events_loads").select(*STAGING_EVENTS.names)
-    songs = visible_staging(wh, "staging_songs_loads").select(*STAGING_SONGS.names)
-    events = materialize(events, "published-events")
-    songs = materialize(songs, "published-songs")
-    wh.write(events, STAGING_EVENTS)
-    wh.write(songs, STAGING_SONGS)
+    finished = F.bool_or(F.col("state") == "done").alias("finished")
+    for load in manifest_state(wh).groupBy("load_id").agg(finished).where(~F.col("finished")).collect():
+        for name in FILE_COLUMNS:
+            if wh.exists(name):
+                wh.write_part(wh.read(name).drop("load_id").limit(0), name, load["load_id"])
 
 
 def stage_files(
     wh: Warehouse, lines: DataFrame, paths: list[tuple[str, str]], bodies: DataFrame, load_id: str,
 ) -> tuple[Staged, Staged]:
-    """Stage the given lines and bodies under ``load_id`` (no error budget).
+    """Stage the given lines and bodies as the part ``load_id`` of each table (no error budget).
 
-    Event ids continue after the largest id already in the load log, so ids stay unique
-    across loads (one writer at a time).
+    Event ids continue after the largest id already staged, so ids stay unique across loads
+    (one writer at a time).
     """
     base = 0
-    if wh.exists("staging_events_loads"):
-        top = wh.read("staging_events_loads").agg(F.max("event_id")).first()[0]
+    if wh.exists("staging_events"):
+        top = wh.read("staging_events").agg(F.max("event_id")).first()[0]
         base = 0 if top is None else int(top) + 1
     log = stage_log(lines, paths, None, id_base=base)
     songs = stage_songs(bodies, None)
-    log.accepted.withColumn("load_id", F.lit(load_id)).write.mode("append").parquet(wh.path("staging_events_loads"))
-    songs.accepted.withColumn("load_id", F.lit(load_id)).write.mode("append").parquet(wh.path("staging_songs_loads"))
-    q = log.rejected.unionByName(songs.rejected).withColumn("load_id", F.lit(load_id))
-    q.write.mode("append").parquet(wh.path("quarantine_loads"))
+    wh.write_part(log.accepted, "staging_events", load_id)
+    wh.write_part(songs.accepted, "staging_songs", load_id)
+    wh.write_part(log.rejected.unionByName(songs.rejected), "quarantine_loads", load_id)
     return log, songs
 
 
@@ -481,11 +482,14 @@ def resume_load(
 ) -> DataFrame:
     """Load every drop file not recorded as done; one row per loaded file.
 
-    Rows an interrupted load left behind stay invisible (their load never reached
-    ``done``), so reloading the file cannot stage a record twice. A second call right
-    after finds nothing to load and returns no rows.
+    Rows that a stopped load left are removed first, so reloading a file cannot stage a
+    record twice. Only new rows are written; ``visible_staging`` reads the whole table. A
+    second call right after finds nothing to load and returns no rows.
     """
-    state = manifest_state(wh) if wh.exists(MANIFEST) else None
+    state = None
+    if wh.exists(MANIFEST):
+        remove_stopped_loads(wh)
+        state = manifest_state(wh)
     files = (
         lines.select("file_path", F.lit("log").alias("kind"))
         .unionByName(bodies.select("file_path", F.lit("song").alias("kind")))
@@ -495,13 +499,14 @@ def resume_load(
         done = state.where(F.col("state") == "done").select("file_path")
         files = files.join(done, "file_path", "left_anti")
     files = materialize(files, "resume-files")
-    load_id = uuid.uuid4().hex
+    if files.isEmpty():
+        return files.select("file_path", "kind", F.lit(0).cast("bigint").alias("accepted"), F.lit(0).cast("bigint").alias("rejected"))
+    load_id = f"load-{uuid.uuid4().hex}"
     record_files(wh, files, load_id, "started")
     todo_lines = lines.join(files.where(F.col("kind") == "log").select("file_path"), "file_path", "left_semi")
     todo_bodies = bodies.join(files.where(F.col("kind") == "song").select("file_path"), "file_path", "left_semi")
     log, songs = stage_files(wh, todo_lines, paths, todo_bodies, load_id)
     record_files(wh, files, load_id, "done")
-    publish_visible_staging(wh)
     acc = (
         log.accepted.groupBy("file_path").agg(F.count(F.lit(1)).alias("accepted"))
         .unionByName(songs.accepted.groupBy(F.col("src_file").alias("file_path")).agg(F.count(F.lit(1)).alias("accepted")))

@@ -82,6 +82,11 @@ class Warehouse:
         self._note_new(name)
         df.write.mode("overwrite").parquet(self.path(name))
 
+    def write_part(self, df: DataFrame, name: str, load_id: str) -> None:
+        """Store ``df`` as the rows of one load in a table that loads fill part by part."""
+        self._note_new(name)
+        df.write.mode("overwrite").parquet(f"{self.path(name)}/load_id={load_id}")
+
     # -- creating and dropping ------------------------------------------------------------
     def _note_new(self, name: str) -> None:
         if not self._has_folder(name):
