@@ -2,8 +2,9 @@
 
 The parser's events become lines, one per block of text. A line's ratio is its text outside
 links over its number of tags. The ratios, smoothed by a Gaussian, fall into two clusters;
-the lines of the upper one mark where the content is. The smallest page element that holds
-most of their text is the content region, and all of its blocks are kept, short ones too.
+the lines of the upper one mark where the content is. An article or main element around them
+is the content region as a whole; without one, it is the smallest element that holds them all.
+All blocks of the region are kept, short ones too.
 Menus, forms, adverts and the like are known by their elements, roles and class names, and
 count neither as content nor as text.
 """
@@ -43,7 +44,6 @@ SURROUNDINGS = set(
 NOT_THE_ARTICLE = set("ad ads advert comment comments promo related replies sponsored".split())
 
 SPREAD = 1.0
-MOST = 0.7
 
 #: Whether an element's text counts; an article inside ``LEFT_OUT`` counts again, inside ``GONE`` it doesn't.
 SHOWN, LEFT_OUT, GONE = range(3)
@@ -154,7 +154,12 @@ def _threshold(values: np.ndarray) -> float:
     return border
 
 
-def main_text(html: str | None, spread: float = SPREAD, most: float = MOST) -> str:
+def _around(chains: list[tuple[int, ...]], marked: np.ndarray) -> set[int]:
+    """The elements that hold all marked lines."""
+    return set.intersection(*[set(chain) for chain, mark in zip(chains, marked.tolist()) if mark])
+
+
+def main_text(html: str | None, spread: float = SPREAD) -> str:
     """The blocks of a page's content region in page order, two line feeds apart.
 
     Character references are decoded and white space inside a block becomes one blank. A page
@@ -168,18 +173,18 @@ def main_text(html: str | None, spread: float = SPREAD, most: float = MOST) -> s
         return ""
     ratios = np.array([plain / (1 + tags) for _, plain, tags, _ in lines], float)
     smooth = _smoothed(ratios, spread)
-    content = smooth >= _threshold(smooth)
-    held: Counter[int] = Counter()
-    size: Counter[int] = Counter()
-    for (text, _, _, chain), good in zip(lines, content.tolist()):
-        size.update(chain)
-        if good:
-            held.update(dict.fromkeys(chain, len(text)))
-    # Inner elements have higher numbers. A single paragraph is no region unless it is an article.
-    region = max(
-        number for number, chars in held.items()
-        if number == 0 or chars >= most * held[0] and (size[number] > 1 or number in parser.articles)
-    )
+    border = _threshold(smooth)
+    content = smooth >= border
+    # A short line beside an article is in the upper cluster only for its neighbours there.
+    alone = content & (ratios >= border)
+    chains = [chain for _, _, _, chain in lines]
+    articles = _around(chains, alone if alone.any() else content) & parser.articles
+    if articles:
+        region = min(articles)
+    else:
+        # Inner elements have higher numbers. A single paragraph is no region.
+        size = Counter(number for chain in chains for number in chain)
+        region = max(number for number in _around(chains, content) if number == 0 or size[number] > 1)
     return "\n\n".join(text for text, _, _, chain in lines if region in chain)
 
 

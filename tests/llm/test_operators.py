@@ -270,6 +270,24 @@ def test_page_text_without_its_surroundings():
         assert main_text.main_text(broken) == ("&#x;" if broken == "&#x;" else "<" if broken == "<" else "")
 
 
+def test_articles_in_several_parts_stay_whole():
+    """Pages made up for the test, whose text is split over nested and sibling elements."""
+    long = [f"Paragraph {i} " + "of the story goes on for quite a while " * 4 for i in range(8)]
+    texts = ["The title", "A lead of one sentence, which opens the story.", *[" ".join(x.split()) for x in long]]
+    head, blocks = f"<h1>{texts[0]}</h1><p>{texts[1]}</p>", [f"<p>{x}</p>" for x in long]
+    menu = "<nav><ul><li><a href=/>Home</a></li><li><a href=/a>News</a></li></ul></nav>"
+    for inner in ("div", "section", "blockquote"):
+        nested = f"{head}<{inner}>{''.join(blocks)}</{inner}>"
+        split = f"<{inner}>{head}{''.join(blocks[:6])}</{inner}><{inner}>{''.join(blocks[6:])}</{inner}>"
+        pages = [f"<{outer}>{body}</{outer}>" for outer in ("article", "main") for body in (nested, split)]
+        for page in (*pages, split, f"<main>{head}<article>{''.join(blocks)}</article></main>"):
+            assert main_text.main_text(f"<body>{menu}{page}<footer>Imprint</footer>").split("\n\n") == texts
+    articles = f"<article>{head}{''.join(blocks[:6])}</article><article>{''.join(blocks[6:])}</article>"
+    assert main_text.main_text(f"<body>{menu}{articles}").split("\n\n") == texts
+    beside = f"<div>Monday</div><article>{head}{''.join(blocks)}</article><div>To the top</div>"
+    assert main_text.main_text(f"<body>{menu}{beside}").split("\n\n") == texts
+
+
 def test_quality_scores_on_held_out_rows(spark):
     rng = random.Random(9)
     texts = [(i, " ".join(w + "###" * (i % 2) for w in rng.choices(VOCAB, k=rng.randint(20, 90)))) for i in range(400)]
