@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose text is never shown as text.
 HIDDEN = set("script style noscript template head title svg math iframe object canvas audio video".split())
+#: Elements that can stand in ``head``; any other one, or text, ends it.
+IN_HEAD = set("base basefont bgsound link meta noframes noscript script style template title".split())
 #: Elements around an article rather than in it.
 AROUND = set("nav footer aside form menu dialog select button textarea label fieldset datalist".split())
 #: Elements that start a new block of text.
@@ -80,7 +82,14 @@ class _Lines(HTMLParser):
             self.lines.append((text, self.plain, self.tags, tuple(number for _, number, _ in self.open)))
         self.text, self.plain, self.tags = [], 0, 0
 
+    def end_head(self) -> None:
+        """Closes an open ``head``, whose end tag is optional."""
+        if self.open[-1][0] == "head":
+            self.open.pop()
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in IN_HEAD:
+            self.end_head()
         if tag in BLOCKS:
             self.end_line()
             self.links = 0
@@ -133,6 +142,8 @@ class _Lines(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self.end_head()
         if self.open[-1][2] == SHOWN:
             self.text.append(data)
             if not self.links:

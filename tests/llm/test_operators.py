@@ -270,6 +270,14 @@ def test_page_text_without_its_surroundings():
         assert main_text.main_text(broken) == ("&#x;" if broken == "&#x;" else "<" if broken == "<" else "")
 
 
+def test_head_ends_without_its_end_tag():
+    text = "<p>A paragraph of the page.</p><p>And another one.</p>"
+    for head in ("<head>", "<head><meta charset=utf-8><title>Not shown</title><style>p{}</style><noscript><img src=x></noscript>\n"):
+        for body in (f"<body><article>{text}</article>", f"<article>{text}</article></body>", text, f"<custom-page>{text}"):
+            assert main_text.main_text(f"<!DOCTYPE html><html>{head}{body}</html>") == "A paragraph of the page.\n\nAnd another one."
+    assert main_text.main_text("<head><title>Not shown</title>Plain text") == "Plain text"
+
+
 def test_articles_in_several_parts_stay_whole():
     """Pages made up for the test, whose text is split over nested and sibling elements."""
     long = [f"Paragraph {i} " + "of the story goes on for quite a while " * 4 for i in range(8)]
