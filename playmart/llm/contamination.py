@@ -58,8 +58,10 @@ def contained_items(
     """``key, item_key, n_shingles, n_shared, containment, id_a, id_b`` of the items found.
 
     An item is found in a document that has at least ``share`` of its distinct shingles of
-    ``width`` words. Items and documents without words match nothing. Repeated items count
-    once, each of repeated documents is reported; null keys are reported as they are.
+    ``width`` words. An item of fewer than ``width`` words is a single shorter shingle, so it is
+    found only in documents of just these words, never inside a longer one. Items and
+    documents without words match nothing. Repeated items count once, each of repeated
+    documents is reported; null keys are reported as they are.
     """
     tests = items.select(F.col(item_key).alias("item_key"), F.xxhash64(item_key, text).alias("item"), F.col(text).alias("text")).distinct()
     sketch = sketches(tests, width, share)
