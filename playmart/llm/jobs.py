@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.llm import quality_rules
+from playmart.llm import byte_bpe, quality_rules
 from playmart.llm.contamination import contained_items
 from playmart.llm.main_text import extracted
 from playmart.llm.mixture import plan_mixture
@@ -109,3 +109,13 @@ def total_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = table(spark, base_dir, "documents")
     commit(changes(docs, 1, "byte-bpe-50k", default_vocabulary()), path, "first-load")
     return totals(spark, path)
+
+
+def encode_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's text as token ids and back: counts and digests of both."""
+    vocabulary = byte_bpe.default_vocabulary()
+    ids = table(spark, base_dir, "documents").select("doc_id", byte_bpe.encoded(spark, F.col("text"), vocabulary).alias("ids"))
+    return ids.select(
+        "doc_id", F.floor(F.octet_length("ids") / 4).alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(byte_bpe.decoded(spark, F.col("ids"), vocabulary), 256).alias("decoded_sha256"),
+    )
