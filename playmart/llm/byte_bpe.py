@@ -218,7 +218,8 @@ def encoded(spark: SparkSession, text: Column, vocabulary: str) -> Column:
         codec = _codec(vocabulary, rank_file)
         return pd.Series(list(codec.encode(t or "" for t in texts)), dtype=object)
 
-    return encode(text)
+    # Marked so, a plan that uses the ids twice doesn't encode twice.
+    return encode.asNondeterministic()(text)
 
 
 def decoded(spark: SparkSession, ids: Column, vocabulary: str) -> Column:
