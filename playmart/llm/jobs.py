@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from playmart.llm import byte_bpe, quality_rules
 from playmart.llm.contamination import contained_items
+from playmart.llm.item_search import best_documents
 from playmart.llm.main_text import extracted
 from playmart.llm.mixture import plan_mixture
 from playmart.llm.page_archive import read_archive, write_archive
@@ -119,3 +120,10 @@ def encode_documents(spark: SparkSession, base_dir: str) -> DataFrame:
         "doc_id", F.floor(F.octet_length("ids") / 4).alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(byte_bpe.decoded(spark, F.col("ids"), vocabulary), 256).alias("decoded_sha256"),
     )
+
+
+def rank_documents_for_items(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return best_documents(table(spark, base_dir, "documents"), table(spark, base_dir, "benchmark")).select(
+        "item_id", "rank", "doc_id", "score"
+    )
