@@ -26,9 +26,9 @@ from pyspark.sql import functions as F
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 #: Pieces whose ids a Python process remembers before it starts anew.
-REMEMBERED = 500_000
+REMEMBERED = 200_000
 #: Characters of texts that are split at once, and of new pieces that are merged at once.
-SPLIT_TOGETHER, MERGED_TOGETHER = 2_000_000, 200_000
+SPLIT_TOGETHER, MERGED_TOGETHER = 500_000, 200_000
 
 
 class RankQueue:
