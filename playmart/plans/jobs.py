@@ -6,6 +6,8 @@ them into a fresh folder of the session's warehouse and return what they read ba
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from playmart.operators import graph, sketches, star
 from playmart.operators.checks import enforce, null_violations
 from playmart.plans import analytics, charts, drop_reports, erasure, layouts, reports, staging
 from playmart.plans.etl import STAR_ORDER, populate_star, star_counts
+from playmart.plans.versions import VersionedWarehouse
 from playmart.plans.warehouse import Warehouse
 from playmart.runtime import materialize, new_run_dir, release
 from playmart.sources import json_drops as J
@@ -602,6 +605,44 @@ def reset_warehouse(spark: SparkSession, base_dir: str) -> DataFrame:
     return star_counts(wh, ["staging_events", "staging_songs"] + STAR_ORDER)
 
 
+def publish_star(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The star published version by version; what a reader counts after each step.
+
+    A first build, one that adds the new drops, one that stops half-way, a reset by another session
+    and a refill.
+    """
+    root = new_run_dir(spark, "publish_star")
+    log, catalog = staged_log(spark, base_dir), staged_catalog(spark, base_dir)
+    lines, paths, bodies = _drops(spark, base_dir)
+    new_log, new_songs = staging.without_star_breaking(
+        staging.stage_log(lines, paths, None), staging.stage_songs(bodies, None), catalog
+    )
+    all_log = log.unionByName(staging.events_of(new_log).select(*log.columns))
+    all_songs = catalog.unionByName(staging.songs_of(new_songs))
+
+    star_versions = VersionedWarehouse(spark, root)
+    seen = []
+
+    def look(step: str) -> None:
+        version = VersionedWarehouse(spark, root).open()
+        seen.append(star_counts(version.tables).select(F.lit(step).alias("step"), "table_name", F.lit(version.number).alias("version"), "rows"))
+
+    star_versions.build(lambda wh: populate_star(wh, log, catalog))
+    look("first")
+    star_versions.build(lambda wh: populate_star(wh, all_log, all_songs))
+    look("second")
+    stopped = star_versions.new_build()
+    stopped.write(star.users(log), USERS)
+    stopped.write(star.songs(catalog), SONGS)
+    look("stopped")
+    later_session = VersionedWarehouse(spark, root)
+    later_session.reset()
+    look("reset")
+    later_session.build(lambda wh: populate_star(wh, all_log, all_songs))
+    look("refilled")
+    return reduce(DataFrame.unionByName, seen)
+
+
 def reset_then_load(spark: SparkSession, base_dir: str, buckets: int = 64) -> DataFrame:
     """A filled warehouse dropped, created empty and loaded anew; what each step left."""
     wh = _warehouse(spark, "reset_then_load")
