@@ -15,7 +15,7 @@ from playmart.functions.timefns import millis_to_ntz, millis_to_second
 from playmart.models import classify, recommend, segments
 from playmart.operators import graph, sketches, star
 from playmart.operators.checks import enforce, null_violations
-from playmart.plans import analytics, charts, drop_reports, erasure, layouts, reports, staging
+from playmart.plans import analytics, charts, drop_reports, erasure, layouts, reports, staging, track_profiles
 from playmart.plans.etl import STAR_ORDER, populate_star, star_counts
 from playmart.plans.versions import VersionedWarehouse
 from playmart.plans.warehouse import Warehouse
@@ -320,6 +320,19 @@ def dashboard_extract(spark: SparkSession, base_dir: str) -> DataFrame:
     return wh.read("dashboard_extract")
 
 
+def link_track_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each catalog song's description by an outside supplier, found despite typing errors."""
+    wh = _warehouse(spark, "link_track_profiles")
+    wh.replace(track_profiles.link_profiles(read_table(spark, base_dir, "song_catalog"), read_table(spark, base_dir, "track_profiles")), "track_links")
+    return wh.read("track_links")
+
+
+def listener_genre_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each listener's genres compared with everyone's."""
+    links = link_track_profiles(spark, base_dir)
+    return track_profiles.genre_profile(fact_rows(spark, base_dir), links, read_table(spark, base_dir, "track_profiles"))
+
+
 def user_song_play_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.user_song_play_counts(fact_rows(spark, base_dir))
 
