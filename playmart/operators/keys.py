@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playmart.runtime import materialize
+from playmart.runtime import materialize, reading
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the record number in the low 33 bits
 
@@ -28,12 +28,13 @@ def with_dense_key(
     """Add ``name`` = ``start + step * (0-based position in ascending ``order``)``.
 
     ``order`` must make rows unique (the star build deduplicates first); ascending order
-    puts NULLs first and compares text by UTF-8 bytes.
+    puts NULLs first and compares text by UTF-8 bytes. The sorted rows are stored; ``release`` the
+    result once it is written elsewhere.
     """
     keys = [F.col(c).asc_nulls_first() for c in order]
     ranged = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
-    tagged = materialize(ranged.withColumn("_pm_mid", F.monotonically_increasing_id()), "dense-key")
-    tagged = tagged.withColumns(
+    stored = materialize(ranged.withColumn("_pm_mid", F.monotonically_increasing_id()), "dense-key")
+    tagged = stored.withColumns(
         {
             "_pm_part": F.shiftright(F.col("_pm_mid"), _LOCAL_BITS),
             "_pm_local": F.col("_pm_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)),
@@ -49,4 +50,4 @@ def with_dense_key(
         name,
         (start_col + F.lit(step) * (F.col("_pm_offset") + F.col("_pm_local"))).cast("bigint"),
     )
-    return keyed.drop("_pm_mid", "_pm_part", "_pm_local", "_pm_offset")
+    return reading(keyed.drop("_pm_mid", "_pm_part", "_pm_local", "_pm_offset"), stored)

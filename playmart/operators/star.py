@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions.timefns import calendar_parts, millis_to_second
 from playmart.operators.keys import with_dense_key
+from playmart.runtime import reading
 from playmart.tables import ARTISTS, SONGPLAYS, SONGS, TIME, USERS
 
 PLAY_PAGE = "NextSong"
@@ -67,7 +68,7 @@ def songplay_rows(events: DataFrame, catalog: DataFrame) -> DataFrame:
 def with_fact_keys(rows: DataFrame, start_id: int | F.Column = 0) -> DataFrame:
     """Dense ``songplay_id`` in the order of all eight fact columns."""
     keyed = with_dense_key(rows, "songplay_id", FACT_COLUMNS, start=start_id)
-    return keyed.select(*SONGPLAYS.names)
+    return reading(keyed.select(*SONGPLAYS.names), keyed)
 
 
 def songplays(events: DataFrame, catalog: DataFrame, start_id: int | F.Column = 0) -> DataFrame:

@@ -37,6 +37,7 @@ def _stored(spark: SparkSession, job: str, df: DataFrame, spec) -> DataFrame:
     enforce(null_violations(rows, spec), f"{spec.name} write")
     wh.write(rows, spec)
     release(rows)
+    release(df)
     return wh.read(spec.name)
 
 
@@ -673,7 +674,9 @@ def erase_cancelled_users(spark: SparkSession, base_dir: str) -> DataFrame:
     wh = _warehouse(spark, "erase_cancelled_users")
     log = read_table(spark, base_dir, "listen_log")
     wh.replace(log, "listen_log")
-    wh.write(star.songplays(staged_log(spark, base_dir), staged_catalog(spark, base_dir)), SONGPLAYS)
+    fact = star.songplays(staged_log(spark, base_dir), staged_catalog(spark, base_dir))
+    wh.write(fact, SONGPLAYS)
+    release(fact)  # its stored copy holds the users too
     wh.write(star.users(staged_log(spark, base_dir)), USERS)
     holdings = [
         erasure.Holding("songplays", "user_id"), erasure.Holding("users", "user_id"), erasure.Holding("listen_log", "userId"),

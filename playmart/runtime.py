@@ -60,6 +60,13 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     return out
 
 
+def reading(df: DataFrame, stored: DataFrame) -> DataFrame:
+    """``df``, which reads the copy of ``stored``: releasing ``df`` releases that copy."""
+    if df is not stored and "_stored_at" in stored.__dict__:
+        df._stored_at = stored._stored_at
+    return df
+
+
 def release(df: DataFrame) -> None:
     """Delete the folder ``materialize`` wrote for ``df`` in this run, once it is unused.
 

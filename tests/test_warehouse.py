@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import glob
+import os
 from collections import Counter
 
 import pytest
@@ -9,7 +11,7 @@ from pyspark.sql import functions as F
 
 from playmart.plans import erasure, jobs, staging
 from playmart.plans.warehouse import Warehouse
-from playmart.runtime import new_run_dir
+from playmart.runtime import checkpoint_root, new_run_dir, warehouse_root
 from playmart.sources.tables import read_table
 from playmart.tables import ALL_TABLES, SONGS
 
@@ -96,6 +98,25 @@ def test_erase_cancelled_users(spark, small_dir):
     assert got["songplays"] == (sum(facts.values()), sum(n for u, n in facts.items() if u in gone), len(gone & set(facts)))
 
 
+def test_no_file_keeps_an_erased_user(spark, small_dir):
+    """Looks through every folder that the job leaves in the warehouse and the checkpoint folder."""
+
+    def folders():
+        roots = (warehouse_root(spark), checkpoint_root(spark))
+        return {os.path.dirname(f) for root in roots for f in glob.glob(f"{root.removeprefix('file:')}/**/*.parquet", recursive=True)}
+
+    before = folders()
+    jobs.erase_cancelled_users(spark, small_dir).collect()
+    left = folders() - before
+    log = read_table(spark, small_dir, "listen_log")
+    gone = {r["erased"] for r in erasure.cancelled_users(log).collect()}
+    assert gone and len(left) >= 3
+    for folder in left:
+        rows = spark.read.parquet(folder)
+        for column in {"userId", "user_id", "erased"} & set(rows.columns):
+            assert not gone & {str(r[0]) for r in rows.select(column).distinct().collect()}, folder
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_every_delivered_line_is_accounted_for(spark, data_root, folder):
     base = f"{data_root}/{folder}"
