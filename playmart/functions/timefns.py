@@ -52,7 +52,7 @@ def millis_to_date(ms: Column | str) -> Column:
 
 def file_day(path: Column | str) -> Column:
     """The ``YYYY-MM-DD`` day in a log file name, as a date (NULL when absent)."""
-    day = F.regexp_extract(_c(path), r"(\d{4}-\d{2}-\d{2})", 1)
+    day = F.regexp_extract(F.substring_index(_c(path), "/", -1), r"(\d{4}-\d{2}-\d{2})", 1)
     return F.when(day != "", F.to_date(day))
 
 

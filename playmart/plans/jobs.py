@@ -11,11 +11,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.functions.timefns import millis_to_ntz, millis_to_second
+from playmart.functions.timefns import file_day, millis_to_ntz, millis_to_second
 from playmart.models import classify, recommend, segments
 from playmart.operators import graph, sketches, star
 from playmart.operators.checks import enforce, null_violations
-from playmart.plans import analytics, charts, drop_reports, erasure, layouts, reports, staging, track_profiles
+from playmart.plans import analytics, charts, day_store, drop_reports, erasure, layouts, reports, staging, track_profiles
 from playmart.plans.etl import STAR_ORDER, populate_star, star_counts
 from playmart.plans.versions import VersionedWarehouse
 from playmart.plans.warehouse import Warehouse
@@ -657,6 +657,21 @@ def publish_star(spark: SparkSession, base_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, seen)
 
 
+def replace_delivered_days(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Takes in a delivery that sends whole days again; rows lost and gained per table and day."""
+    log = read_table(spark, base_dir, "listen_log")
+    log = log_as_staging(log, F.col("src_file")).withColumn("day", file_day("src_file"))
+    catalog = staged_catalog(spark, base_dir)
+    lines, paths, _ = _drops(spark, base_dir)
+    wh = _warehouse(spark, "replace_delivered_days")
+    fact = star.songplays(log, catalog)
+    keyed = day_store.with_play_day(fact)
+    store = day_store.DayStore(spark, wh.path("by_day"), {"listen_log": log.schema, "songplays": keyed.schema})
+    store.replace({"listen_log": (day_store.days_of(log), log), "songplays": (day_store.days_of(keyed), keyed)})
+    release(fact)
+    return day_store.take_delivery(wh, store, lines, paths, catalog)
+
+
 def reset_then_load(spark: SparkSession, base_dir: str, buckets: int = 64) -> DataFrame:
     """A filled warehouse dropped, created empty and loaded anew; what each step left."""
     wh = _warehouse(spark, "reset_then_load")

@@ -144,6 +144,16 @@ def stage_songs(bodies: DataFrame, max_errors: int | None = 0) -> Staged:
     return Staged(accepted, rejected)
 
 
+def no_songs(catalog: DataFrame) -> Staged:
+    """A song delivery without songs, for log lines that come alone."""
+    nothing = catalog.limit(0)
+    rejected = nothing.select(
+        F.col("src_file").alias("file_path"), F.lit(1).cast("bigint").alias("line_no"), F.lit("").alias("reason"),
+        F.lit("").alias("column_name"), F.lit("").alias("line"),
+    )
+    return Staged(nothing.withColumn("line", F.lit(None).cast("string")), rejected)
+
+
 def events_of(staged: Staged) -> DataFrame:
     """Accepted log rows in the ``staging_events`` layout (lineage columns dropped)."""
     return staged.accepted.select(*STAGING_EVENTS.names)

@@ -25,8 +25,8 @@ def blank_to_null(col: str) -> F.Column:
     return F.nullif(F.col(col), F.lit(""))
 
 
-def log_as_staging(log: DataFrame) -> DataFrame:
-    """``listen_log`` rows with staging types; ``''`` ids become NULL.
+def log_as_staging(log: DataFrame, *also: F.Column) -> DataFrame:
+    """``listen_log`` rows with staging types, and columns ``also``; ``''`` ids become NULL.
 
     Text ids are cast strictly, so a non-numeric id fails the job rather than vanishing.
     Lengths and registrations become exact decimals, the form the catalog match needs.
@@ -40,7 +40,7 @@ def log_as_staging(log: DataFrame) -> DataFrame:
         "ts": F.col("ts").cast("bigint"),
         "userId": blank_to_null("userId").cast("int"),
     }
-    return log.select(*[casts.get(c, F.col(c)).alias(c) for c in LOG_COLUMNS])
+    return log.select(*[casts.get(c, F.col(c)).alias(c) for c in LOG_COLUMNS], *also)
 
 
 def catalog_as_staging(catalog: DataFrame) -> DataFrame:
