@@ -197,7 +197,7 @@ class Codec:
 _codecs: dict[str, Codec] = {}
 
 
-def _codec(name: str, rank_file) -> Codec:
+def codec_of(name: str, rank_file) -> Codec:
     """The codec of a broadcast rank file, built once per Python process."""
     if name not in _codecs:
         _codecs[name] = Codec(rank_file.value)
@@ -215,7 +215,7 @@ def encoded(spark: SparkSession, text: Column, vocabulary: str) -> Column:
 
     @F.pandas_udf("binary")
     def encode(texts: pd.Series) -> pd.Series:
-        codec = _codec(vocabulary, rank_file)
+        codec = codec_of(vocabulary, rank_file)
         return pd.Series(list(codec.encode(t or "" for t in texts)), dtype=object)
 
     # Marked so, a plan that uses the ids twice doesn't encode twice.
@@ -229,7 +229,7 @@ def decoded(spark: SparkSession, ids: Column, vocabulary: str) -> Column:
 
     @F.pandas_udf("binary")
     def decode(rows: pd.Series) -> pd.Series:
-        codec = _codec(vocabulary, rank_file)
+        codec = codec_of(vocabulary, rank_file)
         return pd.Series([None if r is None else codec.decode(r) for r in rows], dtype=object)
 
     return decode(ids)

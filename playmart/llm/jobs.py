@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.llm import byte_bpe, quality_rules
+from playmart.llm.columns import count_words
 from playmart.llm.contamination import contained_items
 from playmart.llm.item_search import best_documents
 from playmart.llm.main_text import extracted
@@ -19,8 +20,7 @@ from playmart.llm.passages import without_repeats
 from playmart.llm.quality_model import in_held_out_fold, quality_score, train
 from playmart.llm.sharding import interleaved_shards
 from playmart.llm.simhash import near_duplicate_groups
-from playmart.llm.token_totals import changes, commit, default_vocabulary, totals
-from playmart.runtime import new_run_dir
+from playmart.runtime import materialize, new_run_dir
 
 #: Documents scored below this are rejected.
 GOOD = 0.7
@@ -93,7 +93,8 @@ def extract_main_text(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def mix_sources(spark: SparkSession, base_dir: str) -> DataFrame:
     """How much of each document the training mixture takes and when, in the order of first reading."""
-    plan = plan_mixture(table(spark, base_dir, "documents").select("doc_id", "source", "text")).select(
+    sizes = table(spark, base_dir, "documents").select("doc_id", "source", count_words(F.col("text")).alias("size"))
+    plan = plan_mixture(materialize(sizes, "document-sizes"), size="size").select(
         "doc_id", "size", "source_size", "target", "taken", "source", "due"
     )
     return plan.orderBy(F.get("due", F.lit(0)).asc_nulls_last(), "doc_id")
@@ -104,14 +105,6 @@ def group_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     return near_duplicate_groups(table(spark, base_dir, "documents")).select("doc_id", "fingerprint", "component_id")
 
 
-def total_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Token totals of a store to which all documents were committed as its first batch."""
-    path = new_run_dir(spark, "token-totals")
-    docs = table(spark, base_dir, "documents")
-    commit(changes(docs, 1, "byte-bpe-50k", default_vocabulary()), path, "first-load")
-    return totals(spark, path)
-
-
 def encode_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's text as token ids and back: counts and digests of both."""
     vocabulary = byte_bpe.default_vocabulary()

@@ -67,7 +67,7 @@ def due_time(demand: Column, tilt: Column) -> Column:
 
 def plan_mixture(
     docs: DataFrame, source: str = "source", key: str = "doc_id", text: str = "text", seed: int = 11,
-    repeats: int = REPEATS, **policy,
+    repeats: int = REPEATS, size: str | None = None, **policy,
 ) -> DataFrame:
     """``docs`` with ``size``, ``source_size``, ``target``, ``taken`` and ``due``.
 
@@ -76,11 +76,13 @@ def plan_mixture(
     order; the last one ends at the document whose middle word would pass the target. Null
     texts have no words; documents without words are read like others but take nothing, and a
     source without any words isn't read at all. Input columns with the added names are replaced.
+    All columns of ``docs`` travel with the rows: where texts aren't needed, leave them out and name a
+    column ``size`` with their words.
     """
     bits = range_bits(docs.count())
     rows = packed(
         docs, group=group_key(F.col(source)), key=F.col(key), hash=F.xxhash64(F.lit(seed), F.col(key)),
-        size=count_words(F.col(text)),
+        size=F.col(size).cast("long") if size else count_words(F.col(text)),
     )
     sizes = group_totals(rows, "size", bits, "source_size")
     placed = running_totals(rows, "size", ["key", "size"], bits).join(

@@ -53,3 +53,27 @@ def interleaved_shards(
     return unpacked(
         cut.withColumn("slot", F.expr(f"place - (shard * {n}L + {shards - 1}L) div {shards}L")), "shard", "slot"
     )
+
+
+def shards_in_order(docs: DataFrame, shards: int, source: str = "source", key: str = "doc_id", seed: int = 7) -> DataFrame:
+    """Stored ``docs`` with ``shard`` and ``slot``, where slots follow the order in which the rows are stored.
+
+    ``docs`` must be read from files whose names and rows are in the wanted order, as a sorted table's
+    are. Each shard holds the mixture, as ``interleaved_shards`` deals it, and covers the order from its
+    beginning to its end, so two readings of a document that lie far apart stay so. The plan is made
+    without the texts, which move once, to their shard.
+    """
+    at = {"file": F.col("_metadata.file_name"), "line": F.col("_metadata.row_index")}
+    slim = docs.select(F.col(source).alias("source"), F.col(key).alias("key"), *[c.alias(name) for name, c in at.items()])
+    files = slim.groupBy("file").agg(F.count(F.lit(1)).alias("n"))
+    n = max(docs.count(), 1)
+    # One row per file: how many rows lie before it.
+    ahead = F.coalesce(F.sum("n").over(Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    placed = slim.join(files.select("file", ahead.alias("ahead")), "file")
+    dealt = interleaved_shards(placed, shards, "source", "key", seed)
+    # The place in the order, spread over all 64-bit numbers, takes the part of the random order.
+    spread = (F.col("ahead") + F.col("line") - n // 2) * F.lit(((1 << 63) - 1) // (n // 2 + 1))
+    rows = dealt.select("file", "line", "shard", F.col("shard").alias("group"), spread.alias("hash"), F.lit(1).cast("long").alias("one"))
+    slots = running_totals(rows, "one", [], range_bits(n)).select("file", "line", "shard", F.col("before").alias("slot"))
+    whole = packed(docs, **at).join(slots, ["file", "line"])
+    return unpacked(whole, "shard", "slot")

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import uuid
 
 import pandas as pd
@@ -18,11 +19,11 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playmart.llm.byte_bpe import SPLIT, codec_of
 from playmart.runtime import materialize, release
 
-#: How the vocabulary's texts are split before merging.
-SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 VOCABULARY = "byte_bpe_50k.tiktoken"
+LONG_BLANK = re.compile(r"\s{10000}")
 
 KEYS = ["source", "lang", "tokenizer"]
 TOTALS = ["n_docs", "n_tokens", "n_chars"]
@@ -46,7 +47,13 @@ def token_count(spark: SparkSession, text: Column, vocabulary: str) -> Column:
     @F.pandas_udf("long")
     def count(texts: pd.Series) -> pd.Series:
         encoding = _encoding(vocabulary, ranks.value)
-        return pd.Series([len(encoding.encode_to_numpy(t, disallowed_special=())) if t else 0 for t in texts], dtype="int64")
+
+        def tokens(text: str) -> int:
+            if LONG_BLANK.search(text):  # more than the library's splitter can step back over
+                return len(next(codec_of(vocabulary, ranks).encode([text]))) // 4
+            return len(encoding.encode_to_numpy(text, disallowed_special=()))
+
+        return pd.Series([tokens(t) if t else 0 for t in texts], dtype="int64")
 
     return count(text)
 
@@ -84,16 +91,18 @@ def commit(signed: DataFrame, path: str, batch: str) -> bool:
     """Adds a batch of ``changes`` to the store at ``path``; False if it was there already.
 
     An attempt carries its number of rows, so one that broke off is never counted, and of
-    attempts that ran at the same time only the first by name is.
+    attempts that ran at the same time only the first by name is. A batch without rows is noted, too.
     """
     spark = signed.sparkSession
     store = _stored(spark, path)
     if store is not None and _complete(store).where(F.col("batch") == batch).count():
         return False
     added = materialize(signed.groupBy(*KEYS).agg(*[F.sum(c).alias(c) for c in TOTALS]), "token-batch")
+    n_rows = added.count()
+    rows = added if n_rows else spark.createDataFrame([(None, None, None, 0, 0, 0)], added.schema)
     marks = {"batch": batch, "attempt": uuid.uuid4().hex}
-    added.select(
-        "*", *[F.lit(v).alias(k) for k, v in marks.items()], F.lit(added.count()).cast("long").alias("n_rows")
+    rows.select(
+        "*", *[F.lit(v).alias(k) for k, v in marks.items()], F.lit(max(n_rows, 1)).cast("long").alias("n_rows")
     ).write.mode("append").parquet(path)
     release(added)
     return True
