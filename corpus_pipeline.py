@@ -13,9 +13,9 @@ from playmart.llm import jobs
 from playmart.llm.contamination import without_items
 from playmart.llm.mixture import training_order
 from playmart.llm.quality_model import quality_score, train
-from playmart.llm.sharding import interleaved_shards
+from playmart.llm.sharding import shards_in_order
 from playmart.llm.simhash import one_of_each_group
-from playmart.runtime import materialize
+from playmart.runtime import materialize, release
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -40,8 +40,8 @@ def mix(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
 
 
 def shard(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Deals the rows into shards that each hold the mixture."""
-    return interleaved_shards(docs, jobs.SHARDS)
+    """Deals the rows into shards that each hold the mixture, in training order."""
+    return shards_in_order(docs, jobs.SHARDS)
 
 
 STAGES = [
@@ -54,8 +54,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Applies all stages to the documents; each result is stored before the next stage reads it."""
+    """Applies all stages to the documents; each result is stored before the next stage reads it.
+
+    Once it is, the stored result of the stage before is deleted.
+    """
     docs = jobs.table(spark, base_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, base_dir), name.replace(" ", "-"))
+        before, docs = docs, materialize(stage(spark, docs, base_dir), name.replace(" ", "-"))
+        release(before)
     return docs
