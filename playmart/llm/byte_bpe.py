@@ -235,6 +235,23 @@ def decoded(spark: SparkSession, ids: Column, vocabulary: str) -> Column:
     return decode(ids)
 
 
+def round_trip(spark: SparkSession, text: Column, vocabulary: str) -> Column:
+    """``ids`` as ``encoded`` gives them and ``decoded``, the bytes made from them again, by one Python worker.
+
+    For checking what a corpus loses in a vocabulary. A null text is like an empty one.
+    """
+    with open(vocabulary, "rb") as file:
+        rank_file = spark.sparkContext.broadcast(file.read())
+
+    @F.pandas_udf("ids binary, decoded binary")
+    def there_and_back(texts: pd.Series) -> pd.DataFrame:
+        codec = codec_of(vocabulary, rank_file)
+        ids = list(codec.encode(t or "" for t in texts))
+        return pd.DataFrame({"ids": ids, "decoded": [codec.decode(i) for i in ids]}, dtype=object)
+
+    return there_and_back(text)
+
+
 def default_vocabulary() -> str:
     """The rank file in the folder that the environment variable TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)

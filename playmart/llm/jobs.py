@@ -108,10 +108,10 @@ def group_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
 def encode_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's text as token ids and back: counts and digests of both."""
     vocabulary = byte_bpe.default_vocabulary()
-    ids = table(spark, base_dir, "documents").select("doc_id", byte_bpe.encoded(spark, F.col("text"), vocabulary).alias("ids"))
-    return ids.select(
-        "doc_id", F.floor(F.octet_length("ids") / 4).alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(byte_bpe.decoded(spark, F.col("ids"), vocabulary), 256).alias("decoded_sha256"),
+    coded = table(spark, base_dir, "documents").select("doc_id", byte_bpe.round_trip(spark, F.col("text"), vocabulary).alias("coded"))
+    return coded.select(
+        "doc_id", F.floor(F.octet_length("coded.ids") / 4).alias("n_tokens"), F.sha2("coded.ids", 256).alias("ids_sha256"),
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"),
     )
 
 

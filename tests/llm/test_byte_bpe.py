@@ -68,4 +68,6 @@ def test_columns_keep_odd_rows(spark):
     coded = docs.select("ids", "text", byte_bpe.encoded(spark, F.col("text"), vocabulary).alias("coded"))
     got = coded.select("text", byte_bpe.decoded(spark, F.col("coded"), vocabulary).cast("string").alias("back")).collect()
     assert [r["back"] for r in got] == [r["text"] or "" for r in got] and len(got) == len(rows)
+    both = docs.select("text", byte_bpe.round_trip(spark, F.col("text"), vocabulary).alias("r")).select("text", "r.*").collect()
+    assert [bytes(r["decoded"]).decode() for r in both] == [r["text"] or "" for r in both]
     assert coded.limit(0).count() == 0
