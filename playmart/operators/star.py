@@ -46,9 +46,9 @@ def match_plays(events: DataFrame, catalog: DataFrame) -> DataFrame:
     return e.join(s, cond, "inner")
 
 
-def songplay_candidates(events: DataFrame, catalog: DataFrame) -> DataFrame:
-    """One fact candidate per matching pair, before deduplication."""
-    return match_plays(events, catalog).select(
+def _fact_values() -> list[F.Column]:
+    """The fact columns of a matching pair."""
+    return [
         millis_to_second(F.col("e.ts")).alias("start_time"),
         F.col("e.userId").alias("user_id"),
         F.col("e.level").alias("level"),
@@ -57,7 +57,12 @@ def songplay_candidates(events: DataFrame, catalog: DataFrame) -> DataFrame:
         F.col("e.sessionId").alias("session_id"),
         F.col("e.location").alias("location"),
         F.col("e.userAgent").alias("user_agent"),
-    )
+    ]
+
+
+def songplay_candidates(events: DataFrame, catalog: DataFrame) -> DataFrame:
+    """One fact candidate per matching pair, before deduplication."""
+    return match_plays(events, catalog).select(*_fact_values())
 
 
 def songplay_rows(events: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -76,6 +81,21 @@ def songplays(events: DataFrame, catalog: DataFrame, start_id: int | F.Column =
     return with_fact_keys(songplay_rows(events, catalog), start_id)
 
 
+def fact_sources(events: DataFrame, catalog: DataFrame) -> DataFrame:
+    """``songplay_id, log_records, log_files, song_files`` for each fact row; both inputs have ``src_file``.
+
+    Catalog copies are joined as one row with all their files, so that each log row counts once.
+    """
+    ids = ["artist_name", "title", "duration", "song_id", "artist_id"]
+    known = catalog.groupBy(*ids).agg(F.collect_set("src_file").alias("song_files"))
+    candidates = match_plays(events, known).select(*_fact_values(), F.col("e.src_file").alias("log_file"), "s.song_files")
+    rows = candidates.groupBy(*FACT_COLUMNS).agg(
+        F.count(F.lit(1)).alias("log_records"), F.array_sort(F.collect_set("log_file")).alias("log_files"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("song_files")))).alias("song_files"),
+    )
+    return with_dense_key(rows, "songplay_id", FACT_COLUMNS).select("songplay_id", "log_records", "log_files", "song_files")
+
+
 def users(events: DataFrame) -> DataFrame:
     return (
         plays(events)

@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import json
+
+import pandas as pd
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.functions.timefns import file_day
+from playmart.runtime import materialize
 from playmart.sources import json_drops as J
 from playmart.tables import STAGING_EVENTS, STAGING_SONGS
 
+JSON_TYPES = {str: "string", int: "integer", float: "number", bool: "boolean", dict: "object", list: "array"}
+
 
 def list_source_files(log_lines: DataFrame, song_bodies: DataFrame) -> DataFrame:
     logs = log_lines.groupBy("file_path").agg(
@@ -60,7 +66,8 @@ def _json_type(v: F.Column, key: F.Column, line: F.Column) -> F.Column:
 
 
 def infer_json_schema(log_lines: DataFrame, log_paths: DataFrame) -> DataFrame:
-    objs = log_lines.where(~J.is_blank(F.col("line"))).select("line", J.one_object(F.col("line")).alias("o"))
+    with J.last_key_counts(log_lines.sparkSession):
+        objs = log_lines.where(~J.is_blank(F.col("line"))).select("line", J.one_object(F.col("line")).alias("o"))
     objs = objs.where(F.col("o").isNotNull())
     kv = objs.select("line", F.explode(F.try_variant_get("o", "$", "map<string,variant>")).alias("key", "v"))
     kv = kv.withColumn("t", _json_type(F.col("v"), F.col("key"), F.col("line")))
@@ -75,6 +82,56 @@ def infer_json_schema(log_lines: DataFrame, log_paths: DataFrame) -> DataFrame:
     )
 
 
+def _fields_of(line: str) -> set[tuple[str, str]]:
+    """The paths and value types in a line that is exactly one JSON object; none for any other line."""
+
+    def no_json(name: str) -> None:
+        raise ValueError(name)
+
+    try:
+        record = json.loads(line, parse_constant=no_json, parse_int=lambda _: 0)
+    except (ValueError, RecursionError):
+        return set()
+    found, waiting = set(), [(None, record)] if isinstance(record, dict) else []
+    while waiting:
+        path, value = waiting.pop()
+        if path is not None:
+            found.add((path, "null" if value is None else JSON_TYPES[type(value)]))
+        if isinstance(value, dict):
+            waiting += [(key if path is None else f"{path}.{key}", v) for key, v in value.items()]
+        elif isinstance(value, list):
+            waiting += [(f"{path}[]", v) for v in value]
+    return found
+
+
+def field_changes_by_day(log_lines: DataFrame) -> DataFrame:
+    """``path, type, first_day, last_day, days, lines, change, lost`` of every field in the raw log.
+
+    Nested keys are joined by dots, and ``[]`` stands for an array's elements. A field or type is new
+    if it first comes after the first day (a type: after its field), and lost if it doesn't come on the
+    last. Of a key repeated in an object the last value counts. Days without a readable line don't count.
+    """
+
+    @F.pandas_udf("array<struct<path string, type string>>")
+    def fields(lines: pd.Series) -> pd.Series:
+        return pd.Series([[{"path": p, "type": t} for p, t in sorted(_fields_of(line or ""))] or None for line in lines], dtype=object)
+
+    # A line without any field may still be an object: {} makes its day count.
+    rows = log_lines.select(file_day("file_path").alias("day"), "line")
+    empty = F.regexp_like("line", F.lit(r"\A\s*\{\s*\}\s*\z"))
+    seen = rows.select("day", F.explode_outer(fields("line")).alias("f"), empty.alias("empty")).where("f is not null or empty")
+    per_day = materialize(seen.groupBy("f.path", "f.type", "day").agg(F.count(F.lit(1)).alias("lines")), "fields-by-day")
+    ends = per_day.agg(F.min("day").alias("first_of_all"), F.max("day").alias("last_of_all"))
+    types = per_day.where("path is not null").groupBy("path", "type").agg(
+        F.min("day").alias("first_day"), F.max("day").alias("last_day"), F.count(F.lit(1)).alias("days"), F.sum("lines").alias("lines")
+    )
+    came = F.min("first_day").over(Window.partitionBy("path"))
+    change = F.when(F.col("first_day") > F.col("came"), "new_type").when(F.col("came") > F.col("first_of_all"), "new_field").otherwise("none")
+    return types.withColumn("came", came).join(F.broadcast(ends)).select(
+        "path", "type", "first_day", "last_day", "days", "lines", change.alias("change"), (F.col("last_day") < F.col("last_of_all")).alias("lost")
+    )
+
+
 def _unpivot(agg: DataFrame, names: list[str], measures: list[str], extra: dict[str, str] | None = None) -> DataFrame:
     parts = ", ".join(
         f"'{n}', " + ", ".join(f"`{n}__{m}`" for m in measures) for n in names

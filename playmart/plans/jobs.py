@@ -83,6 +83,12 @@ def dim_time(spark: SparkSession, base_dir: str) -> DataFrame:
     return _stored(spark, "dim_time", star.time(staged_log(spark, base_dir)), TIME)
 
 
+def trace_fact_sources(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The log and song files that each row of the fact comes from."""
+    log = log_as_staging(read_table(spark, base_dir, "listen_log"), F.col("src_file"))
+    return star.fact_sources(log, staged_catalog(spark, base_dir))
+
+
 def match_plays_to_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every (play, catalog row) match before deduplication, as a multiset."""
     log = read_table(spark, base_dir, "listen_log")
@@ -397,6 +403,11 @@ def infer_json_schema(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def field_changes_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fields and value types of the raw log that came new or stopped coming, by delivery day."""
+    return drop_reports.field_changes_by_day(read_table(spark, base_dir, "log_drops"))
+
+
 def preview_log_dataset(spark: SparkSession, base_dir: str) -> DataFrame:
     return drop_reports.preview_log_dataset(read_table(spark, base_dir, "log_drops"))
 
@@ -475,6 +486,15 @@ def write_sorted_star(spark: SparkSession, base_dir: str) -> DataFrame:
     return layouts.sorted_report(wh)
 
 
+def write_clustered_songplays(spark: SparkSession, base_dir: str, files: int = 64) -> DataFrame:
+    """The fact stored so that filters on the date or the song skip most of it; what they still read."""
+    wh = _warehouse(spark, "write_clustered_songplays")
+    fact = star.songplays(staged_log(spark, base_dir), staged_catalog(spark, base_dir))
+    wh.write(layouts.clustered(fact, files), SONGPLAYS)
+    release(fact)
+    return layouts.read_shares(wh.read("songplays"), {"start_time": F.to_date("start_time"), "song_id": F.col("song_id")})
+
+
 # -- sketches, samples and graphs -------------------------------------------------------------
 
 

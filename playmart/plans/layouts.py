@@ -21,6 +21,43 @@ def plays_per_song(fact: DataFrame, songs: DataFrame) -> DataFrame:
     return f.join(s.hint("merge"), "song_id").select("song_id", (F.col("f_n") * F.col("s_n")).alias("plays"))
 
 
+def clustered(fact: DataFrame, files: int) -> DataFrame:
+    """The fact spread over at most ``files`` partitions so that a day, or a song, lies in few of them.
+
+    The days are grouped into about as many slices as each slice then has ranges of songs. A slice
+    takes whole days, so it can be larger than others when one day has very many plays.
+    """
+    slices = max(1, round(files**0.5))
+    day = F.to_date("start_time")
+    per_day = fact.groupBy(day.alias("day")).agg(F.count(F.lit(1)).alias("n"))
+    # One row per day: the slice in which the middle of the day's plays lies.
+    ahead = F.sum("n").over(Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)) - F.col("n") / 2
+    total = F.sum("n").over(Window.partitionBy(F.lit(0)))
+    of_day = per_day.select("day", F.floor(ahead / total * slices).alias("slice"))
+    placed = fact.withColumn("day", day).join(of_day, "day")
+    return placed.repartitionByRange(files, "slice", "song_id").sortWithinPartitions("song_id", "start_time").drop("day", "slice")
+
+
+def read_shares(stored: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """``column_name, read_share``: the share of all rows that a filter on one value has to read, on average.
+
+    A file has to be read if the value lies between its smallest and largest one.
+    """
+    out = None
+    rows = stored.select(F.col("_metadata.file_path").alias("file"), *[c.alias(name) for name, c in columns.items()])
+    for name in columns:
+        # At most a row per file, which meets the distinct values.
+        files = rows.groupBy("file").agg(F.min(name).alias("low"), F.max(name).alias("high"), F.count(F.lit(1)).alias("n"))
+        values = rows.select(F.col(name).alias("value")).where("value is not null").distinct()
+        read = values.join(F.broadcast(files), F.col("value").between(F.col("low"), F.col("high")))
+        size = rows.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct(name).alias("values"))
+        share = read.agg(F.sum("n").alias("read")).join(F.broadcast(size)).select(
+            F.lit(name).alias("column_name"), (F.col("read") / F.col("rows") / F.col("values")).alias("read_share")
+        )
+        out = share if out is None else out.unionByName(share)
+    return out
+
+
 def _le_nulls_first(a: Column, b: Column) -> Column:
     return a.isNull() | (b.isNotNull() & (a <= b))
 

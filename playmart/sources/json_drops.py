@@ -14,13 +14,16 @@ converted by its declared type:
   rounded half-up to ``s`` places; ``''`` is NULL; non-numeric is a bad value and an
   integer part wider than ``p - s`` digits is *too long*.
 
-Missing keys and JSON null give NULL. The first failing reason of a record wins
+Missing keys and JSON null give NULL. Of a key that comes twice the last value counts. The first failing reason of a record wins
 (malformed, then bad value, then too long), with the first failing column in path order.
 """
 
 from __future__ import annotations
 
 import re
+import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -68,6 +71,25 @@ def log_paths_of(df: DataFrame) -> list[tuple[str, str]]:
     return [(r["column_name"], r["json_path"]) for r in rows]
 
 
+_SETTING = threading.Lock()
+
+
+@contextmanager
+def last_key_counts(spark: SparkSession) -> Iterator[None]:
+    """Plans made inside take the last value of a key that an object repeats, instead of rejecting it.
+
+    Spark reads this session setting when an expression is made, so it is restored right after.
+    """
+    name = "spark.sql.variant.allowDuplicateKeys"
+    with _SETTING:
+        before = spark.conf.get(name)
+        spark.conf.set(name, "true")
+        try:
+            yield
+        finally:
+            spark.conf.set(name, before)
+
+
 def is_blank(text: Column) -> Column:
     return text.isNull() | text.rlike(_BLANK)
 
@@ -148,7 +170,8 @@ def parse_records(raw: DataFrame, text_col: str, fields: list[FieldPath]) -> Dat
     its own projection, so the text is parsed once and each value extracted once.
     """
     text = F.col(text_col)
-    rows = raw.where(~is_blank(text)).withColumn("_w", _wrapped(text))
+    with last_key_counts(raw.sparkSession):
+        rows = raw.where(~is_blank(text)).withColumn("_w", _wrapped(text))
     rows = rows.withColumns(
         {
             "_first": F.try_variant_get("_w", "$[0]", "variant"),
