@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from playmart.functions.timefns import file_day, millis_to_ntz, millis_to_second
 from playmart.models import classify, recommend, segments
-from playmart.operators import graph, sketches, star
+from playmart.operators import column_rules, graph, page_paths, sketches, star
 from playmart.operators.checks import enforce, null_violations
-from playmart.plans import analytics, charts, day_store, drop_reports, erasure, layouts, reports, staging, track_profiles
+from playmart.plans import (
+    analytics, charts, daily_summaries, day_store, drop_reports, erasure, layouts, reports, staging, track_profiles, user_data,
+)
 from playmart.plans.etl import STAR_ORDER, populate_star, star_counts
 from playmart.plans.versions import VersionedWarehouse
 from playmart.plans.warehouse import Warehouse
@@ -514,6 +516,27 @@ def approx_heavy_hitter_songs(spark: SparkSession, base_dir: str) -> DataFrame:
     return sketches.heavy_hitter_songs(_log(spark, base_dir))
 
 
+def audience_from_daily_summaries(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rolling four-week audience from daily summaries, which take in the log's files month by month."""
+    log = read_table(spark, base_dir, "listen_log").withColumn("month", F.trunc(file_day("src_file"), "month"))
+    store = daily_summaries.DailySummaries(spark, new_run_dir(spark, "daily_summaries"))
+    for (month,) in sorted(log.select("month").distinct().collect(), key=str):
+        store.add(f"files of {month}", log.where(F.col("month").eqNullSafe(F.lit(month))))
+    return daily_summaries.rolling_audience(store.read())
+
+
+def find_catalog_rules(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which catalog columns identify a track and which follow from others, with the exceptions."""
+    catalog = read_table(spark, base_dir, "song_catalog").drop("src_file")
+    numbers = ("artist_latitude", "artist_longitude", "duration")
+    return column_rules.column_rules(catalog.withColumns({c: F.round(c, 5) for c in numbers}))
+
+
+def paths_to_cancelling(spark: SparkSession, base_dir: str, min_share: float = 0.1, max_length: int = 4) -> DataFrame:
+    """Page sequences frequent just before users cancel, and how common they are in other sessions."""
+    return page_paths.paths_to_cancelling(read_table(spark, base_dir, "listen_log"), min_share, max_length)
+
+
 def sample_plays_by_level(spark: SparkSession, base_dir: str) -> DataFrame:
     return sketches.sample_plays_by_level(_log(spark, base_dir))
 
@@ -719,6 +742,17 @@ def erase_cancelled_users(spark: SparkSession, base_dir: str) -> DataFrame:
     return erasure.erase_users(wh, erasure.cancelled_users(log), holdings)
 
 
+def export_user_data(spark: SparkSession, base_dir: str, user_id: int = 26) -> DataFrame:
+    """All that the stored log, fact and user dimension hold about one user, for a request by them."""
+    wh = _warehouse(spark, "export_user_data")
+    user_data.store_by_user(wh, read_table(spark, base_dir, "listen_log"), "listen_log")
+    fact = star.songplays(staged_log(spark, base_dir), staged_catalog(spark, base_dir))
+    user_data.store_by_user(wh, fact, "songplays")
+    release(fact)
+    user_data.store_by_user(wh, star.users(staged_log(spark, base_dir)), "users")
+    return user_data.records_of(wh, user_id)
+
+
 def load_log_files(spark: SparkSession, root: str, paths_dir: str) -> DataFrame:
     """Stage raw log files found at any depth under ``root`` by the path file in ``paths_dir``."""
     paths = J.log_paths_of(read_table(spark, paths_dir, "log_paths"))
