@@ -6,7 +6,7 @@ size and merge map-side, so a hot key costs no more memory than any other.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.timefns import millis_to_date
@@ -74,12 +74,15 @@ def sample_plays_by_level(log: DataFrame, fractions: dict[str, float] | None = N
     """Bernoulli sample of plays per level (stratified).
 
     A play is drawn by a seeded hash of its identity, so the same seed gives the same sample
-    on any cluster; copies of a play are drawn together.
+    on any cluster. Copies of a play are numbered and drawn one by one.
     """
     fractions = fractions or {"free": 0.01, "paid": 0.05}
-    rows = log.where(is_play() & F.col("level").isin(*fractions)).select(
-        "userId", "sessionId", "itemInSession", "ts", "level"
-    )
-    draw = F.pmod(F.xxhash64(F.lit(seed), "userId", "sessionId", "itemInSession", "ts"), F.lit(1 << 40)) / float(1 << 40)
+    identity = ["userId", "sessionId", "itemInSession", "ts", "level"]
+    rows = log.where(is_play() & F.col("level").isin(*fractions)).groupBy(*identity).agg(F.count(F.lit(1)).alias("copies"))
     rate = F.coalesce(*[F.when(F.col("level") == level, F.lit(share)) for level, share in fractions.items()])
-    return rows.where(draw < rate)
+
+    def drawn(copy: Column) -> Column:
+        return F.pmod(F.xxhash64(F.lit(seed), *identity, copy), F.lit(1 << 40)) / float(1 << 40) < rate
+
+    kept = F.filter(F.sequence(F.lit(1).cast("bigint"), F.col("copies")), drawn)
+    return rows.select(*identity, F.explode(kept).alias("copy")).drop("copy")

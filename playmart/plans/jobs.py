@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.functions.timefns import file_day, millis_to_ntz, millis_to_second
-from playmart.models import classify, recommend, segments
-from playmart.operators import column_rules, graph, page_paths, sketches, star
+from playmart.models import classify, recommend, segments, similar
+from playmart.operators import column_rules, graph, joins, page_paths, sketches, star
 from playmart.operators.checks import enforce, null_violations
 from playmart.plans import (
     analytics, charts, daily_summaries, day_store, drop_reports, erasure, layouts, reports, staging, track_profiles, user_data,
@@ -109,6 +109,14 @@ def match_plays_to_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def plays_with_hot_songs_apart(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The match of plays to catalog rows for logs in which a few songs have very many plays."""
+    plays = star.plays(staged_log(spark, base_dir)).select("ts", "userId", "sessionId", "itemInSession", "artist", "song", "length")
+    songs = staged_catalog(spark, base_dir).select("artist_name", "title", "duration", "song_id", "artist_id")
+    matched = joins.join_hot_keys_apart(plays, songs, [("artist", "artist_name"), ("song", "title"), ("length", "duration")])
+    return matched.drop("artist_name", "title", "duration")
+
+
 def epoch_millis_to_time(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each distinct log ``ts`` as a zone-less timestamp and as its whole second."""
     ts = read_table(spark, base_dir, "listen_log").select("ts").distinct()
@@ -342,6 +350,11 @@ def listener_genre_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return track_profiles.genre_profile(fact_rows(spark, base_dir), links, read_table(spark, base_dir, "track_profiles"))
 
 
+def soundalike_songs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For each catalog song the ten that sound most like it, also for songs nobody has played yet."""
+    return similar.soundalike_songs(link_track_profiles(spark, base_dir), read_table(spark, base_dir, "track_profiles"))
+
+
 def user_song_play_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.user_song_play_counts(fact_rows(spark, base_dir))
 

@@ -145,6 +145,15 @@ def test_stratified_sample(spark, mid_dir):
     assert not Counter(tuple(r) for r in a.select(*key).collect()) - pool
 
 
+def test_copies_of_a_play_are_drawn_one_by_one(spark):
+    play = ["NextSong", "1", 1, 1, 1, "paid"]
+    log = spark.createDataFrame([play], "page string, userId string, sessionId long, itemInSession long, ts long, level string")
+    log = log.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(20_000)))).drop("copy")
+    kept = sketches.sample_plays_by_level(log)
+    assert kept.columns == ["userId", "sessionId", "itemInSession", "ts", "level"]
+    assert abs(kept.count() - 1000) <= 4 * math.sqrt(20_000 * 0.05 * 0.95)
+
+
 def test_sketches_have_no_python_udf(spark, mid_dir):
     log = read_table(spark, mid_dir, "listen_log")
     plan = sketches.approx_distinct_listeners_daily(log)._jdf.queryExecution().executedPlan().toString()
