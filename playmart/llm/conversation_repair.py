@@ -303,7 +303,9 @@ def _streamed(turns: DataFrame, work, columns: dict[str, str], key: str, names:
         while some := list(islice(rows, 500)):
             yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(zip(*some), kinds)], ["key", *columns])
 
-    rows = with_faults(turns, key, **names).repartition("key").sortWithinPartitions("key", F.asc_nulls_first("turn"), "role", "text", "fault")
+    # Of equal turns, the one that the others repeat comes first.
+    order = [F.asc_nulls_first("turn"), "role", "text", F.col("fault") == DUPLICATE]
+    rows = with_faults(turns, key, **names).repartition("key").sortWithinPartitions("key", *order)
     schema = ", ".join(f"{name} {kind}" for name, kind in {"key": turns.schema[key].dataType.simpleString(), **columns}.items())
     return rows.mapInArrow(run, schema).withColumnRenamed("key", key)
 

@@ -120,6 +120,13 @@ def test_repairs_are_the_cheapest(spark, monkeypatch, window):
     assert repair.repair_report(table.limit(0)).count() == 0
 
 
+def test_a_repeated_unfinished_turn_keeps_its_first_copy(spark):
+    turns = [(0, "user", "Why?"), (1, "assistant", "Because of"), (1, "assistant", "Because of"), (2, "user", "Thanks."), (3, "assistant", "Sure.")]
+    table = spark.createDataFrame([(7, *turn) for turn in turns], "conv_id long, turn long, role string, text string")
+    report = repair.repair_report(table).first()
+    assert (report["truncated"], report["duplicate"], report["cost"], report["audit"]) == (1, 1, 7, "KKDKK")
+
+
 def test_settled_edits_leave_memory(monkeypatch):
     """A long conversation gives the same edits with any window, and few stay in memory."""
     rng = random.Random(1)
