@@ -3,7 +3,8 @@
 The search goes through sets of columns by size. One aggregation per size counts the rows of each
 combination of values; from it follow both how far a set is from a key and how far it is from
 determining a further column. Sets that hold a smaller answer, or that can't give one, are never
-counted.
+counted. A row that is alone in its values of some columns is alone in any larger set too and breaks no
+rule there, so it isn't counted again: the larger the sets, the fewer rows are left.
 """
 
 from __future__ import annotations
@@ -19,18 +20,28 @@ RULES_SCHEMA = "columns array<string>, determines string, exceptions bigint"
 Columns = frozenset[int]
 
 
-def _counted(rows: DataFrame, n: int, sets: list[Columns], splits: list[tuple[Columns, int]]) -> tuple[dict, dict]:
+def _bits(columns: Columns) -> int:
+    return sum(1 << c for c in columns)
+
+
+def _counted(
+    rows: DataFrame, sets: list[Columns], splits: list[tuple[Columns, int]], off_key: dict[Columns, int]
+) -> tuple[dict, dict, DataFrame]:
     """Exceptions to each of ``sets`` being a key, and to the first part of each split determining the second.
 
-    ``rows`` have an array ``v`` of values. The columns of every split are among ``sets``.
+    ``rows`` have an ``id``, an array ``v`` of values and in ``alone`` the sets, as bits, in which no other row
+    equals them. They are returned with the sets that were found now. The columns of every split are among
+    ``sets``, and its first part is in ``off_key``.
     """
     members = [sorted(s) for s in sets]
-    numbers = F.explode(F.array(*[F.struct(F.lit(i).alias("i"), F.array(*map(F.lit, m)).alias("at")) for i, m in enumerate(members)]))
+    every = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(_bits(s)).alias("bits"), F.array(*map(F.lit, m)).alias("at")) for i, (s, m) in enumerate(zip(sets, members))])
+    shared = F.filter(every, lambda s: ~F.exists("alone", lambda x: x.bitwiseAND(s["bits"]) == x))
     groups = materialize(
-        rows.select("v", numbers.alias("of")).groupBy(F.col("of.i").alias("i"), F.transform("of.at", lambda at: F.get("v", at)).alias("key"))
-        .agg(F.count(F.lit(1)).alias("n")), "column-sets",
+        rows.select("id", "v", F.explode(shared).alias("of"))
+        .groupBy(F.col("of.i").alias("i"), F.transform("of.at", lambda at: F.get("v", at)).alias("key"))
+        .agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("id")), "column-sets",
     )
-    distinct = {sets[r["i"]]: r["n"] for r in groups.groupBy("i").agg(F.count(F.lit(1)).alias("n")).collect()}
+    repeated = {sets[r["i"]]: r["n"] for r in groups.groupBy("i").agg(F.sum(F.col("n") - 1).alias("n")).collect()}
     most: dict[tuple[Columns, int], int] = {}
     if splits:
         position = {s: i for i, s in enumerate(sets)}
@@ -41,12 +52,18 @@ def _counted(rows: DataFrame, n: int, sets: list[Columns], splits: list[tuple[Co
         outs = F.create_map(*[F.lit(v) if j == 0 else F.array(*map(F.lit, v)) for pair in left_out.items() for j, v in enumerate(pair)])
         parts = groups.select("i", "key", "n", F.explode(F.try_element_at(outs, F.col("i"))).alias("out"))
         rest = F.filter("key", lambda _, at: at != F.col("out"))
-        largest = parts.groupBy("i", "out", rest.alias("rest")).agg(F.max("n").alias("n")).groupBy("i", "out").agg(F.sum("n").alias("n"))
+        largest = parts.groupBy("i", "out", rest.alias("rest")).agg(F.max("n").alias("n")).groupBy("i", "out").agg(F.sum(F.col("n") - 1).alias("n"))
         for r in largest.collect():
             a = members[r["i"]][r["out"]]
             most[sets[r["i"]] - {a}, a] = r["n"]
+    bits = F.get(F.array(*[F.lit(_bits(s)) for s in sets]), F.col("i"))
+    found = groups.where("n = 1").groupBy("id").agg(F.collect_list(bits).alias("found"))
+    left = materialize(rows.join(found, "id", "left").select(
+        "id", "v", F.concat("alone", F.coalesce("found", F.array().cast("array<int>"))).alias("alone")
+    ), "column-rules")
     release(groups)
-    return {s: n - distinct.get(s, 0) for s in sets}, {split: n - most.get(split, 0) for split in splits}
+    # Of the rows that are equal in the first part, one stays anyhow; ``most`` has what stays besides.
+    return {s: repeated.get(s, 0) for s in sets}, {(x, a): off_key[x] - most.get((x, a), 0) for x, a in splits}, left
 
 
 def column_rules(table: DataFrame, share: float = 0.01) -> DataFrame:
@@ -60,7 +77,8 @@ def column_rules(table: DataFrame, share: float = 0.01) -> DataFrame:
     names = table.columns
     # Text of a number is as distinct as the number; adding 0 makes the two zeros one.
     text = [(F.col(f"`{c}`") + F.lit(0.0) if t in ("double", "float") else F.col(f"`{c}`")).cast("string") for c, t in table.dtypes]
-    rows = materialize(table.select(F.array(*text).alias("v")).distinct(), "column-rules")
+    distinct = table.select(F.array(*text).alias("v")).distinct()
+    rows = materialize(distinct.select(F.monotonically_increasing_id().alias("id"), "v", F.array().cast("array<int>").alias("alone")), "column-rules")
     n = rows.count()
     allowed = share * n * (1 + 1e-12)
     every = range(len(names))
@@ -88,7 +106,9 @@ def column_rules(table: DataFrame, share: float = 0.01) -> DataFrame:
         sets = sorted(following | {x | {a} for x, a in splits}, key=sorted)
         if not sets:
             break
-        apart, missed = _counted(rows, n, sets, splits)
+        apart, missed, left = _counted(rows, sets, splits, off_key)
+        release(rows)
+        rows = left
         off_key |= apart
         rules |= {split: e for split, e in missed.items() if e <= allowed}
         level = [x for x in sorted(following, key=sorted) if may_be_smallest(x)]

@@ -67,3 +67,20 @@ def test_catalog(spark, small_dir, odd_dir):
     for folder in (small_dir, odd_dir):
         catalog = read_table(spark, folder, "song_catalog").drop("src_file")
         assert _found(jobs.find_catalog_rules(spark, folder)) == _expected(catalog.columns, [tuple(r) for r in catalog.collect()], 0.01)
+
+
+def test_rows_that_are_alone_are_not_counted_again(spark, monkeypatch):
+    from playmart.operators import column_rules as module
+
+    counted = []
+
+    def materialize(df, label, store=module.materialize):
+        stored = store(df, label)
+        if label == "column-sets":
+            counted.append(stored.agg({"n": "sum"}).first()[0] or 0)
+        return stored
+
+    monkeypatch.setattr(module, "materialize", materialize)
+    rows = [(i if i >= 20 else i // 2, i % 3, i % 5, i % 7) for i in range(200)]  # the first column is nearly a key
+    column_rules(spark.createDataFrame(rows, "a int, b int, c int, d int"), 0.0)
+    assert counted[0] == 4 * 200 and counted[1] <= 3 * 200 + 3 * 20
