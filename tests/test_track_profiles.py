@@ -94,3 +94,12 @@ def test_listener_genres(spark, small_dir):
     for (user, genre), n in plays.items():
         share = n / users[user]
         assert got[user, genre] == (n, pytest.approx(share), pytest.approx(share / (overall[genre] / rows)))
+
+
+def test_names_stay_behind_while_songs_and_descriptions_meet(spark):
+    from playmart.plans import track_profiles
+
+    named = spark.createDataFrame([(1, "abcdefghij", "a title of many more letters", 200.0)], "profile_id long, p_artist string, p_title string, length double")
+    keys = track_profiles._keys_of_profiles(named, 4)
+    assert "string" not in dict(keys.dtypes).values()
+    assert 0 < keys.count() <= 19  # the artist is too short to be a song's longer name
