@@ -64,3 +64,19 @@ def test_catalog(spark, small_dir):
     rows = jobs.link_track_profiles(spark, small_dir).join(read_table(spark, small_dir, "track_profiles"), "profile_id").where(timbre.isNotNull())
     songs = {r["song_id"]: (r["profile_id"], np.array(r["timbre"])) for r in rows.collect() if len(r["timbre"]) == 12 and None not in r["timbre"]}
     assert _check(jobs.soundalike_songs(spark, small_dir), songs) >= 0.9
+
+
+def test_own_cell_limits_what_others_answer(spark, monkeypatch):
+    limits = {}
+
+    def materialize(df, label, store=similar.materialize):
+        stored = store(df, label)
+        if label == "timbre-reach":
+            limits.update({r["id"]: r["far"] for r in stored.collect()})
+        return stored
+
+    monkeypatch.setattr(similar, "materialize", materialize)
+    at = np.random.default_rng(4).normal(size=(400, 12))
+    near = similar.neighbours(spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(at)], "id long, at array<double>"), cell=100)
+    last = {r["id"]: r["d"] for r in near.groupBy("id").agg(F.max("distance").alias("d")).collect()}
+    assert len(limits) == 400 and all(last[i] <= limits[i] for i in last) and sum(np.isfinite(list(limits.values()))) > 200
