@@ -71,14 +71,14 @@ def songplay_rows(events: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def with_fact_keys(rows: DataFrame, start_id: int | F.Column = 0) -> DataFrame:
-    """Dense ``songplay_id`` in the order of all eight fact columns."""
-    keyed = with_dense_key(rows, "songplay_id", FACT_COLUMNS, start=start_id)
+    """Distinct ``rows`` with a dense ``songplay_id`` in the order of all eight fact columns."""
+    keyed = with_dense_key(rows.select(*FACT_COLUMNS), "songplay_id", FACT_COLUMNS, start=start_id, distinct=True)
     return reading(keyed.select(*SONGPLAYS.names), keyed)
 
 
 def songplays(events: DataFrame, catalog: DataFrame, start_id: int | F.Column = 0) -> DataFrame:
     """The fact with a dense ``songplay_id`` in the order of all eight fact columns."""
-    return with_fact_keys(songplay_rows(events, catalog), start_id)
+    return with_fact_keys(songplay_candidates(events, catalog), start_id)
 
 
 def fact_sources(events: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -143,9 +143,9 @@ def time(events: DataFrame) -> DataFrame:
 
 
 def build_star_lazy(events: DataFrame, catalog: DataFrame) -> dict[str, DataFrame]:
-    """The five star tables as plans; the fact rows are not yet keyed."""
+    """The five star tables as plans; the fact rows are neither distinct nor keyed yet."""
     return {
-        "songplays": songplay_rows(events, catalog),
+        "songplays": songplay_candidates(events, catalog),
         "users": users(events),
         "songs": songs(catalog),
         "artists": artists(catalog),

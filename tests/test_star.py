@@ -80,3 +80,11 @@ def test_samples_come_from_the_fact(spark, small_dir):
     full = {tuple(r) for r in fact.where(F.col("song_id").isNotNull()).collect()}
     assert len(rows) == min(5, len(full)) and len({tuple(r) for r in rows}) == len(rows)
     assert all(tuple(r) in full for r in rows)
+
+
+def test_repeated_rows_share_one_key(spark):
+    from playmart.operators.keys import with_dense_key
+
+    rows = spark.createDataFrame([(i % 50, None if i % 2 else "x") for i in range(400)], "a int, b string").repartition(7)
+    keyed = with_dense_key(rows, "k", ["a", "b"], distinct=True).orderBy("k").collect()
+    assert [tuple(r) for r in keyed] == [(i, None if i % 2 else "x", i) for i in range(50)]
