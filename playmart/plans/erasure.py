@@ -1,7 +1,7 @@
 """Erasing users from stored tables, safely against a stop at any point.
 
 Parquet files cannot lose single rows, so a table is rewritten: the rows that stay go to a
-side folder, replace the table, and the side folder is emptied. A table whose last write
+side folder, which then takes the table's place. A table whose last write
 never finished is restored from its side folder first, so running again after a stop ends in
 the same tables. No folder keeps an erased row.
 """
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.plans.warehouse import Warehouse
+from playmart.runtime import materialize, release
 
 CANCELLED = "Cancellation Confirmation"
 
@@ -42,6 +43,14 @@ def erase_users(wh: Warehouse, users: DataFrame, holdings: list[Holding]) -> Dat
     Where ``users`` is read from one of the tables, name that table last, so that the ids are
     still there after a stop. Rows without a user id stay.
     """
+    stored = materialize(users, "erased-users")  # known to be small, they are sent to the tables' rows
+    try:
+        return _erase(wh, stored, holdings)
+    finally:
+        release(stored)
+
+
+def _erase(wh: Warehouse, users: DataFrame, holdings: list[Holding]) -> DataFrame:
     counts = []
     for h in holdings:
         if not wh.complete(h.table) and wh.complete(_side(h.table)):
@@ -56,8 +65,7 @@ def erase_users(wh: Warehouse, users: DataFrame, holdings: list[Holding]) -> Dat
         ).first()))
         if counts[-1][2]:
             wh.replace(rows.join(users, is_erased, "left_anti"), _side(h.table))
-            wh.replace(wh.read(_side(h.table)), h.table)
-            wh.replace(wh.read(h.table).limit(0), _side(h.table))
+            wh.move(_side(h.table), h.table)
     return users.sparkSession.createDataFrame(
         counts, "table_name string, rows_before bigint, rows_removed bigint, users_removed bigint"
     )

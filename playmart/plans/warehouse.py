@@ -82,6 +82,22 @@ class Warehouse:
         self._note_new(name)
         df.write.mode("overwrite").parquet(self.path(name))
 
+    def move(self, source: str, name: str) -> None:
+        """Put the files of table ``source`` in the place of table ``name``; ``source`` is gone or empty then.
+
+        Files of another run aren't deleted: there the rows are copied.
+        """
+        if {source, name} <= self._made:
+            fs, folder = self._folder(self.path(name))
+            fs.delete(self._folder(f"{self.path(name)}/_SUCCESS")[1], False)  # first, so that a stop leaves no part as a whole
+            fs.delete(folder, True)
+            if not fs.rename(self._folder(self.path(source))[1], folder):
+                raise OSError(f"{self.path(source)} can't be moved to {self.path(name)}")
+            self._made.discard(source)
+        else:
+            self.replace(self.read(source), name)
+            self.replace(self.read(name).limit(0), source)
+
     def write_part(self, df: DataFrame, name: str, load_id: str) -> None:
         """Store ``df`` as the rows of one load in a table that loads fill part by part."""
         self._note_new(name)

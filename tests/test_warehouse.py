@@ -132,3 +132,15 @@ def test_lines_delivered_twice_count_twice(spark, small_dir):
     once = {r["file_path"]: tuple(r)[1:] for r in staging.reconcile_load(catalog, lines, paths, bodies).collect()}
     twice = {r["file_path"]: tuple(r)[1:] for r in staging.reconcile_load(catalog, lines.unionAll(lines), paths, bodies).collect()}
     assert twice == {f: (*[2 * n for n in v[:-1]], v[-1]) for f, v in once.items()}
+
+
+def test_erasing_writes_the_rows_that_stay_once(spark, monkeypatch):
+    """Users and pages made up for the test."""
+    wh = Warehouse(spark, new_run_dir(spark, "erase_once"))
+    log = spark.createDataFrame([("1", erasure.CANCELLED), ("2", "Home")], "userId string, page string")
+    wh.replace(log, "log")
+    written = []
+    monkeypatch.setattr(Warehouse, "replace", lambda self, df, name, replace=Warehouse.replace: (written.append(name), replace(self, df, name)))
+    erasure.erase_users(wh, erasure.cancelled_users(log), [erasure.Holding("log", "userId")])
+    assert written == ["log_kept"] and [tuple(r) for r in wh.read("log").collect()] == [("2", "Home")]
+    assert not wh.exists("log_kept")
